@@ -167,14 +167,15 @@ def newest_info(info: DataFrame) -> DataFrame:
 
 
 def daily_station_snapshot(latest: DataFrame, info: DataFrame, daily: DataFrame,
-                           keep_info_offset: bool = False) -> DataFrame:
+                           keep_info_offset: bool = False, carry: tuple = ()) -> DataFrame:
     """Each station-day's last status joined with the station's information
     rows and the day's mean weather.
 
     ``info`` is either every information message (each re-sent poll repeats
     the snapshot, as the forecast job does) or :func:`newest_info`.  NULL
     keys match nothing.  ``keep_info_offset`` keeps the joined information
-    message's offset as ``info_offset`` for ordering.
+    message's offset as ``info_offset`` for ordering; ``carry`` names further
+    status columns to keep.
     """
     i = info.where(F.col("station_id").isNotNull()).select(
         "station_id", F.col("name").alias("station_name"), F.col("lat").alias("latitude"),
@@ -192,6 +193,7 @@ def daily_station_snapshot(latest: DataFrame, info: DataFrame, daily: DataFrame,
             F.col("status_hour").alias("hour_of_day")]
     if keep_info_offset:
         cols.append("info_offset")
+    cols.extend(carry)
     return (latest.where(F.col("station_id").isNotNull() & F.col("status_date").isNotNull())
             .join(i, "station_id").join(d, "status_date").select(*cols))
 

@@ -32,6 +32,7 @@ def build_session(master: str = "local[*]", app_name: str = "dockstat",
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC"))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
@@ -39,14 +40,13 @@ def build_session(master: str = "local[*]", app_name: str = "dockstat",
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for job outputs, from the session's checkpoint dir."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for job outputs: the session's checkpoint dir, else
+    a folder inside the session's table warehouse (the cluster's shared
+    table location)."""
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "no shared folder configured: set spark.checkpoint.dir on the session "
-            "(or call dockstat.session.ensure_work_root) before running jobs that write")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_dockstat_work"
     return root.rstrip("/")
 
 
