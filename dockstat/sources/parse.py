@@ -76,23 +76,25 @@ def message_text(binary: str = "msg_value") -> Column:
     return F.col(binary).cast("string")
 
 
-def parse_status(log: DataFrame, keep_arrival: bool = False) -> DataFrame:
+def parse_status(log: DataFrame, keep_arrival: bool = False, distinct: bool = True) -> DataFrame:
     """Status messages to typed rows with UTC update time, hour and date.
 
     Columns: ``msg_offset``, the eleven status fields, ``last_updated``
     ('yyyy-MM-dd HH:mm:ss' UTC), ``status_hour`` and ``status_date``; the
     three derived columns are NULL when ``last_reported`` is NULL or not in
     seconds (at least 10^11).  ``keep_arrival`` also keeps ``appended_at``.
+    ``distinct=False`` skips removing landed copies (for streams, which
+    remove them upstream with bounded state).
     """
     extra = [F.col("appended_at")] if keep_arrival else []
     typed = log.select(F.col("msg_offset"), *extra,
                        *parsed_fields(message_text(), STATUS_FIELDS, id_field="station_id"))
     derived = update_time_fields("last_reported")
-    return typed.select("*", *[c.alias(n) for n, c in derived.items()]) \
-        .dropDuplicates(["msg_offset"])
+    out = typed.select("*", *[c.alias(n) for n, c in derived.items()])
+    return out.dropDuplicates(["msg_offset"]) if distinct else out
 
 
-def parse_weather(log: DataFrame, keep_arrival: bool = False) -> DataFrame:
+def parse_weather(log: DataFrame, keep_arrival: bool = False, distinct: bool = True) -> DataFrame:
     """Weather messages to typed rows with the local reading hour and date.
 
     ``timestamp`` is local wall-clock text; ``weather_hour`` and
@@ -103,9 +105,9 @@ def parse_weather(log: DataFrame, keep_arrival: bool = False) -> DataFrame:
     typed = log.select(F.col("msg_offset"), *extra,
                        *parsed_fields(message_text(), WEATHER_FIELDS))
     clock = local_datetime("timestamp")
-    return typed.select("*", F.hour(clock).alias("weather_hour"),
-                        F.to_date(clock).alias("weather_date")) \
-        .dropDuplicates(["msg_offset"])
+    out = typed.select("*", F.hour(clock).alias("weather_hour"),
+                       F.to_date(clock).alias("weather_date"))
+    return out.dropDuplicates(["msg_offset"]) if distinct else out
 
 
 def parse_station_info(log: DataFrame) -> DataFrame:
