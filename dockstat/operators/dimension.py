@@ -46,7 +46,8 @@ def info_history(info: DataFrame) -> DataFrame:
     starts at a station's first message and at every message whose name,
     coordinates or capacity differ from the previous message (NULL equal to
     NULL).  A station's messages are one per feed poll, so no station is
-    hotter than another.
+    hotter than another.  ``first_offset`` is the offset of a version's
+    first message (kept for merging).
     """
     rows = info.where(F.col("station_id").isNotNull())
     order = Window.partitionBy("station_id").orderBy("appended_at", "msg_offset")
@@ -64,26 +65,31 @@ def info_history(info: DataFrame) -> DataFrame:
     return versions.select(
         "station_id", *ATTRIBUTES, "valid_from",
         F.lead("valid_from").over(nxt).alias("valid_to"),
-        F.lead("valid_from").over(nxt).isNull().alias("is_current"))
+        F.lead("valid_from").over(nxt).isNull().alias("is_current"),
+        F.col("msg_offset").alias("first_offset"))
 
 
 def merge_history(history: DataFrame | None, info: DataFrame) -> DataFrame:
-    """Merge new information messages into a history table.
+    """Merge information messages into a history table (with ``first_offset``).
 
     Closed versions stay as they are.  Each station's open version re-enters
-    as a message at its ``valid_from``, followed by the new messages that
-    are not older than it; the versions derived from those replace the open
-    one, which closes it when a change arrives.
+    as its first message, followed by the messages ordered after it; the
+    versions derived from those replace the open one, which closes it when a
+    change arrives.  Rerunning over messages already merged changes nothing.
     """
     if history is None:
         return info_history(info)
     closed = history.where(~F.col("is_current"))
-    open_rows = history.where(F.col("is_current")).select(
-        "station_id", *ATTRIBUTES, F.col("valid_from").alias("appended_at"),
-        F.lit(-1).cast("long").alias("msg_offset"))
-    opened_at = open_rows.select("station_id", F.col("appended_at").alias("_since"))
+    current = history.where(F.col("is_current"))
+    open_rows = current.select("station_id", *ATTRIBUTES,
+                               F.col("valid_from").alias("appended_at"),
+                               F.col("first_offset").alias("msg_offset"))
+    since = current.select("station_id", F.col("valid_from").alias("_since"),
+                           F.col("first_offset").alias("_since_offset"))
+    later = (F.col("_since").isNull() | (F.col("appended_at") > F.col("_since"))
+             | ((F.col("appended_at") == F.col("_since"))
+                & (F.col("msg_offset") > F.col("_since_offset"))))
     fresh = (info.where(F.col("station_id").isNotNull())
-             .join(opened_at, "station_id", "left")
-             .where(F.col("_since").isNull() | (F.col("appended_at") >= F.col("_since")))
+             .join(since, "station_id", "left").where(later)
              .select("station_id", *ATTRIBUTES, "appended_at", "msg_offset"))
     return closed.unionByName(info_history(open_rows.unionByName(fresh)))

@@ -9,19 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import reports
-from ..sources.schemas import STATUS_COLUMNS
+from ..sources.schemas import PARSED_STATUS_COLUMNS
 from .inputs import info_rows, status_rows, weather_rows
-
-PARSED_STATUS_COLUMNS = ["msg_offset", *STATUS_COLUMNS, "last_updated", "status_hour",
-                         "status_date"]
+from .loads import land_status_table, table_folder
 
 # City offset from UTC throughout the data (local summer time, four hours behind).
 DEFAULT_CITY_OFFSET_HOURS = -4
 
 
 def parse_status_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status messages as typed rows with UTC update time, hour and date."""
-    return status_rows(spark, tables_dir).select(*PARSED_STATUS_COLUMNS)
+    """Status messages as typed rows with UTC update time, hour and date,
+    landed as the typed status table partitioned by status date."""
+    table = table_folder(spark, "parsed_status", tables_dir)
+    return land_status_table(spark, table, status_rows(spark, tables_dir))
 
 
 def parse_weather_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,7 +80,8 @@ def daily_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_status_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's last status message of each day."""
-    return reports.latest_status_per_day(parse_status_messages(spark, tables_dir))
+    return reports.latest_status_per_day(
+        status_rows(spark, tables_dir).select(*PARSED_STATUS_COLUMNS))
 
 
 def daily_station_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,10 +97,6 @@ def daily_utilization_summary(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.daily_utilization_summary(daily_station_snapshot(spark, tables_dir))
 
 
-def status_columns_with(df: DataFrame, *extra: str) -> DataFrame:
-    return df.select(*PARSED_STATUS_COLUMNS, *extra)
-
-
 def weather_gap_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days with status but no weather, whose status the weather joins drop."""
     status = status_rows(spark, tables_dir).where(F.col("status_date").isNotNull())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ..operators import dimension, quality, readings, reports
 from ..sources.logs import INFO_LOG, STATUS_LOG, WEATHER_LOG, read_feed_responses, read_log
 from .inputs import info_rows, status_rows, weather_rows
+from .loads import merge_into_history
 
 
 def _poll_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,6 +155,11 @@ def top_stations_by_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.top_stations_by_reports(status_rows(spark, tables_dir), 20)
 
 
+HISTORY_COLUMNS = ["station_id", "name", "lat", "lon", "capacity", "valid_from", "valid_to",
+                   "is_current"]
+
+
 def station_info_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Versions of each station's information with validity periods."""
-    return dimension.info_history(info_rows(spark, tables_dir))
+    """Versions of each station's information with validity periods, kept
+    in a history table that each run merges new messages into."""
+    return merge_into_history(spark, tables_dir).select(*HISTORY_COLUMNS)

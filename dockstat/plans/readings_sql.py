@@ -214,3 +214,6 @@ FROM V""")
 APPROX_ACTIVE_STATIONS_EXACT_SQL = with_parsed("""
 SELECT status_date, status_hour, COUNT(DISTINCT station_id) AS approx_active_stations
 FROM S WHERE station_id IS NOT NULL GROUP BY status_date, status_hour""")
+
+STATION_DIMENSION_UPSERT_SQL = with_parsed(_DIM + """
+SELECT station_id, name, lat, lon, capacity, updated_at, msg_offset FROM DIM""")

@@ -52,6 +52,15 @@ WEATHER_SCHEMA = struct_of(WEATHER_FIELDS)
 INFO_SCHEMA = struct_of(INFO_FIELDS)
 
 STATUS_COLUMNS = [n for n, _ in STATUS_FIELDS]
+
+# Parsed status rows: offset, the record fields and the derived UTC fields.
+PARSED_STATUS_COLUMNS = ["msg_offset", *STATUS_COLUMNS, "last_updated", "status_hour",
+                         "status_date"]
+PARSED_STATUS_DDL = (
+    "msg_offset BIGINT, station_id STRING, num_docks_available INT, num_ebikes_available INT, "
+    "num_bikes_available INT, num_bikes_disabled INT, is_renting INT, num_docks_disabled INT, "
+    "eightd_has_available_keys BOOLEAN, last_reported BIGINT, is_installed INT, "
+    "is_returning INT, last_updated STRING, status_hour INT, status_date DATE")
 WEATHER_COLUMNS = [n for n, _ in WEATHER_FIELDS]
 INFO_COLUMNS = [n for n, _ in INFO_FIELDS]
 

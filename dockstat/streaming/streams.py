@@ -23,7 +23,8 @@ from ..functions.columns import epoch_to_timestamp, utilization_rate
 from ..operators import reports
 from ..sources.feeds import DEFAULT_LOCATION, as_messages, flatten_station_feed, normalize_weather
 from ..sources.parse import parse_status, parse_weather
-from ..sources.schemas import FEED_RESPONSE_SCHEMA, LOG_SCHEMA
+from ..sources.schemas import (FEED_RESPONSE_SCHEMA, LOG_SCHEMA, PARSED_STATUS_COLUMNS,
+                               PARSED_STATUS_DDL)
 
 # How far behind the newest append time a landed copy may still arrive and
 # be recognised; older copies fall behind the watermark and are dropped too.
@@ -129,18 +130,6 @@ def weather_feed_ingest(spark: SparkSession, responses_folder: str, output: str,
 
 # ------------------------------------------------------------- status streams
 
-PARSED_STATUS_COLUMNS = ["msg_offset", "station_id", "num_docks_available",
-                         "num_ebikes_available", "num_bikes_available", "num_bikes_disabled",
-                         "is_renting", "num_docks_disabled", "eightd_has_available_keys",
-                         "last_reported", "is_installed", "is_returning", "last_updated",
-                         "status_hour", "status_date"]
-
-
-PARSED_STATUS_DDL = (
-    "msg_offset BIGINT, station_id STRING, num_docks_available INT, num_ebikes_available INT, "
-    "num_bikes_available INT, num_bikes_disabled INT, is_renting INT, num_docks_disabled INT, "
-    "eightd_has_available_keys BOOLEAN, last_reported BIGINT, is_installed INT, "
-    "is_returning INT, last_updated STRING, status_hour INT, status_date DATE")
 
 
 def _parsed_status_stream(spark: SparkSession, logs_folder: str, delay: str) -> DataFrame:
