@@ -37,7 +37,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_log(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A file-backed message log with the topic-record columns."""
-    return spark.read.schema(LOG_SCHEMA).parquet(table_path(base_dir, name))
+    return spread_small_input(spark.read.schema(LOG_SCHEMA).parquet(table_path(base_dir, name)))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer splits than cores.
+
+    JSON parsing is CPU-bound, and a log landed as a few large row groups
+    would otherwise be parsed by a few tasks.  A large input already yields
+    many splits and is left as it is (no extra shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_feed_responses(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,8 +11,10 @@ count once).  Parsing is permissive and per field:
 * a message that is NULL, empty, truncated or not a JSON object gives a row
   whose fields are all NULL, and never stops the job.
 
-Only the needed columns leave the parse, so the de-duplicating shuffle on
-``msg_offset`` moves narrow typed rows rather than raw message bytes.
+Only the needed columns leave the parse, so the de-duplicating shuffle moves
+narrow typed rows rather than raw message bytes.  Rows sharing an offset are
+exact copies, so removing whole-row duplicates of the parsed rows is the
+same as keeping one row per offset, and runs as a hash aggregate.
 """
 
 from __future__ import annotations
@@ -57,9 +59,16 @@ def _float_field(value: Column) -> Column:
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
 
+# An explicit (default) mode keeps the optimizer from splitting one parse into
+# one single-field parse per extracted field, which would read each message
+# once per column.
+_JSON_OPTIONS = {"mode": "PERMISSIVE"}
+
+
 def parsed_fields(text: Column, fields, id_field: str | None = None) -> list[Column]:
-    """Typed columns of a JSON object text, named as ``fields``."""
-    parsed = F.from_json(text, _parse_ddl(fields))
+    """Typed columns of a JSON object text, named as ``fields``; the text is
+    parsed once for all of them."""
+    parsed = F.from_json(text, _parse_ddl(fields), _JSON_OPTIONS)
     out = []
     for name, dtype in fields:
         value = parsed.getField(name)
@@ -91,7 +100,7 @@ def parse_status(log: DataFrame, keep_arrival: bool = False, distinct: bool = Tr
                        *parsed_fields(message_text(), STATUS_FIELDS, id_field="station_id"))
     derived = update_time_fields("last_reported")
     out = typed.select("*", *[c.alias(n) for n, c in derived.items()])
-    return out.dropDuplicates(["msg_offset"]) if distinct else out
+    return out.distinct() if distinct else out
 
 
 def parse_weather(log: DataFrame, keep_arrival: bool = False, distinct: bool = True) -> DataFrame:
@@ -107,7 +116,7 @@ def parse_weather(log: DataFrame, keep_arrival: bool = False, distinct: bool = T
     clock = local_datetime("timestamp")
     out = typed.select("*", F.hour(clock).alias("weather_hour"),
                        F.to_date(clock).alias("weather_date"))
-    return out.dropDuplicates(["msg_offset"]) if distinct else out
+    return out.distinct() if distinct else out
 
 
 def parse_station_info(log: DataFrame) -> DataFrame:
@@ -118,4 +127,4 @@ def parse_station_info(log: DataFrame) -> DataFrame:
     """
     return log.select(F.col("msg_offset"), F.col("appended_at"),
                       *parsed_fields(message_text(), INFO_FIELDS, id_field="station_id")) \
-        .dropDuplicates(["msg_offset"])
+        .distinct()
