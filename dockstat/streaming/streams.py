@@ -8,9 +8,12 @@ a checkpoint, so a stop and restart neither loses nor repeats input:
   micro-batch land exactly once;
 * jobs that also publish messages use ``foreachBatch`` and write each batch
   to its own folder, so a replayed batch overwrites what it wrote before;
-* landed copies of a message (same ``msg_offset``) are dropped with
-  watermark-bounded de-duplication on the append time, so the dedup state
-  stays bounded instead of remembering every offset forever.
+* landed copies of a message (same ``msg_offset``) are dropped: the status
+  landing anti-joins each batch against the table's partitions that the
+  batch touches; aggregating streams keep the seen offsets as keyed state
+  (exact whatever the arrival order; use the RocksDB state store at scale),
+  or, with ``delay``, only within a watermark on the append time, which
+  bounds the state but assumes messages land roughly in append order.
 """
 
 from __future__ import annotations
@@ -23,12 +26,13 @@ from ..functions.columns import epoch_to_timestamp, utilization_rate
 from ..operators import reports
 from ..sources.feeds import DEFAULT_LOCATION, as_messages, flatten_station_feed, normalize_weather
 from ..sources.parse import parse_status, parse_weather
+from ..sources.sinks import read_parquet_or_none
 from ..sources.schemas import (FEED_RESPONSE_SCHEMA, LOG_SCHEMA, PARSED_STATUS_COLUMNS,
                                PARSED_STATUS_DDL)
 
-# How far behind the newest append time a landed copy may still arrive and
-# be recognised; older copies fall behind the watermark and are dropped too.
-DEFAULT_DEDUP_DELAY = "6 hours"
+# Exact de-duplication by default; a delay such as "6 hours" bounds the
+# state to copies landing within that time of the newest append time.
+DEFAULT_DEDUP_DELAY = None
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, schema,
@@ -49,8 +53,14 @@ def read_feed_stream(spark: SparkSession, folder: str, **kw) -> DataFrame:
     return read_table_stream(spark, folder, "feed_responses", FEED_RESPONSE_SCHEMA, **kw)
 
 
-def distinct_stream_messages(log: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Drop landed copies of a message across micro-batches and restarts."""
+def distinct_stream_messages(log: DataFrame, delay: str | None = DEFAULT_DEDUP_DELAY) -> DataFrame:
+    """Drop landed copies of a message across micro-batches and restarts.
+
+    Without ``delay`` every seen offset stays in the (checkpointed) state;
+    with it, offsets are forgotten once the append-time watermark passes.
+    """
+    if delay is None:
+        return log.dropDuplicates(["msg_offset"])
     return log.withWatermark("appended_at", delay).dropDuplicatesWithinWatermark(["msg_offset"])
 
 
@@ -132,28 +142,52 @@ def weather_feed_ingest(spark: SparkSession, responses_folder: str, output: str,
 
 
 
-def _parsed_status_stream(spark: SparkSession, logs_folder: str, delay: str) -> DataFrame:
+def _parsed_status_stream(spark: SparkSession, logs_folder: str, delay: str | None) -> DataFrame:
     log = distinct_stream_messages(read_log_stream(spark, logs_folder, "status_log"), delay)
     return parse_status(log, distinct=False)
 
 
-def status_landing(spark: SparkSession, logs_folder: str, table: str, checkpoint: str,
-                   delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+def append_new_status_rows(batch: DataFrame, table: str) -> None:
+    """Append the parsed rows of one micro-batch whose offsets the table
+    lacks.  Copies have the same status date, so only the table partitions
+    of the batch's dates are consulted (a few days, whatever the table's
+    size); rows without a date are checked against the NULL partition."""
+    spark = batch.sparkSession
+    batch = batch.distinct().persist()
+    existing = read_parquet_or_none(spark, table, PARSED_STATUS_DDL)
+    fresh = batch
+    if existing is not None:
+        days = [r[0] for r in batch.select("status_date").distinct().collect()]
+        dated = [d for d in days if d is not None]
+        seen = existing.where(F.col("status_date").isin(dated) |
+                              (F.col("status_date").isNull() if None in days else F.lit(False)))
+        fresh = batch.join(seen.select("msg_offset"), "msg_offset", "left_anti")
+    fresh.select(*PARSED_STATUS_COLUMNS).write.mode("append") \
+        .partitionBy("status_date").parquet(table)
+    batch.unpersist()
+
+
+def status_landing(spark: SparkSession, logs_folder: str, table: str,
+                   checkpoint: str) -> DataFrame:
     """Parse arriving status messages into a typed table partitioned by
-    status date; malformed messages land as all-NULL rows."""
-    parsed = _parsed_status_stream(spark, logs_folder, delay).select(*PARSED_STATUS_COLUMNS)
-    run_to_end(parsed.writeStream.format("parquet").option("path", table)
-               .partitionBy("status_date"), checkpoint)
+    status date; malformed messages land as all-NULL rows.  A copy of a
+    message, in the same or a later batch, in any arrival order, adds no
+    row, and a replayed batch skips what it already wrote."""
+    log = read_log_stream(spark, logs_folder, "status_log")
+    parsed = parse_status(log, distinct=False).select(*PARSED_STATUS_COLUMNS)
+    run_to_end(parsed.writeStream.foreachBatch(
+        lambda batch, _id: append_new_status_rows(batch, table)), checkpoint)
     return spark.read.schema(PARSED_STATUS_DDL).parquet(table).select(*PARSED_STATUS_COLUMNS)
 
 
-def latest_station_state(spark: SparkSession, logs_folder: str, table: str, checkpoint: str,
-                         delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+def latest_station_state(spark: SparkSession, logs_folder: str, table: str,
+                         checkpoint: str) -> DataFrame:
     """Current state of every station: its reading with the greatest
     ``last_reported`` (NULL lowest), then greatest offset.  A late message
-    never replaces a newer reading.  The state (one entry per station) is
-    checkpointed; each batch rewrites the serving table."""
-    parsed = _parsed_status_stream(spark, logs_folder, delay) \
+    never replaces a newer reading, and copies change nothing (newest-wins
+    is idempotent, so no de-duplication is needed).  The state (one entry
+    per station) is checkpointed; each batch rewrites the serving table."""
+    parsed = parse_status(read_log_stream(spark, logs_folder, "status_log"), distinct=False) \
         .where(F.col("station_id").isNotNull())
     newest = F.max(F.struct(F.coalesce(F.col("last_reported").isNotNull(), F.lit(False))
                             .alias("has_time"), "last_reported", "msg_offset",
@@ -174,7 +208,7 @@ def _latest_batch(spark: SparkSession, table: str) -> DataFrame:
 
 
 def hourly_station_counts(spark: SparkSession, logs_folder: str, table: str, checkpoint: str,
-                          delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+                          delay: str | None = DEFAULT_DEDUP_DELAY) -> DataFrame:
     """Per status date and hour: messages, distinct reporting stations and
     bike and dock totals, kept up to date however late messages arrive.
 
@@ -194,7 +228,7 @@ def hourly_station_counts(spark: SparkSession, logs_folder: str, table: str, che
 
 
 def daily_weather_stream(spark: SparkSession, logs_folder: str, table: str, checkpoint: str,
-                         delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+                         delay: str | None = DEFAULT_DEDUP_DELAY) -> DataFrame:
     """Daily weather means and largest precipitation, kept up to date from
     the weather stream; late readings count."""
     log = distinct_stream_messages(read_log_stream(spark, logs_folder, "weather_log"), delay)
@@ -230,7 +264,7 @@ def windowed_utilization(spark: SparkSession, logs_folder: str, table: str, chec
 
 def score_status_stream(spark: SparkSession, logs_folder: str, model: PipelineModel,
                         stations: DataFrame, daily: DataFrame, table: str, checkpoint: str,
-                        delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+                        delay: str | None = DEFAULT_DEDUP_DELAY) -> DataFrame:
     """Score arriving status messages with a fitted utilization model.
 
     Features are the date's mean weather and the station's capacity from
