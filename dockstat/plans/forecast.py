@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import features, forecast
-from ..session import job_folder
+from ..session import keyed_folder
 from ..sources import sinks
 from .inputs import info_rows, status_rows, weather_rows
 
@@ -53,6 +53,11 @@ def split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.split_counts(hash_train_test_split(spark, tables_dir))
 
 
+def model_folder(spark: SparkSession, tables_dir: str) -> str:
+    """Where the fitted pipeline for one input folder is saved."""
+    return keyed_folder(spark, "forecast/model", tables_dir)
+
+
 class ForestRun:
     """The utilization forest trained on the stable split's 'train' side.
 
@@ -91,7 +96,7 @@ def feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Importance of each feature; also exported as CSV Feature,Importance."""
     run = ForestRun(spark, tables_dir)
     table = forecast.importances_frame(spark, run.model)
-    sinks.write_single_csv(table, job_folder(spark, "forecast/feature_importances"))
+    sinks.write_single_csv(table, keyed_folder(spark, "forecast/feature_importances", tables_dir))
     return table
 
 
@@ -99,7 +104,7 @@ def model_persist_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the fitted pipeline, load it back and score the 'test' side with
     both; the two predictions must be equal on every row."""
     run = ForestRun(spark, tables_dir)
-    path = job_folder(spark, "forecast/model")
+    path = model_folder(spark, tables_dir)
     forecast.save(run.model, path)
     loaded = forecast.load(path)
     keyed = run.test_rows.withColumn("_row", F.monotonically_increasing_id())
@@ -126,6 +131,6 @@ def export_predictions(scored: DataFrame, path: str) -> None:
 def prediction_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the scored 'test' rows to a CSV folder and return them as read
     back from it."""
-    path = job_folder(spark, "forecast/predictions")
+    path = keyed_folder(spark, "forecast/predictions", tables_dir)
     export_predictions(ForestRun(spark, tables_dir).predictions(), path)
     return sinks.read_csv(spark, path, PREDICTION_SCHEMA)

@@ -9,15 +9,13 @@ checkpoint: it picks up only newly landed files and repeats nothing.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import dimension, forecast, reports
-from ..session import job_folder
+from ..session import keyed_folder
 from ..streaming import streams
-from .forecast import ForestRun
+from .forecast import ForestRun, model_folder
 from .inputs import info_rows, weather_rows
 
 STATION_RECORD_COLUMNS = ["response_id", "feed", "element_index", "station_record"]
@@ -26,8 +24,7 @@ WEATHER_RECORD_COLUMNS = ["response_id", "location_name", "timestamp", "longitud
 
 
 def _folders(spark: SparkSession, job: str, tables_dir: str) -> tuple[str, str]:
-    key = hashlib.md5(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    base = job_folder(spark, f"streams/{job}/{key}")
+    base = keyed_folder(spark, f"streams/{job}", tables_dir)
     return f"{base}/output", f"{base}/checkpoint"
 
 
@@ -82,7 +79,7 @@ def stream_scoring_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     Uses the model folder written by the persist-and-reload job, fitting
     and saving the model first when the folder does not exist yet.
     """
-    model_path = job_folder(spark, "forecast/model")
+    model_path = model_folder(spark, tables_dir)
     try:
         model = forecast.load(model_path)
     except Exception as exc:  # no saved model yet: fit and save one

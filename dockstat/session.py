@@ -9,6 +9,7 @@ caller that has none configured (a test, a laptop run) sets one with
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -69,3 +70,10 @@ def job_folder(spark: SparkSession, name: str, fresh: bool = False) -> str:
     """
     suffix = f"-{uuid.uuid4().hex[:12]}" if fresh else ""
     return f"{work_root(spark)}/dockstat/{name}{suffix}"
+
+
+def keyed_folder(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """A job folder for one input folder: reruns over the same input find
+    their earlier output and checkpoints, other inputs get their own."""
+    key = hashlib.md5(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return job_folder(spark, f"{name}/{key}")

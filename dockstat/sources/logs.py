@@ -85,13 +85,3 @@ def as_log(kafka_df: DataFrame) -> DataFrame:
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
     )
-
-
-def distinct_messages(log: DataFrame, *columns: str) -> DataFrame:
-    """One row per ``msg_offset``: landed copies (rows repeating an offset,
-    identical in every column) count once.
-
-    Projects first, so the shuffle moves only the needed columns.
-    """
-    cols = list(dict.fromkeys(["msg_offset", *columns])) if columns else log.columns
-    return log.select(*cols).dropDuplicates(["msg_offset"])

@@ -35,3 +35,62 @@ def test_approx_active_stations_within_bound(spark, request, folder):
     assert set(got) == {(r[0], r[1]) for r in want}
     for d, h, exact in want:
         assert abs(got[(d, h)] - exact) <= max(1, 0.05 * exact)
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_approx_quantiles_within_rank_bound(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    sql = readings_sql.with_parsed("""
+        SELECT status_date, LIST(u ORDER BY u) FROM (
+          SELECT status_date, CAST(num_bikes_available AS DOUBLE) /
+                 NULLIF(CAST(num_bikes_available AS BIGINT) + num_docks_available, 0) AS u FROM S)
+        WHERE status_date IS NOT NULL AND u IS NOT NULL GROUP BY status_date""")
+    exact = {d: values for d, values in rows_of_sql(tables, sql)[0]}
+    got = rows_of_spark(readings.approx_utilization_quantiles_daily(spark, tables))
+    assert {r[0] for r in got} == set(exact)
+    for day, n, p50, p90 in got:
+        values = exact[day]
+        assert n == len(values)
+        for q, v in ((0.5, p50), (0.9, p90)):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
+
+
+def _feed_expectation(rows):
+    import datetime as dt
+    import json as js
+    out = {}
+    for r in rows:
+        key = (r["feed"], r["fetched_at"].astimezone(dt.timezone.utc).date())
+        acc = out.setdefault(key, [0, 0, 0, 0, 0])
+        acc[0] += 1
+        if r["http_status"] != 200:
+            acc[1] += 1
+            continue
+        try:
+            body = js.loads(r["body"])
+        except ValueError:
+            body = None
+        if r["feed"] in ("station_status", "station_information"):
+            data = body.get("data") if isinstance(body, dict) else None
+            stations = data.get("stations") if isinstance(data, dict) else None
+            if not isinstance(stations, list):
+                acc[2] += 1
+            else:
+                acc[3] += not stations
+                acc[4] += len(stations)
+        else:
+            if isinstance(body, dict) and isinstance(body.get("current_weather"), dict):
+                acc[4] += 1
+            else:
+                acc[2] += 1
+    return {(f, d, *v) for (f, d), v in out.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_feed_response_health_matches_plain_python(spark, request, folder):
+    import pyarrow.parquet as pq
+    tables = request.getfixturevalue(folder)
+    want = _feed_expectation(pq.read_table(f"{tables}/feed_responses.parquet").to_pylist())
+    got = set(rows_of_spark(readings.feed_response_health(spark, tables)))
+    assert got == want
