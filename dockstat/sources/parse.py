@@ -80,6 +80,29 @@ def parsed_fields(text: Column, fields, id_field: str | None = None) -> list[Col
     return out
 
 
+def _finish(value: Column, dtype, allow_numbers: bool) -> Column:
+    if isinstance(dtype, T.StringType):
+        return _text_field(value, allow_numbers)
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return _float_field(value)
+    return value
+
+
+def parse_records(log: DataFrame, keep: list[str], fields,
+                  id_field: str | None = None) -> DataFrame:
+    """``keep`` columns plus the typed fields of each message's JSON object.
+
+    The parsed record is produced by a generator (one row per message, an
+    all-NULL row when the text is not an object), so the optimizer cannot
+    copy the parse into filters pushed below it: each message is parsed
+    exactly once, after any repartitioning of the raw log.
+    """
+    parsed = F.from_json(message_text(), _parse_ddl(fields), _JSON_OPTIONS)
+    raw = log.select(*keep, F.inline(F.array(parsed)))
+    return raw.select(*keep, *[_finish(F.col(f"`{name}`"), dtype, name == id_field).alias(name)
+                               for name, dtype in fields])
+
+
 def message_text(binary: str = "msg_value") -> Column:
     """The message bytes as text for the JSON reader."""
     return F.col(binary).cast("string")
@@ -95,9 +118,8 @@ def parse_status(log: DataFrame, keep_arrival: bool = False, distinct: bool = Tr
     ``distinct=False`` skips removing landed copies (for streams, which
     remove them upstream with bounded state).
     """
-    extra = [F.col("appended_at")] if keep_arrival else []
-    typed = log.select(F.col("msg_offset"), *extra,
-                       *parsed_fields(message_text(), STATUS_FIELDS, id_field="station_id"))
+    keep = ["msg_offset", "appended_at"] if keep_arrival else ["msg_offset"]
+    typed = parse_records(log, keep, STATUS_FIELDS, id_field="station_id")
     derived = update_time_fields("last_reported")
     out = typed.select("*", *[c.alias(n) for n, c in derived.items()])
     return out.distinct() if distinct else out
@@ -110,9 +132,8 @@ def parse_weather(log: DataFrame, keep_arrival: bool = False, distinct: bool = T
     ``weather_date`` read it as an ISO local date-time without any zone
     conversion, NULL when it is not a valid date-time.
     """
-    extra = [F.col("appended_at")] if keep_arrival else []
-    typed = log.select(F.col("msg_offset"), *extra,
-                       *parsed_fields(message_text(), WEATHER_FIELDS))
+    keep = ["msg_offset", "appended_at"] if keep_arrival else ["msg_offset"]
+    typed = parse_records(log, keep, WEATHER_FIELDS)
     clock = local_datetime("timestamp")
     out = typed.select("*", F.hour(clock).alias("weather_hour"),
                        F.to_date(clock).alias("weather_date"))
@@ -125,6 +146,5 @@ def parse_station_info(log: DataFrame) -> DataFrame:
     Re-sent polls all stay (no de-duplication of stations); names are kept
     exactly as sent.
     """
-    return log.select(F.col("msg_offset"), F.col("appended_at"),
-                      *parsed_fields(message_text(), INFO_FIELDS, id_field="station_id")) \
-        .distinct()
+    return parse_records(log, ["msg_offset", "appended_at"], INFO_FIELDS,
+                         id_field="station_id").distinct()
