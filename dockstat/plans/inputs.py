@@ -26,3 +26,18 @@ def weather_rows(spark: SparkSession, tables_dir: str, keep_arrival: bool = Fals
 def info_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed station information messages, one row per ``msg_offset``."""
     return parse_station_info(read_log(spark, tables_dir, INFO_LOG))
+
+
+# View names of the parsed inputs, for SQL over them.
+VIEW_NAMES = {"status": "station_status_rows", "weather": "weather_rows",
+              "info": "station_info_rows"}
+
+
+def register_views(spark: SparkSession, tables_dir: str) -> dict[str, str]:
+    """Register the parsed status, weather and information rows as
+    temporary views and return their names, so that reports can also be
+    written in SQL: ``spark.sql("SELECT ... FROM station_status_rows")``."""
+    status_rows(spark, tables_dir).createOrReplaceTempView(VIEW_NAMES["status"])
+    weather_rows(spark, tables_dir).createOrReplaceTempView(VIEW_NAMES["weather"])
+    info_rows(spark, tables_dir).createOrReplaceTempView(VIEW_NAMES["info"])
+    return dict(VIEW_NAMES)

@@ -126,3 +126,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{work_root(df.sparkSession)}/checkpoints")
     return df.checkpoint(eager=True)
+
+
+def preview(df: DataFrame, n: int = 20) -> None:
+    """Print the schema and the first ``n`` rows, untruncated."""
+    df.printSchema()
+    df.show(n, truncate=False)

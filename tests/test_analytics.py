@@ -29,3 +29,10 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, name, sql):
     tables = request.getfixturevalue(folder)
     assert_same_rows(getattr(analytics, name)(spark, tables), tables, sql)
+
+
+def test_views_support_sql(spark, sf0001):
+    from dockstat.plans.inputs import register_views
+    names = register_views(spark, sf0001)
+    n = spark.sql(f"SELECT COUNT(*) FROM {names['status']} WHERE status_date IS NOT NULL").first()[0]
+    assert n == analytics.parse_status_messages(spark, sf0001).where("status_date IS NOT NULL").count()
