@@ -207,3 +207,37 @@ def daily_utilization_summary(snapshot: DataFrame) -> DataFrame:
                  F.max(u).alias("max_docking_station_utilisation"),
                  F.min(u).alias("min_docking_station_utilisation"),
                  F.stddev_samp(u).alias("std_dev_docking_station_utilisation")))
+
+
+def daily_utilization_summary_weighted(latest: DataFrame, info: DataFrame,
+                                       daily: DataFrame) -> DataFrame:
+    """:func:`daily_utilization_summary` of the forecast job's snapshots
+    without building them.
+
+    Each station-day's last status row appears in the snapshot once per
+    information message of its station, so it is weighted by that count
+    (one row per station) instead of being repeated; the sample deviation
+    comes from weighted sums of u and u squared.  Only days with weather
+    and stations with information count, as in the joined snapshot.
+    """
+    weights = (info.where(F.col("station_id").isNotNull())
+               .groupBy("station_id").agg(F.count(F.lit(1)).alias("w")))
+    days = daily.where(F.col("weather_date").isNotNull()) \
+        .select(F.col("weather_date").alias("status_date"))
+    rows = (latest.where(F.col("station_id").isNotNull() & F.col("status_date").isNotNull())
+            .join(weights, "station_id").join(days, "status_date")
+            .select("status_date", "w", utilization_rate().alias("u")))
+    has_u = F.col("u").isNotNull()
+    sums = rows.groupBy("status_date").agg(
+        F.sum(F.when(has_u, F.col("w"))).alias("n"),
+        F.sum(F.col("w") * F.col("u")).alias("s1"),
+        F.sum(F.col("w") * F.col("u") * F.col("u")).alias("s2"),
+        F.max("u").alias("mx"), F.min("u").alias("mn"))
+    n = F.col("n").cast("double")
+    var = F.when(F.col("n") > 1, (F.col("s2") - F.col("s1") * F.col("s1") / n) / (n - 1))
+    return sums.select(
+        "status_date",
+        ratio("s1", "n").alias("average_docking_station_utilisation"),
+        F.col("mx").alias("max_docking_station_utilisation"),
+        F.col("mn").alias("min_docking_station_utilisation"),
+        F.sqrt(F.greatest(var, F.lit(0.0))).alias("std_dev_docking_station_utilisation"))

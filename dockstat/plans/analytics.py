@@ -93,8 +93,11 @@ def daily_station_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_utilization_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per day: mean, extremes and spread of snapshot utilization."""
-    return reports.daily_utilization_summary(daily_station_snapshot(spark, tables_dir))
+    """Per day: mean, extremes and spread of snapshot utilization, every
+    repeat of a snapshot counted, computed from weighted station-day rows."""
+    latest = reports.latest_status_per_day(status_rows(spark, tables_dir))
+    daily = reports.daily_weather(weather_rows(spark, tables_dir))
+    return reports.daily_utilization_summary_weighted(latest, info_rows(spark, tables_dir), daily)
 
 
 def weather_gap_days(spark: SparkSession, tables_dir: str) -> DataFrame:
