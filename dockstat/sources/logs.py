@@ -44,14 +44,14 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     """Spread a scan over all cores when it yields fewer splits than cores.
 
     JSON parsing is CPU-bound, and a log landed as a few large row groups
-    would otherwise be parsed by a few tasks.  The rows are hash-partitioned
-    by ``msg_offset``, so removing landed copies later (which groups on the
-    offset among other columns) needs no further shuffle.  A large input
-    already yields many splits and is left as it is.
+    would otherwise be parsed by a few tasks.  Rows are dealt round-robin,
+    not hashed by offset, so that a message landed many times cannot pile
+    its copies onto one task (copies collapse map-side afterwards).  A large
+    input already yields many splits and is left as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, "msg_offset")
+        return df.repartition(cores)
     return df
 
 
