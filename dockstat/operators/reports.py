@@ -124,7 +124,8 @@ def station_weather_detail(status: DataFrame, info: DataFrame, weather: DataFram
     return (s.join(i, "station_id").join(w, "status_date")
             .select("station_id", "station_name", "latitude", "longitude", "capacity",
                     "available_bikes", "docks_available",
-                    utilization_rate("available_bikes", "docks_available").alias("utilization_rate"),
+                    utilization_rate("available_bikes", "docks_available")
+                    .alias("utilization_rate"),
                     "last_updated", "temperature", "wind_speed", "cloudiness"))
 
 

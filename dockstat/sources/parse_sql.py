@@ -19,7 +19,8 @@ def _field_sql(name: str, dtype, id_field: str | None) -> str:
     kind = f"json_type(j, '$.{name}')"
     text = f"json_extract_string(j, '$.{name}')"
     if isinstance(dtype, T.StringType):
-        allowed = "('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')" if name == id_field else "('VARCHAR')"
+        allowed = ("('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')" if name == id_field
+                   else "('VARCHAR')")
         return f"CASE WHEN {kind} IN {allowed} THEN {text} END AS {name}"
     if isinstance(dtype, T.IntegerType):
         return f"CASE WHEN {kind} IN {_INTEGER_JSON} THEN TRY_CAST({text} AS INTEGER) END AS {name}"

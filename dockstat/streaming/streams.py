@@ -197,7 +197,8 @@ def latest_station_state(spark: SparkSession, logs_folder: str, table: str,
         utilization_rate("s.num_bikes_available", "s.num_docks_available")
         .alias("utilization_rate"), "s.msg_offset")
 
-    run_to_end(state.writeStream.outputMode("complete").foreachBatch(_batch_writer(table)), checkpoint)
+    run_to_end(state.writeStream.outputMode("complete").foreachBatch(_batch_writer(table)),
+               checkpoint)
     return _latest_batch(spark, table)
 
 
@@ -223,7 +224,8 @@ def hourly_station_counts(spark: SparkSession, logs_folder: str, table: str, che
         F.sum(F.col("num_bikes_available").cast("long")).alias("total_bikes_available"),
         F.sum(F.col("num_docks_available").cast("long")).alias("total_docks_available"))
 
-    run_to_end(counts.writeStream.outputMode("complete").foreachBatch(_batch_writer(table)), checkpoint)
+    run_to_end(counts.writeStream.outputMode("complete").foreachBatch(_batch_writer(table)),
+               checkpoint)
     return _latest_batch(spark, table)
 
 
@@ -234,7 +236,8 @@ def daily_weather_stream(spark: SparkSession, logs_folder: str, table: str, chec
     log = distinct_stream_messages(read_log_stream(spark, logs_folder, "weather_log"), delay)
     daily = reports.daily_weather(parse_weather(log, distinct=False))
 
-    run_to_end(daily.writeStream.outputMode("complete").foreachBatch(_batch_writer(table)), checkpoint)
+    run_to_end(daily.writeStream.outputMode("complete").foreachBatch(_batch_writer(table)),
+               checkpoint)
     return _latest_batch(spark, table)
 
 

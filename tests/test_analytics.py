@@ -34,5 +34,6 @@ def test_matches_reference_sql(spark, request, folder, name, sql):
 def test_views_support_sql(spark, sf0001):
     from dockstat.plans.inputs import register_views
     names = register_views(spark, sf0001)
-    n = spark.sql(f"SELECT COUNT(*) FROM {names['status']} WHERE status_date IS NOT NULL").first()[0]
-    assert n == analytics.parse_status_messages(spark, sf0001).where("status_date IS NOT NULL").count()
+    sql = f"SELECT COUNT(*) FROM {names['status']} WHERE status_date IS NOT NULL"
+    parsed = analytics.parse_status_messages(spark, sf0001)
+    assert spark.sql(sql).first()[0] == parsed.where("status_date IS NOT NULL").count()

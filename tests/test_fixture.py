@@ -127,7 +127,8 @@ def test_snapshot_and_daily_summary(logs):
 def test_training_set_pairs_next_snapshot(logs):
     status, info, weather = logs
     got = sorted(tuple(r)[:7] for r in features.training_set(status, info, weather).collect())
-    _rows_close(got, sorted([(2.0, 12.0, 50.0, 8, 20, 0.5, "A"), (6.0, 8.0, 100.0, 8, 20, 0.75, "A"),
+    _rows_close(got, sorted([(2.0, 12.0, 50.0, 8, 20, 0.5, "A"),
+                             (6.0, 8.0, 100.0, 8, 20, 0.75, "A"),
                              (6.0, 8.0, 100.0, 9, 20, 0.75, "A"),
                              (6.0, 8.0, 100.0, 8, 10, 0.2, "B")]))
 
@@ -141,7 +142,8 @@ def test_training_set_with_newest_info_uses_next_day(logs):
 
 
 def test_error_metrics_exact(spark):
-    scored = spark.createDataFrame([(0.0, 0.5), (1.0, 0.0)], "utilization_rate double, prediction double")
+    scored = spark.createDataFrame([(0.0, 0.5), (1.0, 0.0)],
+                                   "utilization_rate double, prediction double")
     row = forecast.error_metrics(scored, baseline=0.5).first()
     assert row.test_rows == 2
     assert math.isclose(row.rmse, math.sqrt((0.25 + 1.0) / 2), rel_tol=1e-12)

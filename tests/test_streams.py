@@ -7,7 +7,6 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from dockstat.operators import dimension, reports
 from dockstat.plans import analytics_sql, streams_sql
@@ -43,7 +42,8 @@ def test_status_landing_survives_restart_and_copies(spark, odd):
 
 
 def test_daily_weather_stream_equals_batch(spark, odd):
-    assert_same_rows(plans.streaming_daily_weather(spark, odd), odd, analytics_sql.DAILY_WEATHER_SQL)
+    assert_same_rows(plans.streaming_daily_weather(spark, odd), odd,
+                     analytics_sql.DAILY_WEATHER_SQL)
 
 
 def test_hourly_counts_stream_equals_batch(spark, odd):
