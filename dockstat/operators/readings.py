@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import epoch_to_timestamp, ratio, utilization_rate
+from ..functions.columns import epoch_to_timestamp, ratio, utilization_rate, wallclock
 from .sequences import with_previous, with_running_counts
 
 READING_COUNTS = ["num_bikes_available", "num_docks_available", "num_ebikes_available",
@@ -221,3 +221,16 @@ def approx_utilization_quantiles_daily(status: DataFrame, accuracy: int = 10000)
             .agg(F.count(F.lit(1)).alias("readings"), q.alias("_q"))
             .select("status_date", "readings", F.col("_q")[0].alias("p50_utilization"),
                     F.col("_q")[1].alias("p90_utilization")))
+
+
+def weekday_hour_utilization(readings: DataFrame, offset_hours: int) -> DataFrame:
+    """Typical system utilization by local day of week (1 = Sunday) and
+    hour, over distinct readings, for planning around the weekly pattern."""
+    clock = wallclock("last_reported", offset_hours)
+    r = (readings.withColumn("u", utilization_rate()).where(F.col("u").isNotNull())
+         .select("station_id", "u", F.dayofweek(clock).alias("day_of_week"),
+                 F.hour(clock).alias("hour_of_day")))
+    return (r.groupBy("day_of_week", "hour_of_day")
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.countDistinct("station_id").alias("stations"),
+                 F.avg("u").alias("avg_utilization")))

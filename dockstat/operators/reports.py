@@ -242,3 +242,35 @@ def daily_utilization_summary_weighted(latest: DataFrame, info: DataFrame,
         F.col("mx").alias("max_docking_station_utilisation"),
         F.col("mn").alias("min_docking_station_utilisation"),
         F.sqrt(F.greatest(var, F.lit(0.0))).alias("std_dev_docking_station_utilisation"))
+
+
+def hourly_usage_with_hourly_weather(status: DataFrame, readings: DataFrame,
+                                     offset_hours: int) -> DataFrame:
+    """Hourly usage in the city's local time paired with the weather of that
+    same local hour.
+
+    ``status`` are parsed status rows (each message once); their time is
+    shifted by ``offset_hours`` to local time.  ``readings`` holds one row
+    per weather reading (repeated polls collapsed), whose date and hour are
+    local already.  Only hours with at least one reading give a row, so
+    neither the fan-out over a day's weather messages nor the clock mismatch
+    of the date join remains.
+    """
+    local = with_local_time(status, offset_hours).where(F.col("status_date").isNotNull())
+    by_hour = (local.groupBy("status_date", "status_hour")
+               .agg(F.countDistinct("station_id").alias("active_stations"),
+                    F.sum(F.col("num_bikes_available").cast("long"))
+                    .alias("total_bikes_available"),
+                    F.sum(F.col("num_docks_available").cast("long"))
+                    .alias("total_docks_available")))
+    weather = (readings.where(F.col("weather_date").isNotNull())
+               .groupBy(F.col("weather_date").alias("status_date"),
+                        F.col("weather_hour").alias("status_hour"))
+               .agg(F.avg(F.col("temperature").cast("double")).alias("avg_temperature"),
+                    F.avg(F.col("wind_speed").cast("double")).alias("avg_wind_speed"),
+                    F.count(F.lit(1)).alias("weather_readings")))
+    return (by_hour.join(weather, ["status_date", "status_hour"])
+            .select("status_date", F.col("status_hour").cast("int"), "active_stations",
+                    "total_bikes_available", "total_docks_available", "avg_temperature",
+                    "avg_wind_speed", "weather_readings")
+            .orderBy("status_date", "status_hour"))

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from ..operators import reports
 from ..sources.schemas import PARSED_STATUS_COLUMNS
-from .inputs import info_rows, status_rows, weather_rows
+from ..operators.readings import weather_readings_dedup
+from .inputs import CITY_OFFSET_HOURS, info_rows, status_rows, weather_rows
 from .loads import land_status_table, table_folder
 
-# City offset from UTC throughout the data (local summer time, four hours behind).
-DEFAULT_CITY_OFFSET_HOURS = -4
+DEFAULT_CITY_OFFSET_HOURS = CITY_OFFSET_HOURS
 
 
 def parse_status_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,3 +107,11 @@ def weather_gap_days(spark: SparkSession, tables_dir: str) -> DataFrame:
                     .select(F.col("weather_date").alias("status_date")).distinct())
     return (status.groupBy("status_date").agg(F.count(F.lit(1)).alias("status_messages"))
             .join(weather_days, "status_date", "left_anti"))
+
+
+def hourly_usage_with_hourly_weather(spark: SparkSession, tables_dir: str,
+                                     offset_hours: int = DEFAULT_CITY_OFFSET_HOURS) -> DataFrame:
+    """Hourly usage in local time with the weather readings of the same hour."""
+    readings = weather_readings_dedup(weather_rows(spark, tables_dir, keep_arrival=True))
+    return reports.hourly_usage_with_hourly_weather(status_rows(spark, tables_dir), readings,
+                                                    offset_hours)

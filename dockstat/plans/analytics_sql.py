@@ -137,3 +137,24 @@ SELECT status_date, COUNT(*) AS status_messages FROM S
 WHERE status_date IS NOT NULL
   AND status_date NOT IN (SELECT weather_date FROM W WHERE weather_date IS NOT NULL)
 GROUP BY status_date""")
+
+HOURLY_USAGE_WITH_HOURLY_WEATHER_SQL = with_parsed("""
+, WR AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY timestamp
+                                 ORDER BY appended_at DESC, msg_offset DESC) AS rn
+                        FROM W WHERE weather_date IS NOT NULL) WHERE rn = 1),
+H AS (SELECT weather_date, weather_hour, AVG(temperature) AS t, AVG(wind_speed) AS w,
+             COUNT(*) AS n FROM WR GROUP BY weather_date, weather_hour),
+L AS (SELECT station_id, num_bikes_available, num_docks_available,
+             CAST(hour(TIMESTAMP '1970-01-01' + (last_reported - 14400) * INTERVAL 1 SECOND)
+                  AS INTEGER) AS status_hour,
+             CAST(TIMESTAMP '1970-01-01' + (last_reported - 14400) * INTERVAL 1 SECOND AS DATE)
+                  AS status_date
+      FROM S WHERE last_reported < 100000000000)
+SELECT L.status_date, L.status_hour, COUNT(DISTINCT station_id) AS active_stations,
+       CAST(SUM(num_bikes_available) AS BIGINT) AS total_bikes_available,
+       CAST(SUM(num_docks_available) AS BIGINT) AS total_docks_available,
+       ANY_VALUE(t) AS avg_temperature, ANY_VALUE(w) AS avg_wind_speed,
+       ANY_VALUE(n) AS weather_readings
+FROM L JOIN H ON L.status_date = H.weather_date AND L.status_hour = H.weather_hour
+GROUP BY L.status_date, L.status_hour
+ORDER BY L.status_date, L.status_hour""")

@@ -28,6 +28,10 @@ def info_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_station_info(read_log(spark, tables_dir, INFO_LOG))
 
 
+# The city's offset from UTC throughout the data (local summer time, four
+# hours behind); jobs that report in local time take it as their default.
+CITY_OFFSET_HOURS = -4
+
 # View names of the parsed inputs, for SQL over them.
 VIEW_NAMES = {"status": "station_status_rows", "weather": "weather_rows",
               "info": "station_info_rows"}

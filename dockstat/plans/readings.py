@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators import dimension, quality, readings, reports
 from ..sources.logs import INFO_LOG, STATUS_LOG, WEATHER_LOG, read_feed_responses, read_log
-from .inputs import info_rows, status_rows, weather_rows
+from .inputs import CITY_OFFSET_HOURS, info_rows, status_rows, weather_rows
 from .loads import merge_into_history
 
 
@@ -163,3 +163,9 @@ def station_info_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versions of each station's information with validity periods, kept
     in a history table that each run merges new messages into."""
     return merge_into_history(spark, tables_dir).select(*HISTORY_COLUMNS)
+
+
+def weekday_hour_utilization(spark: SparkSession, tables_dir: str,
+                             offset_hours: int = CITY_OFFSET_HOURS) -> DataFrame:
+    """Typical utilization by local day of week and hour."""
+    return readings.weekday_hour_utilization(_poll_dedup(spark, tables_dir), offset_hours)

@@ -217,3 +217,10 @@ FROM S WHERE station_id IS NOT NULL GROUP BY status_date, status_hour""")
 
 STATION_DIMENSION_UPSERT_SQL = with_parsed(_DIM + """
 SELECT station_id, name, lat, lon, capacity, updated_at, msg_offset FROM DIM""")
+
+WEEKDAY_HOUR_UTILIZATION_SQL = with_parsed(_R + f"""
+SELECT CAST(dayofweek(t) + 1 AS INTEGER) AS day_of_week, CAST(hour(t) AS INTEGER) AS hour_of_day,
+       COUNT(*) AS readings, COUNT(DISTINCT station_id) AS stations, AVG(u) AS avg_utilization
+FROM (SELECT station_id, {_U} AS u,
+             TIMESTAMP '1970-01-01' + (last_reported - 14400) * INTERVAL 1 SECOND AS t FROM R)
+WHERE u IS NOT NULL GROUP BY 1, 2""")

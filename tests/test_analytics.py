@@ -21,6 +21,7 @@ CASES = [
     ("daily_station_snapshot", analytics_sql.DAILY_STATION_SNAPSHOT_SQL),
     ("daily_utilization_summary", analytics_sql.DAILY_UTILIZATION_SUMMARY_SQL),
     ("weather_gap_days", analytics_sql.WEATHER_GAP_DAYS_SQL),
+    ("hourly_usage_with_hourly_weather", analytics_sql.HOURLY_USAGE_WITH_HOURLY_WEATHER_SQL),
 ]
 
 
