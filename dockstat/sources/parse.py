@@ -30,7 +30,7 @@ from .schemas import INFO_FIELDS, STATUS_FIELDS, WEATHER_FIELDS
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 _DDL_TYPES = {
-    T.StringType: "VARIANT",
+    T.StringType: "STRING",
     T.IntegerType: "INT",
     T.LongType: "BIGINT",
     T.FloatType: "FLOAT",
@@ -39,13 +39,19 @@ _DDL_TYPES = {
 }
 
 
-def _parse_ddl(fields) -> str:
-    # Text fields are read as VARIANT so that the JSON type of the value can
-    # be checked; every other field takes its declared type directly.
-    return ", ".join(f"`{name}` {_DDL_TYPES[type(dtype)]}" for name, dtype in fields)
+def _parse_ddl(fields, text_as_variant: bool = False) -> str:
+    # With text_as_variant, text fields are read as VARIANT so that the JSON
+    # type of the value can be checked; other fields take their type directly.
+    def ddl(dtype):
+        if text_as_variant and isinstance(dtype, T.StringType):
+            return "VARIANT"
+        return _DDL_TYPES[type(dtype)]
+    return ", ".join(f"`{name}` {ddl(dtype)}" for name, dtype in fields)
 
 
 def _text_field(value: Column, allow_numbers: bool) -> Column:
+    """A VARIANT value as text when it is a JSON string (or, with
+    ``allow_numbers``, a JSON number), else NULL."""
     kind = F.schema_of_variant(value)
     ok = kind == F.lit("STRING")
     if allow_numbers:
@@ -53,6 +59,23 @@ def _text_field(value: Column, allow_numbers: bool) -> Column:
     return F.when(ok, value.cast("string"))
 
 
+def _checked_text(raw: Column, text: Column, name: str, allow_numbers: bool) -> Column:
+    """A text field read as STRING, checked for its JSON type.
+
+    Read as STRING, any JSON value comes back as text (a number as its
+    digits, ``true`` as "true", an object as its JSON).  Only values that
+    could have been something other than a JSON string (``true``,
+    ``false``, text starting with ``{`` or ``[``, or numeric-looking text
+    when numbers are not allowed) are re-read as VARIANT to check their
+    type; all others are strings as they are.
+    """
+    doubtful = raw.isin("true", "false") | raw.startswith("{") | raw.startswith("[")
+    if not allow_numbers:
+        doubtful = doubtful | raw.rlike(r"^-?[0-9]")
+    exact = _text_field(F.from_json(text, f"`{name}` VARIANT").getField(name), allow_numbers)
+    return F.when(doubtful, exact).otherwise(raw)
+
+
 def _float_field(value: Column) -> Column:
     # JSON numbers never parse to NaN or infinity; those come from strings
     # such as "NaN", which the schema treats as a wrong type.
@@ -68,7 +91,7 @@ _JSON_OPTIONS = {"mode": "PERMISSIVE"}
 def parsed_fields(text: Column, fields, id_field: str | None = None) -> list[Column]:
     """Typed columns of a JSON object text, named as ``fields``; the text is
     parsed once for all of them."""
-    parsed = F.from_json(text, _parse_ddl(fields), _JSON_OPTIONS)
+    parsed = F.from_json(text, _parse_ddl(fields, text_as_variant=True), _JSON_OPTIONS)
     out = []
     for name, dtype in fields:
         value = parsed.getField(name)
@@ -80,9 +103,9 @@ def parsed_fields(text: Column, fields, id_field: str | None = None) -> list[Col
     return out
 
 
-def _finish(value: Column, dtype, allow_numbers: bool) -> Column:
+def _finish(value: Column, dtype, name: str, allow_numbers: bool) -> Column:
     if isinstance(dtype, T.StringType):
-        return _text_field(value, allow_numbers)
+        return _checked_text(value, message_text(), name, allow_numbers)
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
         return _float_field(value)
     return value
@@ -98,9 +121,9 @@ def parse_records(log: DataFrame, keep: list[str], fields,
     exactly once, after any repartitioning of the raw log.
     """
     parsed = F.from_json(message_text(), _parse_ddl(fields), _JSON_OPTIONS)
-    raw = log.select(*keep, F.inline(F.array(parsed)))
-    return raw.select(*keep, *[_finish(F.col(f"`{name}`"), dtype, name == id_field).alias(name)
-                               for name, dtype in fields])
+    raw = log.select(*keep, "msg_value", F.inline(F.array(parsed)))
+    return raw.select(*keep, *[_finish(F.col(f"`{name}`"), dtype, name, name == id_field)
+                               .alias(name) for name, dtype in fields])
 
 
 def message_text(binary: str = "msg_value") -> Column:

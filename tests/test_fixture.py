@@ -149,3 +149,26 @@ def test_error_metrics_exact(spark):
     assert math.isclose(row.rmse, math.sqrt((0.25 + 1.0) / 2), rel_tol=1e-12)
     assert math.isclose(row.mae, 0.75, rel_tol=1e-12)
     assert math.isclose(row.baseline_rmse, 0.5, rel_tol=1e-12)
+
+
+def test_field_types_are_checked(spark):
+    # Made-up messages with values of the wrong JSON type.
+    status = [(1, b'{"station_id": 100006, "num_bikes_available": "7", "is_renting": true}'),
+              (2, b'{"station_id": true, "num_bikes_available": 3}'),
+              (3, b'{"station_id": {"id": "x"}, "num_docks_available": 4}'),
+              (4, b'{"station_id": "true", "last_reported": 1739517000}'),
+              (5, b'{"station_id": "[not json]", "eightd_has_available_keys": "false"}'),
+              (6, b'  {"station_id": " spaced  id "}  ')]
+    rows = {r.msg_offset: r for r in parse_status(_log(spark, status)).collect()}
+    assert rows[1].station_id == "100006" and rows[1].num_bikes_available is None
+    assert rows[1].is_renting is None
+    assert rows[2].station_id is None and rows[2].num_bikes_available == 3
+    assert rows[3].station_id is None and rows[3].num_docks_available == 4
+    assert rows[4].station_id == "true" and rows[4].status_date == dt.date(2025, 2, 14)
+    assert rows[5].station_id == "[not json]" and rows[5].eightd_has_available_keys is None
+    assert rows[6].station_id == " spaced  id "
+    info = [(1, b'{"station_id": "A", "name": 42, "lat": "40.7", "lon": -74, "capacity": 20}'),
+            (2, b'{"station_id": "B", "name": "1st Ave & Main", "capacity": 19.5}')]
+    rows = {r.msg_offset: r for r in parse_station_info(_log(spark, info)).collect()}
+    assert rows[1].name is None and rows[1].lat is None and rows[1].lon == -74.0
+    assert rows[2].name == "1st Ave & Main" and rows[2].capacity is None
