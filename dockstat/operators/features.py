@@ -106,6 +106,22 @@ def hash_split(rows: DataFrame, train_percent: int = 80, key: str = "station_id"
     return rows.withColumn("split", side)
 
 
+def train_test_split(rows: DataFrame, weights=(0.8, 0.2), seed: int = 42,
+                     method: str = "random") -> tuple[DataFrame, DataFrame]:
+    """Split rows into training and test sides.
+
+    ``random`` splits row by row with ``seed`` (materialize the rows first so
+    that the split does not change with recomputation); ``hash`` splits by
+    station with :func:`hash_split`, the same on any partitioning.
+    """
+    if method == "hash":
+        split = hash_split(rows, int(round(100 * weights[0] / sum(weights))))
+        return (split.where(F.col("split") == "train").drop("split"),
+                split.where(F.col("split") == "test").drop("split"))
+    train, test = rows.randomSplit(list(weights), seed=seed)
+    return train, test
+
+
 def split_counts(split_rows: DataFrame) -> DataFrame:
     """Row count of each side, 0 for an empty side."""
     counts = split_rows.groupBy("split").agg(F.count(F.lit(1)).alias("row_count"))

@@ -95,9 +95,8 @@ def prediction_error_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Importance of each feature; also exported as CSV Feature,Importance."""
     run = ForestRun(spark, tables_dir)
-    table = forecast.importances_frame(spark, run.model)
-    sinks.write_single_csv(table, keyed_folder(spark, "forecast/feature_importances", tables_dir))
-    return table
+    return export_importances(spark, run.model,
+                              keyed_folder(spark, "forecast/feature_importances", tables_dir))
 
 
 def model_persist_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,6 +122,18 @@ def prediction_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.
     return ForestRun(spark, tables_dir).predictions().sample(fraction=fraction).distinct().limit(n)
 
 
+def export_importances(spark: SparkSession, model, path: str) -> DataFrame:
+    """Write the importances as one CSV file ``Feature,Importance``."""
+    table = forecast.importances_frame(spark, model)
+    sinks.write_single_csv(table, path)
+    return table
+
+
+def export_run_report(report: DataFrame, path: str) -> None:
+    """Write the one-row run report as JSON (a one-row file)."""
+    report.coalesce(1).write.mode("overwrite").json(path)
+
+
 def export_predictions(scored: DataFrame, path: str) -> None:
     """Write scored rows as CSV, the feature vector as JSON array text."""
     sinks.write_csv(scored.withColumn("features", F.to_json("features")), path)

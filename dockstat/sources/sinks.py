@@ -94,6 +94,18 @@ def append_to_log(spark: SparkSession, records: DataFrame, path: str) -> DataFra
     return spark.read.parquet(path)
 
 
+def publish_records(df: DataFrame, columns: list[str], log_path: str | None = None,
+                    bootstrap_servers: str | None = None, topic: str | None = None):
+    """Publish rows as keyless UTF-8 JSON messages (NULL fields kept), to a
+    Kafka topic when servers and topic are given, else appended to the
+    file-backed log at ``log_path``."""
+    records = encode_records(df, columns)
+    if bootstrap_servers and topic:
+        publish_to_kafka(records, bootstrap_servers, topic)
+        return None
+    return append_to_log(df.sparkSession, records, log_path)
+
+
 def publish_to_kafka(records: DataFrame, bootstrap_servers: str, topic: str) -> None:
     """Send records to a Kafka topic (needs the Kafka connector)."""
     (records.select(F.lit(None).cast("binary").alias("key"), F.col("msg_value").alias("value"))
