@@ -64,8 +64,7 @@ def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
     """Bounded scan of a whole Kafka topic, earliest to latest offsets.
 
     Needs the Kafka connector on the classpath.  Offsets are unique per
-    partition, so the partition is folded into ``msg_offset`` by the caller
-    when a topic has more than one.
+    partition only, so :func:`as_log` folds the partition into ``msg_offset``.
     """
     reader = (spark.read.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -79,10 +78,17 @@ def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
     return as_log(reader.load())
 
 
+# Bits of msg_offset holding the Kafka offset; the partition number fills
+# the bits above, so offsets stay unique across a topic's partitions.
+PARTITION_SHIFT = 44
+
+
 def as_log(kafka_df: DataFrame) -> DataFrame:
-    """Kafka source columns renamed to the message-log columns."""
+    """Kafka source columns as message-log columns; ``msg_offset`` combines
+    partition and offset (``partition * 2^44 + offset``)."""
     return kafka_df.select(
-        F.col("offset").alias("msg_offset"),
+        (F.col("partition").cast("long") * F.lit(1 << PARTITION_SHIFT) + F.col("offset"))
+        .alias("msg_offset"),
         F.col("timestamp").alias("appended_at"),
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),

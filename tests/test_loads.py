@@ -114,3 +114,15 @@ def test_republish_round_trip(spark, odd):
         assert body["station_id"] == r.station_id
         assert body["num_bikes_available"] == r.num_bikes_available
         assert body["last_reported"] == r.last_reported
+
+
+def test_kafka_records_map_to_log_columns(spark):
+    from dockstat.sources.logs import PARTITION_SHIFT, as_log
+    # Made-up Kafka source rows: the same offset in two partitions.
+    rows = [(None, b"{}", "t", 0, 5, dt.datetime(2025, 1, 1)),
+            (None, b"{}", "t", 1, 5, dt.datetime(2025, 1, 1))]
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, "
+                                     "offset long, timestamp timestamp")
+    out = as_log(df).collect()
+    assert [r.msg_offset for r in out] == [5, (1 << PARTITION_SHIFT) + 5]
+    assert out[0].msg_value == bytearray(b"{}")
