@@ -140,8 +140,6 @@ def weather_feed_ingest(spark: SparkSession, responses_folder: str, output: str,
 
 # ------------------------------------------------------------- status streams
 
-
-
 def _parsed_status_stream(spark: SparkSession, logs_folder: str, delay: str | None) -> DataFrame:
     log = distinct_stream_messages(read_log_stream(spark, logs_folder, "status_log"), delay)
     return parse_status(log, distinct=False)
@@ -189,14 +187,15 @@ def latest_station_state(spark: SparkSession, logs_folder: str, table: str,
     per station) is checkpointed; each batch rewrites the serving table."""
     parsed = parse_status(read_log_stream(spark, logs_folder, "status_log"), distinct=False) \
         .where(F.col("station_id").isNotNull())
-    newest = F.max(F.struct(F.coalesce(F.col("last_reported").isNotNull(), F.lit(False))
-                            .alias("has_time"), "last_reported", "msg_offset",
+    # Structs compare field by field: a reading with a time beats one
+    # without, then the later time, then the greater offset.
+    newest = F.max(F.struct(F.col("last_reported").isNotNull().alias("has_time"),
+                            "last_reported", "msg_offset",
                             "num_bikes_available", "num_docks_available"))
     state = parsed.groupBy("station_id").agg(newest.alias("s")).select(
         "station_id", "s.last_reported", "s.num_bikes_available", "s.num_docks_available",
         utilization_rate("s.num_bikes_available", "s.num_docks_available")
         .alias("utilization_rate"), "s.msg_offset")
-
     run_to_end(state.writeStream.outputMode("complete").foreachBatch(_batch_writer(table)),
                checkpoint)
     return _latest_batch(spark, table)
@@ -223,7 +222,6 @@ def hourly_station_counts(spark: SparkSession, logs_folder: str, table: str, che
         F.size(F.collect_set("station_id")).cast("long").alias("active_stations"),
         F.sum(F.col("num_bikes_available").cast("long")).alias("total_bikes_available"),
         F.sum(F.col("num_docks_available").cast("long")).alias("total_docks_available"))
-
     run_to_end(counts.writeStream.outputMode("complete").foreachBatch(_batch_writer(table)),
                checkpoint)
     return _latest_batch(spark, table)
@@ -235,7 +233,6 @@ def daily_weather_stream(spark: SparkSession, logs_folder: str, table: str, chec
     the weather stream; late readings count."""
     log = distinct_stream_messages(read_log_stream(spark, logs_folder, "weather_log"), delay)
     daily = reports.daily_weather(parse_weather(log, distinct=False))
-
     run_to_end(daily.writeStream.outputMode("complete").foreachBatch(_batch_writer(table)),
                checkpoint)
     return _latest_batch(spark, table)
