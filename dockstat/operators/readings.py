@@ -234,3 +234,19 @@ def weekday_hour_utilization(readings: DataFrame, offset_hours: int) -> DataFram
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.countDistinct("station_id").alias("stations"),
                  F.avg("u").alias("avg_utilization")))
+
+
+def station_service_daily(status: DataFrame) -> DataFrame:
+    """Per station and day, how often the station reported itself out of
+    service: readings with each of the ``is_installed``, ``is_renting`` and
+    ``is_returning`` flags known, and the shares of those equal to 0.  A
+    station that is installed but not renting has bikes nobody can take."""
+    def share_off(flag: str):
+        return F.avg(F.when(F.col(flag).isNotNull(), (F.col(flag) == 0).cast("double")))
+    return (status.where(F.col("station_id").isNotNull() & F.col("status_date").isNotNull())
+            .groupBy("station_id", "status_date")
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.count("is_renting").alias("renting_known"),
+                 share_off("is_installed").alias("not_installed_share"),
+                 share_off("is_renting").alias("not_renting_share"),
+                 share_off("is_returning").alias("not_returning_share")))

@@ -169,3 +169,9 @@ def weekday_hour_utilization(spark: SparkSession, tables_dir: str,
                              offset_hours: int = CITY_OFFSET_HOURS) -> DataFrame:
     """Typical utilization by local day of week and hour."""
     return readings.weekday_hour_utilization(_poll_dedup(spark, tables_dir), offset_hours)
+
+
+def station_service_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and day, shares of messages reporting the station not
+    installed, not renting or not returning."""
+    return readings.station_service_daily(status_rows(spark, tables_dir))

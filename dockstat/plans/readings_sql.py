@@ -224,3 +224,14 @@ SELECT CAST(dayofweek(t) + 1 AS INTEGER) AS day_of_week, CAST(hour(t) AS INTEGER
 FROM (SELECT station_id, {_U} AS u,
              TIMESTAMP '1970-01-01' + (last_reported - 14400) * INTERVAL 1 SECOND AS t FROM R)
 WHERE u IS NOT NULL GROUP BY 1, 2""")
+
+STATION_SERVICE_DAILY_SQL = with_parsed("""
+SELECT station_id, status_date, COUNT(*) AS messages, COUNT(is_renting) AS renting_known,
+       AVG(CASE WHEN is_installed IS NOT NULL THEN (is_installed = 0)::DOUBLE END)
+         AS not_installed_share,
+       AVG(CASE WHEN is_renting IS NOT NULL THEN (is_renting = 0)::DOUBLE END)
+         AS not_renting_share,
+       AVG(CASE WHEN is_returning IS NOT NULL THEN (is_returning = 0)::DOUBLE END)
+         AS not_returning_share
+FROM S WHERE station_id IS NOT NULL AND status_date IS NOT NULL
+GROUP BY station_id, status_date""")

@@ -14,7 +14,7 @@ CASES = [
     "utilization_by_weather_band", "duplicate_message_report", "message_volume_by_hour",
     "late_status_audit", "orphan_status_stations", "stations_without_status",
     "stale_stations", "capacity_mismatch_report", "top_stations_by_reports",
-    "station_info_history", "weekday_hour_utilization",
+    "station_info_history", "weekday_hour_utilization", "station_service_daily",
 ]
 
 
