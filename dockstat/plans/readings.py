@@ -175,3 +175,8 @@ def station_service_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and day, shares of messages reporting the station not
     installed, not renting or not returning."""
     return readings.station_service_daily(status_rows(spark, tables_dir))
+
+
+def arrival_lag_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrival-lag statistics of status messages per reading hour."""
+    return quality.arrival_lag_by_hour(status_rows(spark, tables_dir, keep_arrival=True))

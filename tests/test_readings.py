@@ -94,3 +94,23 @@ def test_feed_response_health_matches_plain_python(spark, request, folder):
     want = _feed_expectation(pq.read_table(f"{tables}/feed_responses.parquet").to_pylist())
     got = set(rows_of_spark(readings.feed_response_health(spark, tables)))
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_arrival_lag_counts_exact_and_percentiles_within_rank(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    sql = readings_sql.with_parsed("""
+        SELECT status_date, status_hour, LIST(lag ORDER BY lag), COUNT(*) FILTER (WHERE lag > 3600)
+        FROM (SELECT status_date, status_hour,
+                     (epoch_us(appended_at) - last_reported * 1000000) / 1e6 AS lag
+              FROM S WHERE last_reported IS NOT NULL AND last_reported < 100000000000)
+        GROUP BY status_date, status_hour""")
+    exact = {(d, h): (lags, late) for d, h, lags, late in rows_of_sql(tables, sql)[0]}
+    got = rows_of_spark(readings.arrival_lag_by_hour(spark, tables))
+    assert {(r[0], r[1]) for r in got} == set(exact)
+    for d, h, n, late, mx, p50, p95 in got:
+        lags, want_late = exact[(d, h)]
+        assert n == len(lags) and late == want_late and abs(mx - lags[-1]) < 1e-6
+        for q, v in ((0.5, p50), (0.95, p95)):
+            ranks = [i + 1 for i, x in enumerate(lags) if abs(x - v) < 1e-6]
+            assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
