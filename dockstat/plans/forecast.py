@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import features, forecast
-from ..session import keyed_folder
+from ..session import keyed_folder, run_folder
 from ..sources import sinks
 from .inputs import info_rows, status_rows, weather_rows
 
@@ -53,9 +53,24 @@ def split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.split_counts(hash_train_test_split(spark, tables_dir))
 
 
-def model_folder(spark: SparkSession, tables_dir: str) -> str:
-    """Where the fitted pipeline for one input folder is saved."""
-    return keyed_folder(spark, "forecast/model", tables_dir)
+MODEL_ROOT = "forecast/model"
+
+
+def save_model(spark: SparkSession, model, tables_dir: str) -> str:
+    """Save a fitted pipeline in a new folder for its input folder and mark
+    the save complete; returns the folder."""
+    path = run_folder(spark, MODEL_ROOT, tables_dir)
+    forecast.save(model, f"{path}/pipeline")
+    spark.createDataFrame([("saved",)], "state string").coalesce(1) \
+        .write.mode("errorifexists").text(f"{path}/saved")
+    return f"{path}/pipeline"
+
+
+def latest_model_folder(spark: SparkSession, tables_dir: str) -> str | None:
+    """The most recently completed model save for an input folder."""
+    found = sinks.current_version(spark, keyed_folder(spark, MODEL_ROOT, tables_dir),
+                                  prefix="run-", marker="saved")
+    return None if found is None else f"{found}/pipeline"
 
 
 class ForestRun:
@@ -96,16 +111,14 @@ def feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Importance of each feature; also exported as CSV Feature,Importance."""
     run = ForestRun(spark, tables_dir)
     return export_importances(spark, run.model,
-                              keyed_folder(spark, "forecast/feature_importances", tables_dir))
+                              run_folder(spark, "forecast/feature_importances", tables_dir))
 
 
 def model_persist_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the fitted pipeline, load it back and score the 'test' side with
     both; the two predictions must be equal on every row."""
     run = ForestRun(spark, tables_dir)
-    path = model_folder(spark, tables_dir)
-    forecast.save(run.model, path)
-    loaded = forecast.load(path)
+    loaded = forecast.load(save_model(spark, run.model, tables_dir))
     keyed = run.test_rows.withColumn("_row", F.monotonically_increasing_id())
     keyed = sinks.cut_lineage(keyed)
     original = run.model.transform(keyed).select("_row", "station_id", "name",
@@ -131,7 +144,7 @@ def export_importances(spark: SparkSession, model, path: str) -> DataFrame:
 
 def export_run_report(report: DataFrame, path: str) -> None:
     """Write the one-row run report as JSON (a one-row file)."""
-    report.coalesce(1).write.mode("overwrite").json(path)
+    sinks.write_json(report, path, single_file=True)
 
 
 def export_predictions(scored: DataFrame, path: str) -> None:
@@ -142,6 +155,6 @@ def export_predictions(scored: DataFrame, path: str) -> None:
 def prediction_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the scored 'test' rows to a CSV folder and return them as read
     back from it."""
-    path = keyed_folder(spark, "forecast/predictions", tables_dir)
+    path = run_folder(spark, "forecast/predictions", tables_dir)
     export_predictions(ForestRun(spark, tables_dir).predictions(), path)
     return sinks.read_csv(spark, path, PREDICTION_SCHEMA)

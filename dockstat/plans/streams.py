@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..operators import dimension, forecast, reports
 from ..session import keyed_folder
 from ..streaming import streams
-from .forecast import ForestRun, model_folder
+from .forecast import ForestRun, latest_model_folder, save_model
 from .inputs import info_rows, weather_rows
 
 STATION_RECORD_COLUMNS = ["response_id", "feed", "element_index", "station_record"]
@@ -79,14 +79,10 @@ def stream_scoring_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     Uses the model folder written by the persist-and-reload job, fitting
     and saving the model first when the folder does not exist yet.
     """
-    model_path = model_folder(spark, tables_dir)
-    try:
-        model = forecast.load(model_path)
-    except Exception as exc:  # no saved model yet: fit and save one
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        forecast.save(ForestRun(spark, tables_dir).model, model_path)
-        model = forecast.load(model_path)
+    model_path = latest_model_folder(spark, tables_dir)
+    if model_path is None:
+        model_path = save_model(spark, ForestRun(spark, tables_dir).model, tables_dir)
+    model = forecast.load(model_path)
     stations = dimension.merge_dimension(None, info_rows(spark, tables_dir))
     daily = reports.daily_weather(weather_rows(spark, tables_dir))
     out, ckpt = _folders(spark, "status_scoring", tables_dir)

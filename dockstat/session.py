@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -77,3 +78,10 @@ def keyed_folder(spark: SparkSession, name: str, tables_dir: str) -> str:
     their earlier output and checkpoints, other inputs get their own."""
     key = hashlib.md5(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return job_folder(spark, f"{name}/{key}")
+
+
+def run_folder(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """A new folder for one run of a job over one input folder; earlier
+    runs' folders beside it are left as they are."""
+    stamp = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    return f"{keyed_folder(spark, name, tables_dir)}/run-{stamp}"

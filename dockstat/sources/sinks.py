@@ -4,6 +4,11 @@ and message logs.
 CSV is written with a header, quotes escaped by a backslash and no trimming
 of leading or trailing spaces (Spark trims on write by default), so reading
 a folder back with :func:`read_csv` returns the text unchanged.
+
+Writers never remove existing data: file outputs go to new folders (a
+writer fails rather than replace a folder), and a table that is "replaced"
+gets a new version folder, its newest complete version being the current
+one (:func:`write_version`, :func:`current_version`).
 """
 
 from __future__ import annotations
@@ -12,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+import time
+import uuid
+
 from ..session import work_root
 
 CSV_OPTIONS = {
@@ -28,17 +36,17 @@ READ_CSV_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Multi-part CSV folder with a header, replacing the folder."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Multi-part CSV folder with a header, in a new folder ``path``."""
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def write_single_csv(df: DataFrame, path: str) -> None:
-    """One-part CSV with a header, replacing the folder.
+    """One-part CSV with a header, in a new folder ``path``.
 
     Funnels the rows through one task: for small reports only (a daily or
     hourly summary, five importances), never for row-level data.
     """
-    df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
@@ -49,9 +57,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return reader.csv(path)
 
 
-def write_json(df: DataFrame, path: str) -> None:
-    """JSON lines folder, replacing it; NULL fields are written as null."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+def write_json(df: DataFrame, path: str, single_file: bool = False) -> None:
+    """JSON lines in a new folder; NULL fields are written as null."""
+    out = df.coalesce(1) if single_file else df
+    out.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
 
 
 def write_table(df: DataFrame, name: str, path: str | None = None, jdbc_url: str | None = None,
@@ -59,18 +68,24 @@ def write_table(df: DataFrame, name: str, path: str | None = None, jdbc_url: str
     """Replace a table's contents.
 
     With ``jdbc_url`` the table is replaced in that database; otherwise it
-    is a Parquet table registered in the session catalog (at ``path`` when
-    given, so the files live in a shared folder).
+    is a Parquet table registered in the session catalog at ``path``, a new
+    folder (the catalog entry is re-pointed; earlier files are left alone).
     """
     if jdbc_url:
         df.write.jdbc(jdbc_url, name, mode="overwrite", properties=jdbc_properties or {})
         return
-    writer = df.write.mode("overwrite").format("parquet")
+    if path is None:
+        raise ValueError("a catalog table needs a new folder for its files")
+    writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if path:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
+    writer.save(path)
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"table {name} owns its files; refusing to drop it")
+        spark.sql(f"DROP TABLE `{name}`")
+    spark.catalog.createTable(name, path=path, source="parquet")
 
 
 def encode_records(df: DataFrame, columns: list[str], key_col: str = "msg_offset") -> DataFrame:
@@ -144,3 +159,71 @@ def preview(df: DataFrame, n: int = 20) -> None:
     """Print the schema and the first ``n`` rows, untruncated."""
     df.printSchema()
     df.show(n, truncate=False)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a write job finished in ``path`` (its success marker)."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def new_version_path(root: str) -> str:
+    """A new, sortable version folder under a table root."""
+    return f"{root.rstrip('/')}/version-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
+def current_version(spark: SparkSession, root: str, prefix: str = "version-",
+                    marker: str = "") -> str | None:
+    """The newest complete version folder (named ``<prefix>...``) under
+    ``root``; complete means ``<folder>/<marker>/_SUCCESS`` exists."""
+    if not path_exists(spark, root):
+        return None
+    fs, hpath = _fs(spark, root)
+    names = sorted(st.getPath().getName() for st in fs.listStatus(hpath)
+                   if st.isDirectory() and st.getPath().getName().startswith(prefix))
+    for name in reversed(names):
+        candidate = f"{root.rstrip('/')}/{name}"
+        if is_complete(spark, f"{candidate}/{marker}" if marker else candidate):
+            return candidate
+    return None
+
+
+def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as the new current version of a versioned table and
+    return its folder; earlier versions are left in place."""
+    path = new_version_path(root)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
+def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+    """The current version of a versioned table, or None before the first."""
+    path = current_version(spark, root)
+    if path is None:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
+
+
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` to ``path`` unless an earlier attempt already completed
+    it (a replayed stream batch), so a replay neither repeats nor removes."""
+    if is_complete(df.sparkSession, path):
+        return
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)

@@ -7,7 +7,8 @@ a checkpoint, so a stop and restart neither loses nor repeats input:
 * stateless jobs write through the file sink, whose commit log makes each
   micro-batch land exactly once;
 * jobs that also publish messages use ``foreachBatch`` and write each batch
-  to its own folder, so a replayed batch overwrites what it wrote before;
+  to its own folder once; a replayed batch whose folder is complete is
+  skipped, so nothing is repeated or removed;
 * landed copies of a message (same ``msg_offset``) are dropped: the status
   landing anti-joins each batch against the table's partitions that the
   batch touches; aggregating streams keep the seen offsets as keyed state
@@ -26,7 +27,7 @@ from ..functions.columns import epoch_to_timestamp, utilization_rate
 from ..operators import reports
 from ..sources.feeds import DEFAULT_LOCATION, as_messages, flatten_station_feed, normalize_weather
 from ..sources.parse import parse_status, parse_weather
-from ..sources.sinks import read_parquet_or_none
+from ..sources.sinks import read_parquet_or_none, write_once
 from ..sources.schemas import (FEED_RESPONSE_SCHEMA, LOG_SCHEMA, PARSED_STATUS_COLUMNS,
                                PARSED_STATUS_DDL)
 
@@ -75,13 +76,10 @@ def run_to_end(writer, checkpoint: str):
 
 
 def _batch_writer(path: str, partition_by: list[str] | None = None):
-    """foreachBatch function writing each batch to ``<path>/batch=<id>``; a
-    replayed batch overwrites its own folder, so output is exactly once."""
+    """foreachBatch function writing each batch to ``<path>/batch=<id>``
+    once; a replay of a completed batch writes nothing."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        writer = batch.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{path}/batch={batch_id}")
+        write_once(batch, f"{path}/batch={batch_id}", partition_by)
     return write
 
 
@@ -101,15 +99,15 @@ def station_feed_ingest(spark: SparkSession, responses_folder: str, output: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        batch.write.mode("overwrite").parquet(f"{output}/records/batch={batch_id}")
+        write_once(batch, f"{output}/records/batch={batch_id}")
         for feed, log_name in (("station_status", "status_log"),
                                ("station_information", "info_log")):
             msgs = as_messages(batch.where(F.col("feed") == feed), "station_record",
                                F.col("response_id") * F.lit(1 << 20) + F.col("element_index"))
-            msgs.withColumn("appended_at", F.current_timestamp()) \
-                .withColumn("msg_key", F.lit(None).cast("binary")) \
-                .select("msg_offset", "appended_at", "msg_key", "msg_value") \
-                .write.mode("overwrite").parquet(f"{output}/{log_name}/batch={batch_id}")
+            write_once(msgs.withColumn("appended_at", F.current_timestamp())
+                       .withColumn("msg_key", F.lit(None).cast("binary"))
+                       .select("msg_offset", "appended_at", "msg_key", "msg_value"),
+                       f"{output}/{log_name}/batch={batch_id}")
         batch.unpersist()
 
     run_to_end(records.writeStream.foreachBatch(write), checkpoint)
@@ -126,12 +124,13 @@ def weather_feed_ingest(spark: SparkSession, responses_folder: str, output: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        batch.write.mode("overwrite").parquet(f"{output}/records/batch={batch_id}")
+        write_once(batch, f"{output}/records/batch={batch_id}")
         body = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-        (batch.select(F.col("response_id").alias("msg_offset"), F.current_timestamp()
-                      .alias("appended_at"), F.lit(None).cast("binary").alias("msg_key"),
-                      F.encode(body, "UTF-8").alias("msg_value"))
-         .write.mode("overwrite").parquet(f"{output}/weather_log/batch={batch_id}"))
+        write_once(batch.select(F.col("response_id").alias("msg_offset"),
+                                F.current_timestamp().alias("appended_at"),
+                                F.lit(None).cast("binary").alias("msg_key"),
+                                F.encode(body, "UTF-8").alias("msg_value")),
+                   f"{output}/weather_log/batch={batch_id}")
         batch.unpersist()
 
     run_to_end(records.writeStream.foreachBatch(write), checkpoint)

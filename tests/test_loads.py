@@ -126,3 +126,20 @@ def test_kafka_records_map_to_log_columns(spark):
     out = as_log(df).collect()
     assert [r.msg_offset for r in out] == [5, (1 << PARTITION_SHIFT) + 5]
     assert out[0].msg_value == bytearray(b"{}")
+
+
+def test_reruns_replace_versions_without_copies(spark, odd):
+    first = loads.station_dimension_upsert(spark, odd).count()
+    assert loads.station_dimension_upsert(spark, odd).count() == first
+    from dockstat.plans import analytics
+    n = analytics.parse_status_messages(spark, odd).count()
+    assert analytics.parse_status_messages(spark, odd).count() == n
+
+
+def test_write_once_skips_a_completed_batch(spark):
+    from dockstat.sources import sinks
+    path = job_folder(spark, "test-write-once", fresh=True)
+    df = spark.range(5)
+    sinks.write_once(df, path)
+    sinks.write_once(df, path)
+    assert spark.read.parquet(path).count() == 5
