@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import epoch_to_timestamp, ratio, utilization_rate, wallclock
-from .sequences import with_previous, with_running_counts
+from .sequences import with_next, with_previous, with_running_counts
 
 READING_COUNTS = ["num_bikes_available", "num_docks_available", "num_ebikes_available",
                   "num_bikes_disabled", "num_docks_disabled"]
@@ -250,3 +250,29 @@ def station_service_daily(status: DataFrame) -> DataFrame:
                  share_off("is_installed").alias("not_installed_share"),
                  share_off("is_renting").alias("not_renting_share"),
                  share_off("is_returning").alias("not_returning_share")))
+
+
+def empty_full_minutes_daily(readings: DataFrame) -> DataFrame:
+    """Per station and day, how long the station was observed, empty (no
+    bike to rent) and full (no dock to return to), in minutes.
+
+    Each reading with known bikes and docks lasts until the station's next
+    such reading and counts on its own day; a station's last reading has no
+    known end and adds nothing.  Time, not reading counts, is what matters
+    for rebalancing: a station re-reporting quickly while empty is not
+    emptier than one reporting rarely.
+    """
+    r = readings.where(F.col("num_bikes_available").isNotNull()
+                       & F.col("num_docks_available").isNotNull()) \
+        .select("station_id", "status_date", "last_reported", "num_bikes_available",
+                "num_docks_available")
+    seq = with_next(r, "station_id", "status_date", "last_reported", ["last_reported"])
+    minutes = ((F.col("next_last_reported") - F.col("last_reported")) / 60.0).cast("double")
+    timed = seq.where(F.col("next_last_reported").isNotNull()).withColumn("minutes", minutes)
+    return (timed.groupBy("station_id", "status_date")
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.sum("minutes").alias("observed_minutes"),
+                 F.sum(F.when(F.col("num_bikes_available") == 0, F.col("minutes"))
+                       .otherwise(0.0)).alias("empty_minutes"),
+                 F.sum(F.when(F.col("num_docks_available") == 0, F.col("minutes"))
+                       .otherwise(0.0)).alias("full_minutes")))

@@ -39,6 +39,28 @@ def with_previous(df: DataFrame, entity: str, bucket: str, order: str,
           .otherwise(F.col(f"_in_{v}")).alias(f"prev_{v}") for v in values])
 
 
+def with_next(df: DataFrame, entity: str, bucket: str, order: str,
+              values: list[str]) -> DataFrame:
+    """Add ``next_<v>`` for each value column: the value of the entity's
+    next row under ``order`` (NULL for its last row).  The mirror of
+    :func:`with_previous`, with the same bounded partitions."""
+    inside = Window.partitionBy(entity, bucket).orderBy(order)
+    last_in = Window.partitionBy(entity, bucket).orderBy(F.col(order).desc())
+    rows = df.select("*", *[F.lead(v).over(inside).alias(f"_in_{v}") for v in values],
+                     (F.row_number().over(last_in) == 1).alias("_last_in_bucket"))
+    first = df.groupBy(entity, bucket).agg(
+        *[F.min_by(v, order).alias(f"_first_{v}") for v in values])
+    across = Window.partitionBy(entity).orderBy(bucket)
+    carry = first.select(entity, bucket,
+                         *[F.lead(f"_first_{v}").over(across).alias(f"_carry_{v}")
+                           for v in values])
+    out = rows.join(carry, [entity, bucket])
+    return out.select(
+        *df.columns,
+        *[F.when(F.col("_last_in_bucket"), F.col(f"_carry_{v}"))
+          .otherwise(F.col(f"_in_{v}")).alias(f"next_{v}") for v in values])
+
+
 def with_running_counts(df: DataFrame, entity: str, bucket: str, order: str,
                         flags: dict[str, Column]) -> DataFrame:
     """Add ``position`` (0-based index of the row within its entity under

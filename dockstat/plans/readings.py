@@ -180,3 +180,8 @@ def station_service_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def arrival_lag_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrival-lag statistics of status messages per reading hour."""
     return quality.arrival_lag_by_hour(status_rows(spark, tables_dir, keep_arrival=True))
+
+
+def empty_full_minutes_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and day, minutes observed, empty and full."""
+    return readings.empty_full_minutes_daily(_poll_dedup(spark, tables_dir))

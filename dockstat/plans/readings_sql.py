@@ -235,3 +235,13 @@ SELECT station_id, status_date, COUNT(*) AS messages, COUNT(is_renting) AS renti
          AS not_returning_share
 FROM S WHERE station_id IS NOT NULL AND status_date IS NOT NULL
 GROUP BY station_id, status_date""")
+
+EMPTY_FULL_MINUTES_DAILY_SQL = with_parsed(_R + """
+SELECT station_id, status_date, COUNT(*) AS readings, SUM(m) AS observed_minutes,
+       SUM(CASE WHEN num_bikes_available = 0 THEN m ELSE 0.0 END) AS empty_minutes,
+       SUM(CASE WHEN num_docks_available = 0 THEN m ELSE 0.0 END) AS full_minutes
+FROM (SELECT *, (LEAD(last_reported) OVER (PARTITION BY station_id ORDER BY last_reported)
+                 - last_reported) / 60.0 AS m
+      FROM R WHERE num_bikes_available IS NOT NULL AND num_docks_available IS NOT NULL)
+WHERE m IS NOT NULL
+GROUP BY station_id, status_date""")
