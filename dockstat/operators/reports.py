@@ -18,6 +18,19 @@ from pyspark.sql import functions as F
 from ..functions.columns import ratio, update_time_fields, utilization_rate
 
 
+def spread_before_fanout(df: DataFrame) -> DataFrame:
+    """Deal the streamed side of a row-multiplying join over the session's
+    shuffle partitions.
+
+    Adaptive execution sizes partitions by their input, so a small side
+    about to be multiplied many times by its joins would otherwise be
+    coalesced into a few tasks that then produce (and write) the whole
+    output.  An explicit partition count is kept as it is.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(n, df.sparkSession.sparkContext.defaultParallelism))
+
+
 def with_local_time(status: DataFrame, offset_hours: int) -> DataFrame:
     """Re-derive ``last_updated``, ``status_hour`` and ``status_date`` from
     ``last_reported`` shifted by a fixed offset (the city's local time)."""
@@ -121,7 +134,7 @@ def station_weather_detail(status: DataFrame, info: DataFrame, weather: DataFram
          .select(F.col("weather_date").alias("status_date"),
                  "temperature", "wind_speed", "cloudiness")
          .distinct())
-    return (s.join(i, "station_id").join(w, "status_date")
+    return (spread_before_fanout(s).join(i, "station_id").join(w, "status_date")
             .select("station_id", "station_name", "latitude", "longitude", "capacity",
                     "available_bikes", "docks_available",
                     utilization_rate("available_bikes", "docks_available")
@@ -195,8 +208,8 @@ def daily_station_snapshot(latest: DataFrame, info: DataFrame, daily: DataFrame,
     if keep_info_offset:
         cols.append("info_offset")
     cols.extend(carry)
-    return (latest.where(F.col("station_id").isNotNull() & F.col("status_date").isNotNull())
-            .join(i, "station_id").join(d, "status_date").select(*cols))
+    keyed = latest.where(F.col("station_id").isNotNull() & F.col("status_date").isNotNull())
+    return spread_before_fanout(keyed).join(i, "station_id").join(d, "status_date").select(*cols)
 
 
 def daily_utilization_summary(snapshot: DataFrame) -> DataFrame:
