@@ -245,3 +245,26 @@ FROM (SELECT *, (LEAD(last_reported) OVER (PARTITION BY station_id ORDER BY last
       FROM R WHERE num_bikes_available IS NOT NULL AND num_docks_available IS NOT NULL)
 WHERE m IS NOT NULL
 GROUP BY station_id, status_date""")
+
+_STATION_FEEDS = "('station_status', 'station_information')"
+
+FEED_RESPONSE_HEALTH_SQL = f"""
+WITH R AS (
+  SELECT feed, CAST(timezone('UTC', fetched_at) AS DATE) AS fetch_date, http_status, body,
+         feed IN {_STATION_FEEDS} AS is_station,
+         COALESCE(json_valid(body), false) AND rtrim(body) LIKE '%}}' AS valid
+  FROM feed_responses),
+O AS (SELECT *, CASE WHEN valid THEN json_type(body) = 'OBJECT' ELSE false END AS obj FROM R),
+U AS (
+  SELECT *, http_status = 200 AND obj AND COALESCE(CASE
+              WHEN is_station THEN json_type(body, '$.data.stations') = 'ARRAY'
+              ELSE json_type(body, '$.current_weather') = 'OBJECT' END, false) AS usable
+  FROM O),
+N AS (SELECT *, CASE WHEN usable AND is_station THEN json_array_length(body, '$.data.stations')
+                     WHEN usable THEN 1 END AS n FROM U)
+SELECT feed, fetch_date, COUNT(*) AS responses,
+       COUNT(*) FILTER (WHERE http_status <> 200) AS failed,
+       COUNT(*) FILTER (WHERE http_status = 200 AND NOT usable) AS unusable,
+       COUNT(*) FILTER (WHERE usable AND is_station AND n = 0) AS empty,
+       CAST(COALESCE(SUM(n), 0) AS BIGINT) AS records
+FROM N GROUP BY feed, fetch_date"""

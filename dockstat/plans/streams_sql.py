@@ -18,3 +18,32 @@ SELECT station_id, last_reported, num_bikes_available, num_docks_available,
 FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY station_id
         ORDER BY last_reported DESC NULLS LAST, msg_offset DESC) AS rn
       FROM S WHERE station_id IS NOT NULL) WHERE rn = 1""")
+
+
+def _number(path: str, sql_type: str) -> str:
+    return (f"CASE WHEN json_type(body, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"THEN TRY_CAST(json_extract_string(body, '{path}') AS {sql_type}) END")
+
+
+WEATHER_FEED_INGEST_STREAM_SQL = f"""
+WITH V AS (
+  SELECT response_id, body FROM feed_responses
+  WHERE feed = 'weather' AND http_status = 200
+    AND CASE WHEN COALESCE(json_valid(body), false) AND rtrim(body) LIKE '%}}'
+             THEN json_type(body) = 'OBJECT'
+                  AND json_type(body, '$.current_weather') = 'OBJECT' ELSE false END)
+SELECT response_id, 'Port Aldwin' AS location_name,
+       CASE WHEN json_type(body, '$.current_weather.time') = 'VARCHAR'
+            THEN json_extract_string(body, '$.current_weather.time') END AS timestamp,
+       {_number('$.longitude', 'FLOAT')} AS longitude,
+       {_number('$.latitude', 'FLOAT')} AS latitude,
+       CASE WHEN COALESCE(json_array_length(body, '$.hourly.cloudcover'), 0) > 0
+            THEN CASE WHEN json_type(body, '$.hourly.cloudcover[0]') IN ('BIGINT', 'UBIGINT')
+                      THEN TRY_CAST(json_extract_string(body, '$.hourly.cloudcover[0]')
+                                    AS INTEGER) END END AS cloudiness,
+       CASE WHEN COALESCE(json_array_length(body, '$.hourly.precipitation'), 0) > 0
+            THEN {_number('$.hourly.precipitation[0]', 'FLOAT')}
+            ELSE CAST(0 AS FLOAT) END AS precipitation,
+       {_number('$.current_weather.windspeed', 'FLOAT')} AS wind_speed,
+       {_number('$.current_weather.temperature', 'FLOAT')} AS temperature
+FROM V"""

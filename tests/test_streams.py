@@ -111,3 +111,8 @@ def test_scoring_stream_equals_batch_scoring(spark, odd):
     assert got.count() == again.count()
     rows = rows_of_spark(got)
     assert len({r[0] for r in rows}) == len(rows)
+
+
+def test_weather_feed_ingest_matches_reference_sql(spark, sf0001):
+    assert_same_rows(plans.weather_feed_ingest_stream(spark, sf0001), sf0001,
+                     streams_sql.WEATHER_FEED_INGEST_STREAM_SQL)
