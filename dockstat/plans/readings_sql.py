@@ -268,3 +268,15 @@ SELECT feed, fetch_date, COUNT(*) AS responses,
        COUNT(*) FILTER (WHERE usable AND is_station AND n = 0) AS empty,
        CAST(COALESCE(SUM(n), 0) AS BIGINT) AS records
 FROM N GROUP BY feed, fetch_date"""
+
+REPUBLISH_CLEAN_STATUS_SQL = with_parsed("""
+SELECT msg_offset,
+       encode(CAST(to_json(struct_pack(
+         station_id := station_id, num_docks_available := num_docks_available,
+         num_ebikes_available := num_ebikes_available,
+         num_bikes_available := num_bikes_available, num_bikes_disabled := num_bikes_disabled,
+         is_renting := is_renting, num_docks_disabled := num_docks_disabled,
+         eightd_has_available_keys := eightd_has_available_keys,
+         last_reported := last_reported, is_installed := is_installed,
+         is_returning := is_returning)) AS VARCHAR)) AS msg_value
+FROM S WHERE station_id IS NOT NULL AND status_date IS NOT NULL""")

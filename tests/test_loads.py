@@ -143,3 +143,8 @@ def test_write_once_skips_a_completed_batch(spark):
     sinks.write_once(df, path)
     sinks.write_once(df, path)
     assert spark.read.parquet(path).count() == 5
+
+
+def test_republished_messages_match_reference_sql(spark, sf0001):
+    assert_same_rows(loads.republish_clean_status(spark, sf0001), sf0001,
+                     readings_sql.REPUBLISH_CLEAN_STATUS_SQL)
