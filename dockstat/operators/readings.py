@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import epoch_to_timestamp, ratio, utilization_rate, wallclock
+from .reports import latest_per_group
 from .sequences import with_next, with_previous, with_running_counts
 
 READING_COUNTS = ["num_bikes_available", "num_docks_available", "num_ebikes_available",
@@ -276,3 +277,45 @@ def empty_full_minutes_daily(readings: DataFrame) -> DataFrame:
                        .otherwise(0.0)).alias("empty_minutes"),
                  F.sum(F.when(F.col("num_docks_available") == 0, F.col("minutes"))
                        .otherwise(0.0)).alias("full_minutes")))
+
+
+def station_rebalancing_candidates(readings: DataFrame, stations: DataFrame,
+                                   min_spare: int = 3) -> DataFrame:
+    """Station-hours worth a rebalancing trip: the station's last reading of
+    the hour shows no bike (``kind`` 'empty') or no dock ('full') while other
+    stations of its 0.01-degree map cell hold at least ``min_spare`` bikes
+    (or free docks) at their last reading of the same hour.
+
+    Each station-hour meets its cell's hourly totals (one row per cell and
+    hour) rather than every other station of the cell, so a dense cell
+    costs no pairwise work.  ``donors`` counts the cell's stations with
+    spare bikes (docks) and ``spare`` sums them.
+    """
+    located = stations.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+        "station_id",
+        F.floor(F.col("lat").cast("double") * 100).cast("int").alias("cell_lat"),
+        F.floor(F.col("lon").cast("double") * 100).cast("int").alias("cell_lon"))
+    known = readings.where(F.col("num_bikes_available").isNotNull()
+                           & F.col("num_docks_available").isNotNull())
+    last = latest_per_group(known, ["station_id", "status_date", "status_hour"],
+                            [F.col("last_reported").desc()])
+    hours = last.join(located, "station_id").select(
+        "station_id", "status_date", "status_hour", "cell_lat", "cell_lon",
+        F.col("num_bikes_available").alias("bikes"), F.col("num_docks_available").alias("docks"))
+    cell_keys = ["cell_lat", "cell_lon", "status_date", "status_hour"]
+    has_bikes = F.col("bikes") >= min_spare
+    has_docks = F.col("docks") >= min_spare
+    cells = hours.groupBy(*cell_keys).agg(
+        F.count(F.when(has_bikes, 1)).alias("bike_donors"),
+        F.sum(F.when(has_bikes, F.col("bikes").cast("long"))).alias("spare_bikes"),
+        F.count(F.when(has_docks, 1)).alias("dock_donors"),
+        F.sum(F.when(has_docks, F.col("docks").cast("long"))).alias("spare_docks"))
+    joined = hours.join(cells, cell_keys)
+    cols = ["station_id", "status_date", F.col("status_hour").cast("int").alias("status_hour")]
+    empty = joined.where((F.col("bikes") == 0) & (F.col("bike_donors") > 0)).select(
+        *cols, F.lit("empty").alias("kind"), "cell_lat", "cell_lon",
+        F.col("bike_donors").cast("long").alias("donors"), F.col("spare_bikes").alias("spare"))
+    full = joined.where((F.col("docks") == 0) & (F.col("dock_donors") > 0)).select(
+        *cols, F.lit("full").alias("kind"), "cell_lat", "cell_lon",
+        F.col("dock_donors").cast("long").alias("donors"), F.col("spare_docks").alias("spare"))
+    return empty.unionByName(full)

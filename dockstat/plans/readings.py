@@ -185,3 +185,9 @@ def arrival_lag_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 def empty_full_minutes_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and day, minutes observed, empty and full."""
     return readings.empty_full_minutes_daily(_poll_dedup(spark, tables_dir))
+
+
+def station_rebalancing_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Empty or full station-hours whose map cell has spare bikes or docks."""
+    return readings.station_rebalancing_candidates(_poll_dedup(spark, tables_dir),
+                                                   _dimension(spark, tables_dir))

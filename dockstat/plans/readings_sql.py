@@ -280,3 +280,28 @@ SELECT msg_offset,
          last_reported := last_reported, is_installed := is_installed,
          is_returning := is_returning)) AS VARCHAR)) AS msg_value
 FROM S WHERE station_id IS NOT NULL AND status_date IS NOT NULL""")
+
+STATION_REBALANCING_CANDIDATES_SQL = with_parsed(_R + _DIM + """
+, H AS (
+  SELECT R.station_id, R.status_date, R.status_hour, R.num_bikes_available AS bikes,
+         R.num_docks_available AS docks,
+         CAST(floor(CAST(DIM.lat AS DOUBLE) * 100) AS INTEGER) AS cell_lat,
+         CAST(floor(CAST(DIM.lon AS DOUBLE) * 100) AS INTEGER) AS cell_lon
+  FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY station_id, status_date, status_hour
+                                     ORDER BY last_reported DESC) AS rn
+        FROM R WHERE num_bikes_available IS NOT NULL AND num_docks_available IS NOT NULL) R
+  JOIN DIM ON R.station_id = DIM.station_id
+  WHERE rn = 1 AND DIM.lat IS NOT NULL AND DIM.lon IS NOT NULL)
+SELECT e.station_id, e.status_date, e.status_hour, 'empty' AS kind, e.cell_lat, e.cell_lon,
+       COUNT(*) AS donors, CAST(SUM(d.bikes) AS BIGINT) AS spare
+FROM H e JOIN H d ON d.cell_lat = e.cell_lat AND d.cell_lon = e.cell_lon
+     AND d.status_date = e.status_date AND d.status_hour = e.status_hour AND d.bikes >= 3
+WHERE e.bikes = 0
+GROUP BY ALL
+UNION ALL
+SELECT f.station_id, f.status_date, f.status_hour, 'full', f.cell_lat, f.cell_lon,
+       COUNT(*), CAST(SUM(d.docks) AS BIGINT)
+FROM H f JOIN H d ON d.cell_lat = f.cell_lat AND d.cell_lon = f.cell_lon
+     AND d.status_date = f.status_date AND d.status_hour = f.status_hour AND d.docks >= 3
+WHERE f.docks = 0
+GROUP BY ALL""")

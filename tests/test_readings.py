@@ -15,7 +15,7 @@ CASES = [
     "late_status_audit", "orphan_status_stations", "stations_without_status",
     "stale_stations", "capacity_mismatch_report", "top_stations_by_reports",
     "station_info_history", "weekday_hour_utilization", "station_service_daily",
-    "feed_response_health",
+    "feed_response_health", "station_rebalancing_candidates",
     "empty_full_minutes_daily",
 ]
 
