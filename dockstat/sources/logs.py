@@ -78,6 +78,19 @@ def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
     return as_log(reader.load())
 
 
+def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
+                      starting_offsets: str = "earliest", **options) -> DataFrame:
+    """A Kafka topic as a stream with the message-log columns (needs the
+    Kafka connector); pass it as ``source`` to the streaming jobs."""
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", starting_offsets))
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    return as_log(reader.load())
+
+
 # Bits of msg_offset holding the Kafka offset; the partition number fills
 # the bits above, so offsets stay unique across a topic's partitions.
 PARTITION_SHIFT = 44

@@ -1,7 +1,8 @@
 """Structured Streaming jobs over landed message logs and feed responses.
 
-Sources are file-backed logs read as streams (the same columns a Kafka
-source yields after :func:`dockstat.sources.logs.as_log`).  Every job keeps
+Sources are file-backed logs read as streams, or any stream with the same
+columns passed as ``source`` (a Kafka topic through
+:func:`dockstat.sources.logs.read_topic_stream`).  Every job keeps
 a checkpoint, so a stop and restart neither loses nor repeats input:
 
 * stateless jobs write through the file sink, whose commit log makes each
@@ -139,8 +140,15 @@ def weather_feed_ingest(spark: SparkSession, responses_folder: str, output: str,
 
 # ------------------------------------------------------------- status streams
 
-def _parsed_status_stream(spark: SparkSession, logs_folder: str, delay: str | None) -> DataFrame:
-    log = distinct_stream_messages(read_log_stream(spark, logs_folder, "status_log"), delay)
+def _source(spark: SparkSession, logs_folder: str, name: str,
+            source: DataFrame | None) -> DataFrame:
+    # A prepared stream (such as a Kafka topic) or the landed log files.
+    return source if source is not None else read_log_stream(spark, logs_folder, name)
+
+
+def _parsed_status_stream(spark: SparkSession, logs_folder: str, delay: str | None,
+                          source: DataFrame | None = None) -> DataFrame:
+    log = distinct_stream_messages(_source(spark, logs_folder, "status_log", source), delay)
     return parse_status(log, distinct=False)
 
 
@@ -165,12 +173,13 @@ def append_new_status_rows(batch: DataFrame, table: str) -> None:
 
 
 def status_landing(spark: SparkSession, logs_folder: str, table: str,
-                   checkpoint: str) -> DataFrame:
+                   checkpoint: str, source: DataFrame | None = None) -> DataFrame:
     """Parse arriving status messages into a typed table partitioned by
     status date; malformed messages land as all-NULL rows.  A copy of a
     message, in the same or a later batch, in any arrival order, adds no
-    row, and a replayed batch skips what it already wrote."""
-    log = read_log_stream(spark, logs_folder, "status_log")
+    row, and a replayed batch skips what it already wrote.  ``source`` is an
+    optional stream of topic records (default: the landed log files)."""
+    log = _source(spark, logs_folder, "status_log", source)
     parsed = parse_status(log, distinct=False).select(*PARSED_STATUS_COLUMNS)
     run_to_end(parsed.writeStream.foreachBatch(
         lambda batch, _id: append_new_status_rows(batch, table)), checkpoint)
@@ -178,13 +187,13 @@ def status_landing(spark: SparkSession, logs_folder: str, table: str,
 
 
 def latest_station_state(spark: SparkSession, logs_folder: str, table: str,
-                         checkpoint: str) -> DataFrame:
+                         checkpoint: str, source: DataFrame | None = None) -> DataFrame:
     """Current state of every station: its reading with the greatest
     ``last_reported`` (NULL lowest), then greatest offset.  A late message
     never replaces a newer reading, and copies change nothing (newest-wins
     is idempotent, so no de-duplication is needed).  The state (one entry
     per station) is checkpointed; each batch rewrites the serving table."""
-    parsed = parse_status(read_log_stream(spark, logs_folder, "status_log"), distinct=False) \
+    parsed = parse_status(_source(spark, logs_folder, "status_log", source), distinct=False) \
         .where(F.col("station_id").isNotNull())
     # Structs compare field by field: a reading with a time beats one
     # without, then the later time, then the greater offset.
@@ -207,14 +216,15 @@ def _latest_batch(spark: SparkSession, table: str) -> DataFrame:
 
 
 def hourly_station_counts(spark: SparkSession, logs_folder: str, table: str, checkpoint: str,
-                          delay: str | None = DEFAULT_DEDUP_DELAY) -> DataFrame:
+                          delay: str | None = DEFAULT_DEDUP_DELAY,
+                          source: DataFrame | None = None) -> DataFrame:
     """Per status date and hour: messages, distinct reporting stations and
     bike and dock totals, kept up to date however late messages arrive.
 
     Streams reject exact distinct counts, so the hour's station set is kept
     (bounded by the number of stations) and its size reported.
     """
-    parsed = _parsed_status_stream(spark, logs_folder, delay) \
+    parsed = _parsed_status_stream(spark, logs_folder, delay, source) \
         .where(F.col("status_date").isNotNull())
     counts = parsed.groupBy("status_date", "status_hour").agg(
         F.count(F.lit(1)).alias("messages"),
@@ -227,10 +237,11 @@ def hourly_station_counts(spark: SparkSession, logs_folder: str, table: str, che
 
 
 def daily_weather_stream(spark: SparkSession, logs_folder: str, table: str, checkpoint: str,
-                         delay: str | None = DEFAULT_DEDUP_DELAY) -> DataFrame:
+                         delay: str | None = DEFAULT_DEDUP_DELAY,
+                         source: DataFrame | None = None) -> DataFrame:
     """Daily weather means and largest precipitation, kept up to date from
     the weather stream; late readings count."""
-    log = distinct_stream_messages(read_log_stream(spark, logs_folder, "weather_log"), delay)
+    log = distinct_stream_messages(_source(spark, logs_folder, "weather_log", source), delay)
     daily = reports.daily_weather(parse_weather(log, distinct=False))
     run_to_end(daily.writeStream.outputMode("complete").foreachBatch(_batch_writer(table)),
                checkpoint)
@@ -238,12 +249,13 @@ def daily_weather_stream(spark: SparkSession, logs_folder: str, table: str, chec
 
 
 def windowed_utilization(spark: SparkSession, logs_folder: str, table: str, checkpoint: str,
-                         window: str = "1 hour", watermark: str = "2 hours") -> DataFrame:
+                         window: str = "1 hour", watermark: str = "2 hours",
+                         source: DataFrame | None = None) -> DataFrame:
     """Mean utilization per station and event-time window, emitted once the
     watermark (on the reading time) has passed the window's end; readings
     later than the watermark are dropped (copies of a message, which share
     its reading time, are dropped within the same watermark)."""
-    log = read_log_stream(spark, logs_folder, "status_log")
+    log = _source(spark, logs_folder, "status_log", source)
     parsed = (parse_status(log, distinct=False)
               .where(F.col("station_id").isNotNull())
               .withColumn("reported_at", epoch_to_timestamp("last_reported"))
@@ -263,14 +275,15 @@ def windowed_utilization(spark: SparkSession, logs_folder: str, table: str, chec
 
 def score_status_stream(spark: SparkSession, logs_folder: str, model: PipelineModel,
                         stations: DataFrame, daily: DataFrame, table: str, checkpoint: str,
-                        delay: str | None = DEFAULT_DEDUP_DELAY) -> DataFrame:
+                        delay: str | None = DEFAULT_DEDUP_DELAY,
+                        source: DataFrame | None = None) -> DataFrame:
     """Score arriving status messages with a fitted utilization model.
 
     Features are the date's mean weather and the station's capacity from
     static tables (one row per day and per station, so the stream-static
     joins broadcast a bounded side) and the reading's UTC hour.
     """
-    parsed = _parsed_status_stream(spark, logs_folder, delay) \
+    parsed = _parsed_status_stream(spark, logs_folder, delay, source) \
         .where(F.col("station_id").isNotNull() & F.col("status_date").isNotNull())
     cap = stations.where(F.col("capacity").isNotNull()).select("station_id", "capacity")
     day = daily.where(F.col("weather_date").isNotNull()

@@ -116,3 +116,12 @@ def test_scoring_stream_equals_batch_scoring(spark, odd):
 def test_weather_feed_ingest_matches_reference_sql(spark, sf0001):
     assert_same_rows(plans.weather_feed_ingest_stream(spark, sf0001), sf0001,
                      streams_sql.WEATHER_FEED_INGEST_STREAM_SQL)
+
+
+def test_streams_accept_a_prepared_source(spark, odd):
+    # A stream of topic records built by the caller (here: the landed files).
+    source = streams.read_log_stream(spark, odd, "status_log")
+    table = job_folder(spark, "test-source/table", fresh=True)
+    ckpt = job_folder(spark, "test-source/ckpt", fresh=True)
+    got = streams.status_landing(spark, "/unused", table, ckpt, source=source)
+    assert_same_rows(got, odd, analytics_sql.PARSE_STATUS_MESSAGES_SQL)
