@@ -66,10 +66,17 @@ def distinct_stream_messages(log: DataFrame, delay: str | None = DEFAULT_DEDUP_D
     return log.withWatermark("appended_at", delay).dropDuplicatesWithinWatermark(["msg_offset"])
 
 
-def run_to_end(writer, checkpoint: str):
-    """Start ``writer`` with an available-now trigger and wait until it has
-    consumed everything available; returns the finished query."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_to_end(writer, checkpoint: str, processing_time: str | None = None):
+    """Start ``writer`` and return the query.
+
+    Without ``processing_time`` it runs with an available-now trigger and
+    returns once everything available is consumed; with it (such as
+    "2 seconds") it keeps running at that cadence and the caller stops it.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -87,14 +94,16 @@ def _batch_writer(path: str, partition_by: list[str] | None = None):
 # ----------------------------------------------------------------- feed ingest
 
 def station_feed_ingest(spark: SparkSession, responses_folder: str, output: str,
-                        checkpoint: str) -> DataFrame:
+                        checkpoint: str, processing_time: str | None = None):
     """Flatten landed station feed responses into per-station records and
     append them, as JSON messages, to the status and information logs.
 
     Writes ``<output>/records`` (response_id, feed, element_index,
     station_record) and ``<output>/status_log`` / ``<output>/info_log``
     message logs whose ``msg_offset`` is ``response_id * 2^20 +
-    element_index``.  Returns the landed records.
+    element_index``.  Returns the landed records, or, with
+    ``processing_time`` (the feed's poll cadence, such as "2 seconds"), the
+    running query.
     """
     records = flatten_station_feed(read_feed_stream(spark, responses_folder))
 
@@ -111,14 +120,18 @@ def station_feed_ingest(spark: SparkSession, responses_folder: str, output: str,
                        f"{output}/{log_name}/batch={batch_id}")
         batch.unpersist()
 
-    run_to_end(records.writeStream.foreachBatch(write), checkpoint)
+    query = run_to_end(records.writeStream.foreachBatch(write), checkpoint, processing_time)
+    if processing_time:
+        return query
     return spark.read.parquet(f"{output}/records").drop("batch")
 
 
 def weather_feed_ingest(spark: SparkSession, responses_folder: str, output: str,
-                        checkpoint: str, location: str = DEFAULT_LOCATION) -> DataFrame:
+                        checkpoint: str, location: str = DEFAULT_LOCATION,
+                        processing_time: str | None = None):
     """Turn landed weather responses into weather records and append them,
-    as JSON messages, to a weather log.  Returns the landed records."""
+    as JSON messages, to a weather log.  Returns the landed records, or,
+    with ``processing_time`` (such as "10 seconds"), the running query."""
     records = normalize_weather(read_feed_stream(spark, responses_folder), location)
     fields = ["location_name", "timestamp", "longitude", "latitude", "cloudiness",
               "precipitation", "wind_speed", "temperature"]
@@ -134,7 +147,9 @@ def weather_feed_ingest(spark: SparkSession, responses_folder: str, output: str,
                    f"{output}/weather_log/batch={batch_id}")
         batch.unpersist()
 
-    run_to_end(records.writeStream.foreachBatch(write), checkpoint)
+    query = run_to_end(records.writeStream.foreachBatch(write), checkpoint, processing_time)
+    if processing_time:
+        return query
     return spark.read.parquet(f"{output}/records").drop("batch")
 
 

@@ -125,3 +125,16 @@ def test_streams_accept_a_prepared_source(spark, odd):
     ckpt = job_folder(spark, "test-source/ckpt", fresh=True)
     got = streams.status_landing(spark, "/unused", table, ckpt, source=source)
     assert_same_rows(got, odd, analytics_sql.PARSE_STATUS_MESSAGES_SQL)
+
+
+def test_continuous_ingest_runs_until_stopped(spark, sf0001):
+    out = job_folder(spark, "test-continuous/out", fresh=True)
+    ckpt = job_folder(spark, "test-continuous/ckpt", fresh=True)
+    query = streams.station_feed_ingest(spark, sf0001, out, ckpt, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    landed = spark.read.parquet(f"{out}/records").count()
+    assert landed == plans.station_feed_ingest_stream(spark, sf0001).count()
