@@ -269,7 +269,9 @@ def windowed_utilization(spark: SparkSession, logs_folder: str, table: str, chec
     """Mean utilization per station and event-time window, emitted once the
     watermark (on the reading time) has passed the window's end; readings
     later than the watermark are dropped (copies of a message, which share
-    its reading time, are dropped within the same watermark)."""
+    its reading time, are dropped within the same watermark).  A reading
+    stamped at the epoch itself (``last_reported`` 0) is never later than
+    the initial watermark and is dropped as late."""
     log = _source(spark, logs_folder, "status_log", source)
     parsed = (parse_status(log, distinct=False)
               .where(F.col("station_id").isNotNull())

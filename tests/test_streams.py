@@ -138,3 +138,56 @@ def test_continuous_ingest_runs_until_stopped(spark, sf0001):
         query.stop()
     landed = spark.read.parquet(f"{out}/records").count()
     assert landed == plans.station_feed_ingest_stream(spark, sf0001).count()
+
+
+def test_windowed_utilization_emits_closed_windows_like_batch(spark, odd):
+    from pyspark.sql import functions as F
+
+    from dockstat.functions import epoch_to_timestamp, utilization_rate
+    from dockstat.plans.inputs import status_rows
+    got = plans.windowed_utilization_with_watermark(spark, odd)
+    # Readings at the epoch itself (last_reported 0) are never later than the
+    # initial watermark, so the stream drops them as late.
+    rows = (status_rows(spark, odd).where(F.col("station_id").isNotNull())
+            .withColumn("reported_at", epoch_to_timestamp("last_reported"))
+            .where(F.col("last_reported") > 0))
+    watermark = rows.agg(F.max("reported_at")).first()[0]
+    batch = (rows.groupBy(F.window("reported_at", "1 hour"), "station_id")
+             .agg(F.count(F.lit(1)).alias("readings"),
+                  F.avg(utilization_rate()).alias("avg_utilization"))
+             .select("station_id", F.col("window.start").alias("window_start"),
+                     F.col("window.end").alias("window_end"), "readings", "avg_utilization"))
+    import datetime as dt
+    closed = batch.where(F.col("window_end") <= F.lit(watermark - dt.timedelta(hours=2)))
+    want = {r[:4]: r[4] for r in rows_of_spark(closed)}
+    have = {r[:4]: r[4] for r in rows_of_spark(got)}
+    assert set(have) == set(want)
+    assert all(abs(have[k] - want[k]) < 1e-9 for k in want if want[k] is not None)
+
+
+def test_stream_scores_equal_batch_scores(spark, odd):
+    from pyspark.sql import functions as F
+
+    from dockstat.plans.inputs import status_rows
+    model = ForestRun(spark, odd).model
+    stations = dimension.merge_dimension(None, info_rows(spark, odd))
+    daily = reports.daily_weather(weather_rows(spark, odd))
+    table = job_folder(spark, "test-scoring-eq/table", fresh=True)
+    ckpt = job_folder(spark, "test-scoring-eq/ckpt", fresh=True)
+    streamed = streams.score_status_stream(spark, odd, model, stations, daily, table, ckpt)
+    day = daily.where(F.col("avg_temperature").isNotNull() & F.col("avg_wind_speed").isNotNull()
+                      & F.col("avg_cloudiness").isNotNull()).select(
+        F.col("weather_date").alias("status_date"), F.col("avg_temperature").alias("temperature"),
+        F.col("avg_wind_speed").alias("wind_speed"), F.col("avg_cloudiness").alias("cloudiness"))
+    rows = (status_rows(spark, odd).where(F.col("station_id").isNotNull()
+                                          & F.col("status_date").isNotNull())
+            .join(stations.where(F.col("capacity").isNotNull()).select("station_id", "capacity"),
+                  "station_id")
+            .join(day, "status_date")
+            .select("msg_offset", "station_id", "temperature", "wind_speed", "cloudiness",
+                    F.col("status_hour").alias("hour_of_day"), "capacity"))
+    batch = model.transform(rows).select("msg_offset", "station_id", "prediction")
+    want = {r[0]: r for r in rows_of_spark(batch)}
+    have = {r[0]: r for r in rows_of_spark(streamed)}
+    assert set(have) == set(want)
+    assert all(have[k][1] == want[k][1] and abs(have[k][2] - want[k][2]) < 1e-12 for k in want)
