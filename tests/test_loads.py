@@ -148,3 +148,15 @@ def test_write_once_skips_a_completed_batch(spark):
 def test_republished_messages_match_reference_sql(spark, sf0001):
     assert_same_rows(loads.republish_clean_status(spark, sf0001), sf0001,
                      readings_sql.REPUBLISH_CLEAN_STATUS_SQL)
+
+
+def test_publish_records_appends_each_offset_once(spark):
+    from dockstat.sources import sinks
+    # Made-up rows published as JSON messages to a file-backed log.
+    df = spark.createDataFrame([(1, "A", None), (2, "B", 3)],
+                               "msg_offset long, station_id string, n int")
+    log = job_folder(spark, "test-publish", fresh=True)
+    sinks.publish_records(df, ["station_id", "n"], log_path=log)
+    out = sinks.publish_records(df, ["station_id", "n"], log_path=log)
+    got = {r.msg_offset: json.loads(bytes(r.msg_value).decode("utf-8")) for r in out.collect()}
+    assert got == {1: {"station_id": "A", "n": None}, 2: {"station_id": "B", "n": 3}}
