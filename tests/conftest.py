@@ -20,7 +20,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", app_name="dockstat-tests", shuffle_partitions=8)
+    warehouse = tempfile.mkdtemp(prefix="dockstat-warehouse-")
+    session = build_session("local[*]", app_name="dockstat-tests", shuffle_partitions=8,
+                            extra={"spark.sql.warehouse.dir": warehouse})
     session.sparkContext.setLogLevel("ERROR")
     ensure_work_root(session, tempfile.mkdtemp(prefix="dockstat-tests-"))
     yield session
