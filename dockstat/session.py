@@ -25,6 +25,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Checkpoint files of a run are removed by Spark once nothing refers to
+    # them; outputs of jobs are kept.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
