@@ -9,7 +9,8 @@ from dockstat.session import job_folder
 
 def test_lists_every_report():
     names = runnable()
-    assert {"hourly_usage_summary", "analytics_report_job", "streaming_status_landing"} <= set(names)
+    wanted = {"hourly_usage_summary", "analytics_report_job", "streaming_status_landing"}
+    assert wanted <= set(names)
 
 
 def test_runs_a_report_to_a_new_folder(spark, sf0001, capsys):
