@@ -10,12 +10,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .exact_dedup import exact_duplicates
 from .folders import new_folder
+from .language import identify_languages, learn_languages
+from .line_dedup import remove_repeated_lines
+from .near_dedup import near_duplicates
 from .packing import pack_documents
 from .pieces import encode_pieces
+from .quality import learn_quality, score_quality
+from .secrets import KINDS, spans_as_text, with_secret_spans
 from .token_index import read_token_shards, write_token_shards
 
 
@@ -27,6 +33,60 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _held_out(doc_id: str, folds: int, fold: int) -> Column:
+    """Whether a document belongs to the fold that models don't learn from."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit(""))) % folds == fold
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality score, by a network trained on the labelled
+    documents outside the held-out third."""
+    docs = _documents(spark, tables_dir).select("doc_id", "text")
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "quality")
+    network = learn_quality(docs.join(labels.where(~_held_out("doc_id", 3, 1)), "doc_id"))
+    return score_quality(docs, network).select(
+        "doc_id", _held_out("doc_id", 3, 1).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language, by a model that learned from the documents
+    outside the held-out fifth."""
+    docs = _documents(spark, tables_dir).select("doc_id", "text", "lang")
+    model = learn_languages(docs.where(~_held_out("doc_id", 5, 0)))
+    return identify_languages(docs, model).select(
+        "doc_id", _held_out("doc_id", 5, 0).alias("held_out"), "lang_pred", "score")
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document, which of its exact copies stays."""
+    return (exact_duplicates(spark, f"{tables_dir}/documents.parquet")
+            .withColumnRenamed("digest", "text_sha256"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's secrets: numbers of the known forms, a digest of their
+    spans, and all spans."""
+    found = with_secret_spans(_documents(spark, tables_dir).select("doc_id", "text"))
+    known = F.filter("secret_spans", lambda s: s["kind"] < KINDS.index("random"))
+    number = lambda kind: F.size(F.filter("secret_spans", lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+    return found.select(
+        "doc_id", number("assign").alias("n_assign"), number("access").alias("n_access"),
+        number("hex").alias("n_hex"), F.sha2(spans_as_text(known), 256).alias("base_sha256"),
+        spans_as_text(F.col("secret_spans")).alias("spans"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's text without the runs of 50 words or more that stand
+    in earlier lines, and the documents where they stand first."""
+    return remove_repeated_lines(_documents(spark, tables_dir).select("doc_id", "text"), min_words=50)
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of near copies."""
+    return near_duplicates(_documents(spark, tables_dir), percent=85)
+
+
 def token_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's place in the token shards, with a checksum of its ids
     as read back from them."""

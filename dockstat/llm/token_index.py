@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from .wavelet import WaveletMatrix, build
 from .word_encoder import ID_TYPE, word_encoder
 
-SHARDS = ("part int, shard int, n_tokens long, doc_ids array<long>, "
+SHARDS = ("part int, shard int, before long, n_tokens long, doc_ids array<long>, "
           "lengths array<long>, tokens binary")
 SLICE = 256  # texts encoded at a time
 
@@ -35,12 +35,12 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     """
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number, end = TaskContext.get().partitionId(), 0, np.array([end_id], ID_TYPE).tobytes()
-        ids, held, total = [], [], 0
+        ids, held, total, before = [], [], 0, 0
 
         def row():
             flat = np.frombuffer(b"".join(held), ID_TYPE)
             return pa.RecordBatch.from_pylist([{
-                "part": part, "shard": number, "n_tokens": len(flat), "doc_ids": ids,
+                "part": part, "shard": number, "before": before, "n_tokens": len(flat), "doc_ids": ids,
                 "lengths": [len(x) // 4 for x in held], "tokens": build(flat)}], schema=SCHEMA)
 
         encoder = word_encoder(tokenizer)
@@ -53,7 +53,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                     total += len(held[-1]) // 4
                     if total >= shard_tokens:
                         yield row()
-                        ids, held, total, number = [], [], 0, number + 1
+                        ids, held, total, number, before = [], [], 0, number + 1, before + total
         if held:
             yield row()
 
@@ -62,9 +62,9 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int =
      .mapInArrow(shards, SHARDS).write.option("compression", "zstd").parquet(path))
 
 
-SCHEMA = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("n_tokens", pa.int64()),
-                    ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
-                    ("tokens", pa.binary())])
+SCHEMA = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("before", pa.int64()),
+                    ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
+                    ("lengths", pa.list_(pa.int64())), ("tokens", pa.binary())])
 READ = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()),
                   ("ids", pa.binary())])
 
@@ -74,13 +74,9 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
     documents before it), n_tokens, and ids as little-endian unsigned 32-bit
     integers."""
     shards = spark.read.schema(SHARDS).parquet(path)
-    # Only one row per range of documents meets in one task.
-    parts = (shards.groupBy("part").agg(F.sum("n_tokens").alias("own"))
-             .select("part", (F.sum("own").over(Window.orderBy("part")) - F.col("own")).alias("before")))
-    within = Window.partitionBy("part").orderBy("shard")
-    starts = (shards.select("part", "shard", "n_tokens")
-              .withColumn("inside", F.sum("n_tokens").over(within) - F.col("n_tokens"))
-              .join(parts, "part").select("part", "shard", (F.col("before") + F.col("inside")).alias("start")))
+    # One row per range of documents, that is per task that wrote shards.
+    parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("own"))
+    starts = parts.select("part", (F.sum("own").over(Window.orderBy("part")) - F.col("own")).alias("start"))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,7 +92,8 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
                      pa.array([flat[4 * a:4 * b] for a, b in zip(at, at[1:])], pa.binary())],
                     schema=READ)
 
-    return (shards.join(starts, ["part", "shard"]).select("start", "doc_ids", "lengths", "tokens")
+    return (shards.join(F.broadcast(starts), "part")
+            .select((F.col("start") + F.col("before")).alias("start"), "doc_ids", "lengths", "tokens")
             .mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary"))
 
 

@@ -22,9 +22,9 @@ def build(ids: np.ndarray) -> bytes:
     now = ids.astype(np.uint16 if levels <= 16 else np.uint32)
     parts = [MAGIC, struct.pack("<QI", len(ids), levels)]
     for level in reversed(range(levels)):
-        ones = (now >> level & 1).astype(bool)
+        ones = (now & now.dtype.type(1 << level)) != 0
         parts.append(np.packbits(ones, bitorder="little").tobytes())
-        now = np.concatenate([now[~ones], now[ones]])
+        now = np.concatenate([now.compress(~ones), now.compress(ones)])
     return b"".join(parts)
 
 
@@ -50,9 +50,9 @@ class WaveletMatrix:
         for level, plane in enumerate(reversed(self.planes)):
             ones = np.unpackbits(plane, count=self.n, bitorder="little").view(bool)
             before = np.empty(self.n, kind)
-            zeros = self.n - int(np.count_nonzero(ones))
-            before[~ones] = now[:zeros]
-            before[ones] = now[zeros:] | kind(1 << level)
+            front, back = np.flatnonzero(~ones), np.flatnonzero(ones)
+            before[front] = now[:len(front)]
+            before[back] = now[len(front):] | kind(1 << level)
             now = before
         return now.astype(np.uint32)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -31,7 +32,8 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.max_words = max_words
-        self.words: dict[str, bytes | None] = {}
+        self.words: dict[str, bytes | bool] = {}  # False: must be encoded in its text
+        self.marks: dict[str, bytes] = {}
         self.spaces = _role_of_spaces(json.loads(self.tokenizer.to_str()))
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -46,13 +48,14 @@ class WordEncoder:
             heads = [self._whole(s.pop(0)) for s in split]
         else:
             heads = [b""] * len(split)
-        self._learn({w for s in split for w in s if w not in words})
+        found = [list(map(words.get, s)) for s in split]
+        self._learn({w for s, f in zip(split, found) if None in f for w, ids in zip(s, f) if ids is None})
         out = []
-        for text, head, own in zip(texts, heads, split):
-            try:
-                out.append(head + b"".join(map(words.__getitem__, own)))
-            except TypeError:  # a run of white space, which may merge
-                out.append(self._whole(text))
+        for text, head, own, ids in zip(texts, heads, split, found):
+            if None in ids:
+                ids = [words[w] if i is None else i for w, i in zip(own, ids)]
+            # A run of white space may merge with what follows it.
+            out.append(self._whole(text) if False in ids else head + b"".join(ids))
         return out
 
     def _whole(self, text: str) -> bytes:
@@ -61,18 +64,31 @@ class WordEncoder:
 
     def _learn(self, fresh: set[str]) -> None:
         if self.spaces == "lead":
-            self.words.update((w, None) for w in fresh if not w or w[-1].isspace())
-            fresh = [w for w in fresh if w and not w[-1].isspace()]
-            given = [" " + w for w in fresh]
-        else:
-            given = fresh = list(fresh)
-        if not fresh:
+            self.words.update((w, False) for w in fresh if not w or w[-1].isspace())
+        # Marks after a letter or digit are always encoded on their own.
+        plain, marked = set(), []
+        for word in fresh - self.words.keys():
+            stem = word.rstrip(string.punctuation)
+            if stem and stem != word and stem[-1].isalnum():
+                marked.append((word, stem, word[len(stem):]))
+                word = stem
+            if word not in self.words:
+                plain.add(word)
+        self._encode_words(list(plain))
+        for word, stem, marks in marked:
+            if marks not in self.marks:
+                self.marks[marks] = self._whole(marks)
+            self.words[word] = self.words[stem] + self.marks[marks]
+
+    def _encode_words(self, words: list[str]) -> None:
+        if not words:
             return
+        given = [" " + w for w in words] if self.spaces == "lead" else words
         found = self.tokenizer.encode(given, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(found.ids, ID_TYPE).tobytes()
-        at = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(fresh) + 1)) * 4
+        at = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1)) * 4
         at = at.tolist()
-        self.words.update((w, ids[a:b]) for w, a, b in zip(fresh, at, at[1:]))
+        self.words.update((w, ids[a:b]) for w, a, b in zip(words, at, at[1:]))
 
 
 def _role_of_spaces(config: dict) -> str | None:
