@@ -17,16 +17,15 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
 BLOCK = 256          # symbols parsed in one piece
-STEP_BYTES = 1 << 21  # text parsed together
+STEP_CHARS = 1 << 21  # of texts parsed together
 PHRASE = np.uint32(1 << 31)
-SCHEMA = pa.schema([("doc_id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64())])
 
 # Letters keep their byte; all other ASCII characters become a space.
 FOLD = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
@@ -152,30 +151,35 @@ def learn_languages(labelled: DataFrame, sample_chars: int = 24_000, sample_docs
     return LanguageModel.learn(samples) if samples else None
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text): lang_pred and score.
+def language_of(text: Column, model: LanguageModel | None) -> Column:
+    """Struct of lang_pred and score; null texts and texts without letters
+    are "und" with score 0."""
+    shared = SparkSession.getActiveSession().sparkContext.broadcast(model)
 
-    Null texts and texts without letters are "und" with score 0.  Missing and
-    repeated doc_ids are kept, other columns are ignored, and an empty table
-    gives no rows.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+    @F.pandas_udf("lang_pred string, score double")
+    def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids, texts = batch.column(0), [t or "" for t in batch.column(1).to_pylist()]
+            texts, names, scores = [t or "" for t in batch], [], []
             start, size = 0, 0
             for end, text in enumerate(texts, 1):
                 size += len(text)
-                if size < STEP_BYTES and end < len(texts):
+                if size < STEP_CHARS and end < len(texts):
                     continue
                 own = texts[start:end]
-                found = model.predict(own) if model else ([UNDETERMINED] * len(own), [0.0] * len(own))
-                yield pa.RecordBatch.from_arrays(
-                    [ids[start:end], pa.array(found[0], pa.string()), pa.array(found[1], pa.float64())],
-                    schema=SCHEMA)
+                found = shared.value.predict(own) if shared.value else ([UNDETERMINED] * len(own), [0.0] * len(own))
+                names += found[0]
+                scores += found[1]
                 start, size = end, 0
+            yield pd.DataFrame({"lang_pred": names, "score": scores})
+
+    # So that a filter on the result doesn't compute it again.
+    return predicted.asNondeterministic()(text)
 
-    return (docs.select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(predicted, "doc_id long, lang_pred string, score double"))
+
+def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """One row per row of ``docs`` (doc_id, text): lang_pred and score.
+
+    Missing and repeated doc_ids are kept, other columns are ignored, and an
+    empty table gives no rows.
+    """
+    return docs.select("doc_id", language_of(F.col("text"), model).alias("found")).select("doc_id", "found.*")

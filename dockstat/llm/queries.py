@@ -18,6 +18,7 @@ from .folders import new_folder
 from .language import identify_languages, learn_languages
 from .line_dedup import remove_repeated_lines
 from .near_dedup import near_duplicates
+from .neighbours import nearest_neighbours
 from .packing import pack_documents
 from .pieces import encode_pieces
 from .quality import learn_quality, score_quality
@@ -58,6 +59,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", _held_out("doc_id", 5, 0).alias("held_out"), "lang_pred", "score")
 
 
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest others of every twentieth vector."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document, which of its exact copies stays."""
     return (exact_duplicates(spark, f"{tables_dir}/documents.parquet")

@@ -70,36 +70,9 @@ def _times(value: Column, part: Column | str) -> Column:
     return (F.length(value) - F.length(F.replace(value, part, F.lit("")))) / F.length(part)
 
 
-def _tests(m: Column) -> Column:
-    """The tests' results on one match whose encoding is known."""
-    value, alphabet = m["value"], m["alphabet"]
-    n, k = F.length(value).cast("double"), F.length(alphabet).cast("double")
-    characters = lambda x: F.filter(F.split(x, ""), lambda c: c != "")
-    total = lambda xs: F.aggregate(xs, F.lit(0.0), lambda a, x: a + x)
-
-    squares = total(F.transform(characters(alphabet), lambda c: F.pow(_times(value, c), F.lit(2.0))))
-    spread = 2 / (9 * (k - 1))
-    uniform = (F.cbrt((k / n * squares - n) / (k - 1)) - (1 - spread)) / F.sqrt(spread)
-
-    codes = F.transform(characters(value), lambda c: F.position(c, alphabet) - (k + 1) / 2)
-    # Characters of the alphabet's lower and upper half, as a string of - and +.
-    halves = F.array_join(F.transform(codes, lambda x: F.when(x < 0, "-").otherwise("+")), "")
-    low = _times(halves, "-")
-    expected = 2 * low * (n - low) / n + 1
-    runs = 1 + _times(halves, "-+") + _times(halves, "+-")
-    deviation = F.sqrt(F.greatest((expected - 1) * (expected - 2) / (n - 1), F.lit(1e-9)))
-
-    products = F.zip_with(codes, F.slice(codes, F.lit(2), F.size(codes)), lambda a, b: F.coalesce(a * b, F.lit(0.0)))
-    serial = total(products) / (F.sqrt(n - 1) * (k * k - 1) / 12)
-
-    kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[a-z]", "a"), "[A-Z]", "A"), "[0-9]", "0")
-    changes = sum((_times(kinds, a + b) for a in "aA0" for b in "aA0" if a != b), F.lit(0.0))
-    z = (changes - CHANGE_RATE * (n - 1)) / F.sqrt(CHANGE_RATE * (1 - CHANGE_RATE) * (n - 1))
-    # Tail of the normal distribution, then tenths of a power of ten.
-    chance = F.log10(1 + F.exp(F.least(1.5976 * z + 0.070566 * F.pow(z, F.lit(3.0)), F.lit(600.0))))
-    passed = (uniform < PASS) & (F.abs((runs - expected) / deviation) < PASS) & (F.abs(serial) < PASS)
-    return F.struct(m["start"], m["end"], F.floor(F.log2(n)).cast("int").alias("band"), passed.alias("passed"),
-                    F.floor(chance * 10).cast("int").alias("strength"))
+def _with(found: Column, **fields) -> Column:
+    """``found`` with more fields in each struct, computed once each."""
+    return F.transform(found, lambda m: F.struct(m["m"].alias("m"), *[f(m).alias(name) for name, f in fields.items()]))
 
 
 def random_looking(text: Column) -> Column:
@@ -112,9 +85,51 @@ def random_looking(text: Column) -> Column:
             own = F.when(F.translate(value, letters, "") == "", letters).otherwise(own)
         return own
 
-    known = F.transform(matches(text, CANDIDATE), lambda m: F.struct(
-        m["start"], m["end"], m["value"], alphabet(m["value"]).alias("alphabet")))
-    return F.transform(known, _tests)
+    def characters(value: Column) -> Column:
+        return F.filter(F.split(value, ""), lambda c: c != "")
+
+    def total(numbers: Column) -> Column:
+        return F.aggregate(numbers, F.lit(0.0), lambda a, x: a + x)
+
+    def codes(m: Column) -> Column:
+        """Places in the alphabet, from its middle."""
+        return F.transform(characters(m["value"]), lambda c: F.position(c, m["alphabet"]) - (m["k"] + 1) / 2)
+
+    # Each step is an array of structs; the next one builds on its fields.
+    found = F.transform(matches(text, CANDIDATE), lambda m: F.struct(
+        F.struct(m["start"], m["end"]).alias("m"), m["value"].alias("value"), alphabet(m["value"]).alias("alphabet"),
+        F.length(m["value"]).cast("double").alias("n"), F.length(alphabet(m["value"])).cast("double").alias("k")))
+    found = _with(
+        found, n=lambda m: m["n"], k=lambda m: m["k"], codes=codes,
+        squares=lambda m: total(F.transform(characters(m["alphabet"]), lambda c: F.pow(_times(m["value"], c), F.lit(2.0)))),
+        kinds=lambda m: F.translate(m["value"], LETTERS + LETTERS.lower() + "0123456789", "A" * 26 + "a" * 26 + "0" * 10))
+    found = _with(
+        found, n=lambda m: m["n"], k=lambda m: m["k"], squares=lambda m: m["squares"],
+        # Characters of the alphabet's lower and upper half, as - and +.
+        halves=lambda m: F.array_join(F.transform(m["codes"], lambda x: F.when(x < 0, "-").otherwise("+")), ""),
+        products=lambda m: total(F.zip_with(m["codes"], F.slice(m["codes"], F.lit(2), F.size(m["codes"])),
+                                            lambda a, b: F.coalesce(a * b, F.lit(0.0)))),
+        changes=lambda m: sum((_times(m["kinds"], a + b) for a in "aA0" for b in "aA0" if a != b), F.lit(0.0)))
+    found = _with(
+        found, n=lambda m: m["n"], low=lambda m: _times(m["halves"], "-"),
+        runs=lambda m: 1 + _times(m["halves"], "-+") + _times(m["halves"], "+-"),
+        # The chi-squared value's cube root is close to normal.
+        uniform=lambda m: (F.cbrt((m["k"] / m["n"] * m["squares"] - m["n"]) / (m["k"] - 1)) - 1) * F.sqrt(4.5 * (m["k"] - 1)),
+        serial=lambda m: m["products"] / (F.sqrt(m["n"] - 1) * (m["k"] * m["k"] - 1) / 12),
+        z=lambda m: (m["changes"] - CHANGE_RATE * (m["n"] - 1)) / F.sqrt(CHANGE_RATE * (1 - CHANGE_RATE) * (m["n"] - 1)))
+    found = _with(
+        found, n=lambda m: m["n"], uniform=lambda m: m["uniform"], serial=lambda m: m["serial"], z=lambda m: m["z"],
+        runs=lambda m: m["runs"], expected=lambda m: 2 * m["low"] * (m["n"] - m["low"]) / m["n"] + 1)
+
+    def result(m: Column) -> Column:
+        spread = F.sqrt(F.greatest((m["expected"] - 1) * (m["expected"] - 2) / (m["n"] - 1), F.lit(1e-9)))
+        passed = ((m["uniform"] < PASS) & (F.abs(m["runs"] - m["expected"]) < PASS * spread) & (F.abs(m["serial"]) < PASS))
+        # Tail of the normal distribution.
+        tail = F.log10(1 + F.exp(F.least(1.5976 * m["z"] + 0.070566 * F.pow(m["z"], F.lit(3.0)), F.lit(600.0))))
+        return F.struct(m["m"]["start"].alias("start"), m["m"]["end"].alias("end"), F.floor(F.log2(m["n"])).cast("int").alias("band"),
+                        passed.alias("passed"), F.floor(tail * 10).cast("int").alias("strength"))
+
+    return F.transform(found, result)
 
 
 def needed_strength(docs: DataFrame, false_share: float = FALSE_SHARE) -> dict[int, int]:
