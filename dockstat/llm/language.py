@@ -69,7 +69,7 @@ class LanguageModel:
 
     languages: list[str]
     table: np.ndarray   # next row's start, with PHRASE set where a phrase starts
-    starts: np.ndarray  # each language's first row
+    starts: np.ndarray  # each language's row between phrases
     cost: np.ndarray    # bits that a phrase costs
     code: np.ndarray    # byte -> column; column 0 is padding, 1 any unknown byte
     width: int
@@ -84,16 +84,19 @@ class LanguageModel:
         width, parts, starts, row = len(used) + 2, [], [], 0
         for text in texts:
             automaton = suffix_automaton(code[np.frombuffer(text, np.uint8)].tobytes())
-            first = np.full(width, row * width, np.uint32)
+            # One more row, between phrases: a symbol that the sample lacks is a
+            # phrase of its own and leads back there.
+            between = (row + len(automaton)) * width
+            first = np.full(width, between, np.uint32)
             for c, to in automaton[0].items():
                 first[c] = (row + to) * width
-            part = np.tile(first | PHRASE, (len(automaton), 1))
-            part[:, 0] = (row + np.arange(len(automaton))) * width
+            part = np.tile(first | PHRASE, (len(automaton) + 1, 1))
+            part[:, 0] = (row + np.arange(len(part))) * width
             for state, steps in enumerate(automaton):
                 part[state, list(steps)] = [(row + to) * width for to in steps.values()]
-            starts.append(row * width)
+            starts.append(between)
             parts.append(part.ravel())
-            row += len(automaton)
+            row += len(part)
         if row * width >= PHRASE:
             raise ValueError("the samples are too large for one table")
         return cls(languages, np.concatenate(parts), np.array(starts, np.uint32),
@@ -112,7 +115,7 @@ class LanguageModel:
                 columns[end - 1, size - (n - 1) * BLOCK:] = 0
         columns = np.ascontiguousarray(columns.T)
         at = np.repeat(self.starts[:, None], columns.shape[1], axis=1)
-        phrases = np.ones(at.shape, np.uint32)
+        phrases = np.zeros(at.shape, np.uint32)
         for column in columns:
             at = self.table[at + column]
             phrases += at >> np.uint32(31)
