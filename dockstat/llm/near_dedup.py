@@ -4,14 +4,17 @@ A document is the set of its distinct five-word sequences.  Documents with
 the same set form a class, and only classes are compared:
 
 1. MinHash samples of each class are cut into bands; classes that share a
-   band are candidates.  Each is compared with one class of the band, so a
-   group of thousands of near copies costs thousands of comparisons.
+   band are candidates.  Each is compared with one class of the band, the one
+   that shares most with others.  That is likely the text that the others are
+   copies of, so thousands of near copies cost thousands of comparisons.
 2. Components of the links so far are found.  In bands that still hold
    several components, blocks of classes are compared across components.
 
 A comparison starts with odd sketches, the parity of how many samples fall on
 each bit: the bits in which two sketches differ give a close estimate of a
-high similarity.  What passes is confirmed on the full sets.
+high similarity.  A second such sketch folds the whole set; it can't differ in
+more bits than the sets have different members, so it rules out pairs for
+certain.  What passes is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -31,7 +34,8 @@ from .folders import written
 
 WIDTH = 5          # words in a sequence
 ROWS = 6           # samples in a band
-BITS = 2048        # of a sketch
+BITS = 1024        # of the sketch of the samples
+SET_BITS = 2048    # of the sketch of the whole set
 BLOCK = 512        # classes compared together
 MISSED = 1e-7      # chance that two documents just similar enough share no band
 PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -56,7 +60,8 @@ def shingles(text: str) -> np.ndarray:
 class Sampler:
     """MinHash samples, and the bands and sketches made of them."""
 
-    def __init__(self, similarity: float):
+    def __init__(self, percent: int):
+        self.percent, similarity = percent, percent / 100
         self.bands = math.ceil(math.log(MISSED) / math.log(1 - similarity ** ROWS))
         self.samples = self.bands * ROWS
         random = np.random.default_rng(11)
@@ -77,16 +82,26 @@ class Sampler:
         return least
 
     def describe(self, hashes: np.ndarray) -> tuple[list[int], bytes]:
-        """Band keys and odd sketch of a set."""
+        """Band keys of a set, and its sketches and size in one."""
         mixed = (self.sample(hashes).astype(np.uint64) + self.salts) * PRIME
         mixed ^= mixed >> np.uint64(31)
         bands = np.bitwise_xor.reduce((mixed * PRIME).reshape(self.bands, ROWS), axis=1)
-        parity = np.bincount((mixed >> np.uint64(7)).astype(np.int64) & BITS - 1, minlength=BITS) & 1
-        return bands.view(np.int64).tolist(), np.packbits(parity.astype(bool)).tobytes()
+        parts = [_parity(mixed, BITS), _parity(hashes, SET_BITS), len(hashes).to_bytes(8, "little")]
+        return bands.view(np.int64).tolist(), b"".join(parts)
 
     def close(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        """Whether sketches (rows of 64-bit words) may be similar enough."""
-        return np.bitwise_count(one ^ other).sum(axis=-1, dtype=np.int64) <= self.most_bits
+        """Whether sets may be similar enough, by their sketches (rows of
+        64-bit words)."""
+        apart = np.bitwise_count(one[..., :-1] ^ other[..., :-1])
+        samples = apart[..., :BITS // 64].sum(axis=-1, dtype=np.int64)
+        members = apart[..., BITS // 64:].sum(axis=-1, dtype=np.int64)
+        sizes = (one[..., -1] + other[..., -1]).astype(np.int64)
+        return (samples <= self.most_bits) & (members * (100 + self.percent) <= sizes * (100 - self.percent))
+
+
+def _parity(hashes: np.ndarray, bits: int) -> bytes:
+    places = (hashes >> np.uint64(7)).astype(np.int64) & bits - 1
+    return np.packbits((np.bincount(places, minlength=bits) & 1).astype(bool)).tobytes()
 
 
 DESCRIBED = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("class", pa.binary()),
@@ -161,16 +176,20 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     An empty table gives no rows; other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sampler = Sampler(percent / 100)
+    sampler = Sampler(percent)
     rows = written(_describe(docs, sampler), "near-dedup-rows")
     classes = written(rows.where("n > 0").groupBy("class").agg(
         F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"),
         F.any_value("sketch").alias("sketch")), "near-dedup-classes")
 
-    # The first class of a band is the one that the others are compared with.
+    # A band's hub is the class that the others are compared with.
     members = classes.select("class", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("class").alias("hub"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = written(members.join(shared, "band"), "near-dedup-members")
+    sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = written(members.join(sizes, "band"), "near-dedup-members")
+    members = members.join(members.groupBy("class").agg(F.sum("size").alias("weight")), "class")
+    hubs = members.groupBy("band").agg(F.max(F.struct("weight", "class")).alias("most"))
+    members = written(members.join(hubs.select("band", F.col("most.class").alias("hub")), "band")
+                      .select("class", "band", "size", "hub"), "near-dedup-members")
     pairs = members.where("class != hub").select(F.col("class").alias("a"), F.col("hub").alias("b")).distinct()
 
     sketches = classes.select("class", "sketch")
@@ -180,7 +199,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     links = written(_confirm(candidates, sets, percent), "near-dedup-links")
     roots = connected_components(links)
 
-    # Pairs of a band without its first class haven't been compared yet.
+    # Pairs of a band without its hub haven't been compared yet.
     open_pairs = written(_across_components(members.where("size > 2"), roots, sketches, sampler), "near-dedup-open")
     if not open_pairs.isEmpty():
         more = written(_confirm(open_pairs, sets, percent), "near-dedup-links")
@@ -221,7 +240,7 @@ def _across_components(members: DataFrame, roots: DataFrame, sketches: DataFrame
             .withColumn("block", F.pmod(F.xxhash64("class"), F.ceil(F.col("size") / BLOCK))))
     entry = F.collect_list(F.struct("class", "root", "sketch"))
     every = rows.groupBy("band", "block").agg(entry.alias("every")).select("band", "every")
-    # Of two classes in different components, one isn't in the first class's.
+    # Of two classes in different components, one isn't in the hub's.
     apart = (rows.where("root != hub_root").groupBy("band", "block").agg(entry.alias("apart"))
              .select("band", "apart"))
 
