@@ -6,8 +6,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Epoch values at or above this are not seconds (milliseconds sent by mistake).
+# Epoch values at or above this are not seconds (milliseconds sent by mistake),
+# and those before the year 1 are no dates; neither may reach time arithmetic,
+# which would overflow.
 MAX_EPOCH_SECONDS = 10 ** 11
+MIN_EPOCH_SECONDS = -62_135_596_800 + 86_400
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -41,7 +44,7 @@ def utilization_rate(bikes="num_bikes_available", docks="num_docks_available") -
 def valid_epoch_seconds(epoch="last_reported") -> Column:
     """The epoch value when it can be seconds, else NULL."""
     e = col_of(epoch)
-    return F.when(e < F.lit(MAX_EPOCH_SECONDS), e)
+    return F.when((e >= F.lit(MIN_EPOCH_SECONDS)) & (e < F.lit(MAX_EPOCH_SECONDS)), e)
 
 
 def wallclock(epoch_col: str = "last_reported", offset_hours: int = 0) -> Column:
@@ -51,7 +54,8 @@ def wallclock(epoch_col: str = "last_reported", offset_hours: int = 0) -> Column
     session time zone; NULL for NULL or non-second values.
     """
     shift = int(offset_hours) * 3600
-    e = f"(CASE WHEN `{epoch_col}` < {MAX_EPOCH_SECONDS} THEN `{epoch_col}` + {shift} END)"
+    e = (f"(CASE WHEN `{epoch_col}` >= {MIN_EPOCH_SECONDS} AND `{epoch_col}` < {MAX_EPOCH_SECONDS} "
+         f"THEN `{epoch_col}` + {shift} END)")
     return F.expr(f"timestampadd(SECOND, {e}, {_EPOCH_NTZ})")
 
 
@@ -86,6 +90,30 @@ def decode_utf8(binary="msg_value") -> Column:
     return F.make_valid_utf8(col_of(binary).cast("string"))
 
 
+def json_object(text, ddl: str) -> Column:
+    """A text that is one complete JSON object, read with the fields ``ddl``;
+    NULL for any other text, such as two objects in a row, an object with
+    something after it, or single-quoted keys.
+
+    Reading the text as the only element of an array makes the reader look
+    at all of it.  The explicit mode keeps the optimizer from splitting one
+    parse into one per extracted field.
+    """
+    return _only_element(text, f"STRUCT<{ddl}>")
+
+
+def _only_element(text, kind: str) -> Column:
+    elements = F.from_json(F.concat(F.lit("["), col_of(text), F.lit("]")), f"ARRAY<{kind}>",
+                           {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    # Named once and used twice, so that the text is parsed once.
+    return F.transform(F.array(elements), lambda found: F.when(F.size(found) == 1, found[0]))[0]
+
+
+def is_json_object(text) -> Column:
+    """True when ``text`` is one complete JSON object, else false."""
+    return _only_element(text, "MAP<STRING, STRING>").isNotNull()
+
+
 def md5_bucket(key, buckets: int = 100) -> Column:
     """Integer value of the first 8 hex digits of MD5(key) modulo ``buckets``.
 

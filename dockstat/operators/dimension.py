@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .reports import latest_per_group
+from .sequences import with_previous
 
 DIMENSION_COLUMNS = ["station_id", "name", "lat", "lon", "capacity", "updated_at", "msg_offset"]
 ATTRIBUTES = ["name", "lat", "lon", "capacity"]
@@ -45,51 +46,30 @@ def info_history(info: DataFrame) -> DataFrame:
     Messages are ordered by ``appended_at`` then ``msg_offset``; a version
     starts at a station's first message and at every message whose name,
     coordinates or capacity differ from the previous message (NULL equal to
-    NULL).  A station's messages are one per feed poll, so no station is
-    hotter than another.  ``first_offset`` is the offset of a version's
-    first message (kept for merging).
+    NULL).  Messages are compared within days, and days by their last message,
+    so a station's whole history never meets in one task.
     """
-    rows = info.where(F.col("station_id").isNotNull())
-    order = Window.partitionBy("station_id").orderBy("appended_at", "msg_offset")
-    same = None
-    for a in ATTRIBUTES:
-        eq = F.col(a).eqNullSafe(F.lag(a).over(order))
-        same = eq if same is None else same & eq
-    first = F.row_number().over(order) == 1
-    starts = rows.select("station_id", *ATTRIBUTES, "appended_at", "msg_offset",
-                         (first | ~same).alias("_new"))
-    versions = starts.where("_new").select("station_id", *ATTRIBUTES,
-                                           F.col("appended_at").alias("valid_from"),
-                                           "msg_offset")
-    nxt = Window.partitionBy("station_id").orderBy("valid_from", "msg_offset")
-    return versions.select(
-        "station_id", *ATTRIBUTES, "valid_from",
-        F.lead("valid_from").over(nxt).alias("valid_to"),
-        F.lead("valid_from").over(nxt).isNull().alias("is_current"),
-        F.col("msg_offset").alias("first_offset"))
-
-
-def merge_history(history: DataFrame | None, info: DataFrame) -> DataFrame:
-    """Merge information messages into a history table (with ``first_offset``).
-
-    Closed versions stay as they are.  Each station's open version re-enters
-    as its first message, followed by the messages ordered after it; the
-    versions derived from those replace the open one, which closes it when a
-    change arrives.  Rerunning over messages already merged changes nothing.
+    rows = (info.where(F.col("station_id").isNotNull())
+            .select("station_id", F.coalesce(F.to_date("appended_at"), F.lit("0001-01-01").cast("date")).alias("day"),
+                    F.struct("appended_at", "msg_offset").alias("place"), F.struct(*ATTRIBUTES).alias("now")))
+    starts = (with_previous(rows, "station_id", "day", "place", ["now"])
+              .where(~F.col("now").eqNullSafe(F.col("prev_now"))))
+    order = Window.partitionBy("station_id").orderBy("place")
+    until = F.lead("place.appended_at").over(order)
+    return starts.select("station_id", "now.*", F.col("place.appended_at").alias("valid_from"),
+                         until.alias("valid_to"), F.lead("place").over(order).isNull().alias("is_current"))
+
+
+def merge_history(history: DataFrame | None, arrived: DataFrame, info: DataFrame) -> DataFrame:
+    """The history after the messages ``arrived``; ``info`` holds all messages
+    so far, these included.
+
+    A message may land late, between messages that were merged before it, so
+    the versions of the stations concerned are derived from all their
+    messages.  Other stations' versions stay as they are.
     """
     if history is None:
         return info_history(info)
-    closed = history.where(~F.col("is_current"))
-    current = history.where(F.col("is_current"))
-    open_rows = current.select("station_id", *ATTRIBUTES,
-                               F.col("valid_from").alias("appended_at"),
-                               F.col("first_offset").alias("msg_offset"))
-    since = current.select("station_id", F.col("valid_from").alias("_since"),
-                           F.col("first_offset").alias("_since_offset"))
-    later = (F.col("_since").isNull() | (F.col("appended_at") > F.col("_since"))
-             | ((F.col("appended_at") == F.col("_since"))
-                & (F.col("msg_offset") > F.col("_since_offset"))))
-    fresh = (info.where(F.col("station_id").isNotNull())
-             .join(since, "station_id", "left").where(later)
-             .select("station_id", *ATTRIBUTES, "appended_at", "msg_offset"))
-    return closed.unionByName(info_history(open_rows.unionByName(fresh)))
+    concerned = arrived.select("station_id").distinct()
+    return (history.join(concerned, "station_id", "left_anti")
+            .unionByName(info_history(info.join(concerned, "station_id", "left_semi"))))

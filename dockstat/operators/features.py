@@ -25,9 +25,8 @@ def label_with_next(snapshot: DataFrame, order: list, hour_index: str | None = N
 
     Keeps rows whose next row exists and has a utilization; with
     ``hour_index`` the next row must also lie exactly one hour later.  The
-    window is per station over snapshot rows (at most one per station and
-    day or hour for every information message), so a station's message
-    volume does not enlarge it.
+    window is per station over snapshot rows (one per day or hour), so a
+    station's message volume does not enlarge it.
     """
     w = Window.partitionBy("station_id").orderBy(*order)
     nxt = {v: F.lead(v).over(w) for v in NEXT_VALUES}
@@ -53,11 +52,26 @@ def label_with_next(snapshot: DataFrame, order: list, hour_index: str | None = N
 def training_set(status: DataFrame, info: DataFrame, weather: DataFrame) -> DataFrame:
     """Labelled rows as the forecast job builds them: every information
     message joins each station-day, so re-sent polls repeat snapshots and
-    the next row is often a copy of the current one."""
+    the next row is often a copy of the current one.
+
+    A day's snapshots differ in their information message only.  All but the
+    one with the last message are followed by a copy of themselves, and that
+    one by the station's next day, so the window runs over days, before they
+    meet the messages.
+    """
     latest = reports.latest_status_per_day(status)
-    snap = reports.daily_station_snapshot(latest, info, reports.daily_weather(weather),
-                                          keep_info_offset=True)
-    return label_with_next(snap, ["last_updated", "info_offset"])
+    messages = info.where(F.col("station_id").isNotNull()).select(
+        "station_id", "name", "capacity", "msg_offset")
+    last = messages.groupBy("station_id").agg(F.max("msg_offset").alias("last_offset"))
+    days = reports.daily_station_snapshot(latest, reports.newest_info(info), reports.daily_weather(weather))
+    order = Window.partitionBy("station_id").orderBy("last_updated")
+    values = F.struct(*NEXT_VALUES)
+    days = days.select("station_id", "hour_of_day", values.alias("own"), F.lead(values).over(order).alias("next"))
+    label = F.when(F.col("msg_offset") == F.col("last_offset"), F.col("next")).otherwise(F.col("own"))
+    return (days.join(last, "station_id").join(messages, "station_id").withColumn("label", label)
+            .where(F.col("label.utilization_rate").isNotNull())
+            .select("label.temperature", "label.wind_speed", "label.cloudiness", "hour_of_day",
+                    "capacity", "label.utilization_rate", "station_id", "name"))
 
 
 def training_set_dedup_info(status: DataFrame, info: DataFrame, weather: DataFrame) -> DataFrame:

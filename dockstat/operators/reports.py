@@ -18,19 +18,6 @@ from pyspark.sql import functions as F
 from ..functions.columns import ratio, update_time_fields, utilization_rate
 
 
-def spread_before_fanout(df: DataFrame) -> DataFrame:
-    """Deal the streamed side of a row-multiplying join over the session's
-    shuffle partitions.
-
-    Adaptive execution sizes partitions by their input, so a small side
-    about to be multiplied many times by its joins would otherwise be
-    coalesced into a few tasks that then produce (and write) the whole
-    output.  An explicit partition count is kept as it is.
-    """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(n, df.sparkSession.sparkContext.defaultParallelism))
-
-
 def with_local_time(status: DataFrame, offset_hours: int) -> DataFrame:
     """Re-derive ``last_updated``, ``status_hour`` and ``status_date`` from
     ``last_reported`` shifted by a fixed offset (the city's local time)."""
@@ -134,7 +121,7 @@ def station_weather_detail(status: DataFrame, info: DataFrame, weather: DataFram
          .select(F.col("weather_date").alias("status_date"),
                  "temperature", "wind_speed", "cloudiness")
          .distinct())
-    return (spread_before_fanout(s).join(i, "station_id").join(w, "status_date")
+    return (s.join(i, "station_id").join(w, "status_date")
             .select("station_id", "station_name", "latitude", "longitude", "capacity",
                     "available_bikes", "docks_available",
                     utilization_rate("available_bikes", "docks_available")
@@ -209,7 +196,7 @@ def daily_station_snapshot(latest: DataFrame, info: DataFrame, daily: DataFrame,
         cols.append("info_offset")
     cols.extend(carry)
     keyed = latest.where(F.col("station_id").isNotNull() & F.col("status_date").isNotNull())
-    return spread_before_fanout(keyed).join(i, "station_id").join(d, "status_date").select(*cols)
+    return keyed.join(i, "station_id").join(d, "status_date").select(*cols)
 
 
 def daily_utilization_summary(snapshot: DataFrame) -> DataFrame:
@@ -231,7 +218,7 @@ def daily_utilization_summary_weighted(latest: DataFrame, info: DataFrame,
     Each station-day's last status row appears in the snapshot once per
     information message of its station, so it is weighted by that count
     (one row per station) instead of being repeated; the sample deviation
-    comes from weighted sums of u and u squared.  Only days with weather
+    comes from the weighted squares of their distances from the day's mean.  Only days with weather
     and stations with information count, as in the joined snapshot.
     """
     weights = (info.where(F.col("station_id").isNotNull())
@@ -241,20 +228,21 @@ def daily_utilization_summary_weighted(latest: DataFrame, info: DataFrame,
     rows = (latest.where(F.col("station_id").isNotNull() & F.col("status_date").isNotNull())
             .join(weights, "station_id").join(days, "status_date")
             .select("status_date", "w", utilization_rate().alias("u")))
-    has_u = F.col("u").isNotNull()
     sums = rows.groupBy("status_date").agg(
-        F.sum(F.when(has_u, F.col("w"))).alias("n"),
-        F.sum(F.col("w") * F.col("u")).alias("s1"),
-        F.sum(F.col("w") * F.col("u") * F.col("u")).alias("s2"),
-        F.max("u").alias("mx"), F.min("u").alias("mn"))
-    n = F.col("n").cast("double")
-    var = F.when(F.col("n") > 1, (F.col("s2") - F.col("s1") * F.col("s1") / n) / (n - 1))
-    return sums.select(
+        F.sum(F.when(F.col("u").isNotNull(), F.col("w"))).alias("n"),
+        F.sum(F.col("w") * F.col("u")).alias("s1"), F.max("u").alias("mx"), F.min("u").alias("mn"))
+    # Deviations are taken from the day's mean, held between the day's extremes:
+    # equal values then deviate by exactly 0.
+    means = sums.withColumn("mean", F.least(F.greatest(ratio("s1", "n"), F.col("mn")), F.col("mx")))
+    squares = (rows.join(means.select("status_date", "mean"), "status_date").groupBy("status_date")
+               .agg(F.sum(F.col("w") * F.pow(F.col("u") - F.col("mean"), F.lit(2))).alias("s2")))
+    return means.join(squares, "status_date").select(
         "status_date",
-        ratio("s1", "n").alias("average_docking_station_utilisation"),
+        F.col("mean").alias("average_docking_station_utilisation"),
         F.col("mx").alias("max_docking_station_utilisation"),
         F.col("mn").alias("min_docking_station_utilisation"),
-        F.sqrt(F.greatest(var, F.lit(0.0))).alias("std_dev_docking_station_utilisation"))
+        F.when(F.col("n") > 1, F.sqrt(F.col("s2") / (F.col("n") - 1)))
+        .alias("std_dev_docking_station_utilisation"))
 
 
 def hourly_usage_with_hourly_weather(status: DataFrame, readings: DataFrame,

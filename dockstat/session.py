@@ -10,7 +10,6 @@ caller that has none configured (a test, a laptop run) sets one with
 from __future__ import annotations
 
 import hashlib
-import os
 import time
 import uuid
 
@@ -18,6 +17,10 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
+# Raised when jobs change what they keep between runs, so that none goes on
+# from tables and checkpoints of another layout.
+LAYOUT = 2
+
 # Settings every job relies on: AQE re-plans joins and shuffle partition
 # counts from runtime statistics (broadcasting a side only when its measured
 # size is under the threshold, splitting skewed partitions otherwise).
@@ -31,35 +34,47 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "dockstat",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or fetch) a session with the settings the jobs expect."""
-    builder = (SparkSession.builder.master(master).appName(app_name)
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+def build_session(master: str | None = None, app_name: str = "dockstat",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or fetch) a session with the settings the jobs expect.
+
+    The master and the number of shuffle partitions are those that the
+    application was submitted with, unless given here.
+    """
+    builder = (SparkSession.builder.appName(app_name)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC"))
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for job outputs: the session's checkpoint dir, else
-    a folder inside the session's table warehouse (the cluster's shared
-    table location)."""
+    """The shared folder for job outputs, which ``spark.checkpoint.dir``
+    names.  A local session without one uses its table warehouse; on a
+    cluster that folder could be one machine's own, so the job stops."""
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = f"{warehouse.rstrip('/')}/_dockstat_work"
+        if not is_local(spark):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_dockstat_work"
     return root.rstrip("/")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the driver's own process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def ensure_work_root(spark: SparkSession, fallback: str) -> str:
     """Use the configured shared folder, or set ``fallback`` when none is set."""
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        os.makedirs(fallback, exist_ok=True)
         spark.conf.set(CHECKPOINT_DIR_KEY, fallback)
         spark.sparkContext.setCheckpointDir(fallback)
         root = fallback
@@ -79,7 +94,7 @@ def job_folder(spark: SparkSession, name: str, fresh: bool = False) -> str:
 def keyed_folder(spark: SparkSession, name: str, tables_dir: str) -> str:
     """A job folder for one input folder: reruns over the same input find
     their earlier output and checkpoints, other inputs get their own."""
-    key = hashlib.md5(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    key = hashlib.md5(f"{LAYOUT}:{tables_dir.rstrip('/')}".encode("utf-8")).hexdigest()[:12]
     return job_folder(spark, f"{name}/{key}")
 
 

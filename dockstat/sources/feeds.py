@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.quality import is_json_object
+from ..functions.columns import is_json_object
 from .schemas import STATION_RESPONSE_DDL, WEATHER_RESPONSE_DDL
 
 STATION_FEEDS = ("station_status", "station_information")
@@ -35,7 +35,7 @@ def flatten_station_feed(responses: DataFrame) -> DataFrame:
             .select("response_id", "feed", F.posexplode(stations).alias("element_index",
                                                                         "station_record"))
             .select("response_id", "feed", F.col("element_index").cast("int"),
-                    "station_record"))
+                    F.to_json("station_record").alias("station_record")))
 
 
 def normalize_weather(responses: DataFrame, location: str = DEFAULT_LOCATION) -> DataFrame:

@@ -35,24 +35,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def read_log(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """A file-backed message log with the topic-record columns."""
-    return spread_small_input(spark.read.schema(LOG_SCHEMA).parquet(table_path(base_dir, name)))
+def read_log(spark: SparkSession, base_dir: str, name: str, spread: int | None = None) -> DataFrame:
+    """A file-backed message log with the topic-record columns.
 
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer splits than cores.
-
-    JSON parsing is CPU-bound, and a log landed as a few large row groups
-    would otherwise be parsed by a few tasks.  Rows are dealt round-robin,
-    not hashed by offset, so that a message landed many times cannot pile
-    its copies onto one task (copies collapse map-side afterwards).  A large
-    input already yields many splits and is left as it is.
+    Scans follow the files' splits.  A caller that knows a log to lie in a few
+    large row groups can deal its rows over ``spread`` partitions before they
+    are parsed.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    log = spark.read.schema(LOG_SCHEMA).parquet(table_path(base_dir, name))
+    return log.repartition(spread) if spread else log
 
 
 def read_feed_responses(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,12 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import local_datetime, update_time_fields
+from ..functions.columns import json_object, local_datetime, update_time_fields
 from .schemas import INFO_FIELDS, STATUS_FIELDS, WEATHER_FIELDS
 
 # Variant type names of JSON numbers.
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
+# A whole text that could have been a JSON number.
+_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+
 _DDL_TYPES = {
     T.StringType: "STRING",
     T.IntegerType: "INT",
@@ -46,7 +49,7 @@ def _parse_ddl(fields, text_as_variant: bool = False) -> str:
         if text_as_variant and isinstance(dtype, T.StringType):
             return "VARIANT"
         return _DDL_TYPES[type(dtype)]
-    return ", ".join(f"`{name}` {ddl(dtype)}" for name, dtype in fields)
+    return ", ".join(f"`{name}`: {ddl(dtype)}" for name, dtype in fields)
 
 
 def _text_field(value: Column, allow_numbers: bool) -> Column:
@@ -71,8 +74,8 @@ def _checked_text(raw: Column, text: Column, name: str, allow_numbers: bool) ->
     """
     doubtful = raw.isin("true", "false") | raw.startswith("{") | raw.startswith("[")
     if not allow_numbers:
-        doubtful = doubtful | raw.rlike(r"^-?[0-9]")
-    exact = _text_field(F.from_json(text, f"`{name}` VARIANT").getField(name), allow_numbers)
+        doubtful = doubtful | raw.rlike(_NUMBER)
+    exact = _text_field(json_object(text, f"`{name}`: VARIANT").getField(name), allow_numbers)
     return F.when(doubtful, exact).otherwise(raw)
 
 
@@ -82,16 +85,10 @@ def _float_field(value: Column) -> Column:
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
 
-# An explicit (default) mode keeps the optimizer from splitting one parse into
-# one single-field parse per extracted field, which would read each message
-# once per column.
-_JSON_OPTIONS = {"mode": "PERMISSIVE"}
-
-
 def parsed_fields(text: Column, fields, id_field: str | None = None) -> list[Column]:
     """Typed columns of a JSON object text, named as ``fields``; the text is
     parsed once for all of them."""
-    parsed = F.from_json(text, _parse_ddl(fields, text_as_variant=True), _JSON_OPTIONS)
+    parsed = json_object(text, _parse_ddl(fields, text_as_variant=True))
     out = []
     for name, dtype in fields:
         value = parsed.getField(name)
@@ -120,7 +117,7 @@ def parse_records(log: DataFrame, keep: list[str], fields,
     copy the parse into filters pushed below it: each message is parsed
     exactly once, after any repartitioning of the raw log.
     """
-    parsed = F.from_json(message_text(), _parse_ddl(fields), _JSON_OPTIONS)
+    parsed = json_object(message_text(), _parse_ddl(fields))
     raw = log.select(*keep, "msg_value", F.inline(F.array(parsed)))
     return raw.select(*keep, *[_finish(F.col(f"`{name}`"), dtype, name, name == id_field)
                                .alias(name) for name, dtype in fields])

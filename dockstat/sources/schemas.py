@@ -83,8 +83,8 @@ FEED_RESPONSE_SCHEMA = T.StructType([
 ])
 
 # The parts of a station feed body we read: each station element is kept as
-# its own JSON text so that every key survives.
-STATION_RESPONSE_DDL = "data STRUCT<stations: ARRAY<STRING>>"
+# its own JSON value so that every key survives.
+STATION_RESPONSE_DDL = "data STRUCT<stations: ARRAY<VARIANT>>"
 
 # The parts of a weather feed body we read.
 WEATHER_RESPONSE_DDL = (

@@ -202,7 +202,8 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
     """Write ``df`` as the new current version of a versioned table and
     return its folder; earlier versions are left in place."""
     path = new_version_path(root)
-    writer = df.write.mode("errorifexists")
+    # Few files per partition folder, however many tasks there are.
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -10,18 +10,15 @@ a checkpoint, so a stop and restart neither loses nor repeats input:
 * jobs that also publish messages use ``foreachBatch`` and write each batch
   to its own folder once; a replayed batch whose folder is complete is
   skipped, so nothing is repeated or removed;
-* landed copies of a message (same ``msg_offset``) are dropped: the status
-  landing anti-joins each batch against the table's partitions that the
-  batch touches; aggregating streams keep the seen offsets as keyed state
-  (exact whatever the arrival order; use the RocksDB state store at scale),
-  or, with ``delay``, only within a watermark on the append time, which
-  bounds the state but assumes messages land roughly in append order.
+* landed copies of a message (same ``msg_offset``) are dropped by comparing
+  each batch with the landed table's days that it touches, and daily summaries
+  are computed from that table, so no stream keeps the offsets it has seen.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import epoch_to_timestamp, utilization_rate
@@ -32,19 +29,17 @@ from ..sources.sinks import read_parquet_or_none, write_once
 from ..sources.schemas import (FEED_RESPONSE_SCHEMA, LOG_SCHEMA, PARSED_STATUS_COLUMNS,
                                PARSED_STATUS_DDL)
 
-# Exact de-duplication by default; a delay such as "6 hours" bounds the
-# state to copies landing within that time of the newest append time.
-DEFAULT_DEDUP_DELAY = None
+SCORES_DDL = "msg_offset LONG, station_id STRING, prediction DOUBLE, status_date DATE"
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, schema,
                       max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files ``<name>*.parquet`` landed in ``folder``."""
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    """Stream what lands in ``folder`` for a table: the file or folder of part
+    files ``<name>.parquet``, and further ones named ``<name>_part*.parquet``."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}{{,_part*}}.parquet")
 
 
 def read_log_stream(spark: SparkSession, folder: str, name: str, **kw) -> DataFrame:
@@ -55,17 +50,6 @@ def read_feed_stream(spark: SparkSession, folder: str, **kw) -> DataFrame:
     return read_table_stream(spark, folder, "feed_responses", FEED_RESPONSE_SCHEMA, **kw)
 
 
-def distinct_stream_messages(log: DataFrame, delay: str | None = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Drop landed copies of a message across micro-batches and restarts.
-
-    Without ``delay`` every seen offset stays in the (checkpointed) state;
-    with it, offsets are forgotten once the append-time watermark passes.
-    """
-    if delay is None:
-        return log.dropDuplicates(["msg_offset"])
-    return log.withWatermark("appended_at", delay).dropDuplicatesWithinWatermark(["msg_offset"])
-
-
 def run_to_end(writer, checkpoint: str, processing_time: str | None = None):
     """Start ``writer`` and return the query.
 
@@ -100,8 +84,8 @@ def station_feed_ingest(spark: SparkSession, responses_folder: str, output: str,
 
     Writes ``<output>/records`` (response_id, feed, element_index,
     station_record) and ``<output>/status_log`` / ``<output>/info_log``
-    message logs whose ``msg_offset`` is ``response_id * 2^20 +
-    element_index``.  Returns the landed records, or, with
+    message logs, whose messages are numbered in the order of their
+    responses, batch after batch.  Returns the landed records, or, with
     ``processing_time`` (the feed's poll cadence, such as "2 seconds"), the
     running query.
     """
@@ -112,8 +96,9 @@ def station_feed_ingest(spark: SparkSession, responses_folder: str, output: str,
         write_once(batch, f"{output}/records/batch={batch_id}")
         for feed, log_name in (("station_status", "status_log"),
                                ("station_information", "info_log")):
-            msgs = as_messages(batch.where(F.col("feed") == feed), "station_record",
-                               F.col("response_id") * F.lit(1 << 20) + F.col("element_index"))
+            own = batch.where(F.col("feed") == feed)
+            msgs = as_messages(_numbered(own, f"{output}/{log_name}", batch_id), "station_record",
+                               F.col("number"))
             write_once(msgs.withColumn("appended_at", F.current_timestamp())
                        .withColumn("msg_key", F.lit(None).cast("binary"))
                        .select("msg_offset", "appended_at", "msg_key", "msg_value"),
@@ -126,6 +111,21 @@ def station_feed_ingest(spark: SparkSession, responses_folder: str, output: str,
     return spark.read.parquet(f"{output}/records").drop("batch")
 
 
+def _numbered(records: DataFrame, log: str, batch_id: int) -> DataFrame:
+    """Records with a ``number`` that goes on from the log's earlier batches.
+
+    A batch that is written again after a failure gets the same numbers.
+    Only one row per response of the batch meets in one task.
+    """
+    earlier = read_parquet_or_none(records.sparkSession, log)
+    last = None if earlier is None else (earlier.where(F.col("batch") < batch_id)
+                                         .agg(F.max("msg_offset")).first()[0])
+    sizes = records.groupBy("response_id").agg((F.max("element_index") + 1).alias("size"))
+    start = F.sum("size").over(Window.orderBy("response_id")) - F.col("size")
+    starts = sizes.select("response_id", (start + F.lit(0 if last is None else last + 1)).alias("start"))
+    return records.join(starts, "response_id").withColumn("number", F.col("start") + F.col("element_index"))
+
+
 def weather_feed_ingest(spark: SparkSession, responses_folder: str, output: str,
                         checkpoint: str, location: str = DEFAULT_LOCATION,
                         processing_time: str | None = None):
@@ -161,30 +161,54 @@ def _source(spark: SparkSession, logs_folder: str, name: str,
     return source if source is not None else read_log_stream(spark, logs_folder, name)
 
 
-def _parsed_status_stream(spark: SparkSession, logs_folder: str, delay: str | None,
-                          source: DataFrame | None = None) -> DataFrame:
-    log = distinct_stream_messages(_source(spark, logs_folder, "status_log", source), delay)
-    return parse_status(log, distinct=False)
-
-
-def append_new_status_rows(batch: DataFrame, table: str) -> None:
-    """Append the parsed rows of one micro-batch whose offsets the table
-    lacks.  Copies have the same status date, so only the table partitions
-    of the batch's dates are consulted (a few days, whatever the table's
-    size); rows without a date are checked against the NULL partition."""
+def append_new_rows(batch: DataFrame, table: str, day: str) -> list:
+    """Append the rows of one micro-batch whose offsets the table lacks, and
+    return the batch's days.  Copies have the same day, so only the table's
+    partitions of those days are consulted (a few, whatever the table's size);
+    rows without a day are checked against the NULL partition."""
     spark = batch.sparkSession
     batch = batch.distinct().persist()
-    existing = read_parquet_or_none(spark, table, PARSED_STATUS_DDL)
+    days = [r[0] for r in batch.select(day).distinct().collect()]
+    existing = read_parquet_or_none(spark, table, batch.schema)
     fresh = batch
     if existing is not None:
-        days = [r[0] for r in batch.select("status_date").distinct().collect()]
-        dated = [d for d in days if d is not None]
-        seen = existing.where(F.col("status_date").isin(dated) |
-                              (F.col("status_date").isNull() if None in days else F.lit(False)))
-        fresh = batch.join(seen.select("msg_offset"), "msg_offset", "left_anti")
-    fresh.select(*PARSED_STATUS_COLUMNS).write.mode("append") \
-        .partitionBy("status_date").parquet(table)
+        seen = existing.where(_on_days(day, days)).select("msg_offset")
+        fresh = batch.join(seen, "msg_offset", "left_anti")
+    # Few files per date, however many tasks there are.
+    fresh.hint("rebalance", day).write.mode("append").partitionBy(day).parquet(table)
     batch.unpersist()
+    return days
+
+
+def _on_days(day: str, days: list) -> Column:
+    """Rows of the given days, among which may be NULL."""
+    known = F.col(day).isin([d for d in days if d is not None])
+    return known | F.col(day).isNull() if None in days else known
+
+
+def append_new_status_rows(batch: DataFrame, table: str) -> None:
+    """:func:`append_new_rows` for parsed status rows."""
+    append_new_rows(batch.select(*PARSED_STATUS_COLUMNS), table, "status_date")
+
+
+def keep_daily_summary(spark: SparkSession, rows: DataFrame, day: str, summarise, table: str,
+                       checkpoint: str) -> DataFrame:
+    """Maintain a summary whose every row belongs to one day.
+
+    Each batch lands its new rows and computes the summary of the days that it
+    touches anew, from the landed table.  Copies and late messages are thus
+    counted right without any state in memory.  Returns the newest summary of
+    each day.
+    """
+    def update(batch: DataFrame, batch_id: int) -> None:
+        days = append_new_rows(batch, f"{table}/landed", day)
+        landed = spark.read.schema(batch.schema).parquet(f"{table}/landed").where(_on_days(day, days))
+        write_once(summarise(landed), f"{table}/summary/batch={batch_id}")
+
+    run_to_end(rows.writeStream.foreachBatch(update), checkpoint)
+    newest = Window.partitionBy(day).orderBy(F.desc("batch"))
+    return (spark.read.parquet(f"{table}/summary").withColumn("_age", F.rank().over(newest))
+            .where("_age = 1").drop("_age", "batch"))
 
 
 def status_landing(spark: SparkSession, logs_folder: str, table: str,
@@ -231,36 +255,27 @@ def _latest_batch(spark: SparkSession, table: str) -> DataFrame:
 
 
 def hourly_station_counts(spark: SparkSession, logs_folder: str, table: str, checkpoint: str,
-                          delay: str | None = DEFAULT_DEDUP_DELAY,
                           source: DataFrame | None = None) -> DataFrame:
     """Per status date and hour: messages, distinct reporting stations and
-    bike and dock totals, kept up to date however late messages arrive.
+    bike and dock totals, kept up to date however late messages arrive."""
+    def summarise(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("status_date", "status_hour").agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.countDistinct("station_id").alias("active_stations"),
+            F.sum(F.col("num_bikes_available").cast("long")).alias("total_bikes_available"),
+            F.sum(F.col("num_docks_available").cast("long")).alias("total_docks_available"))
 
-    Streams reject exact distinct counts, so the hour's station set is kept
-    (bounded by the number of stations) and its size reported.
-    """
-    parsed = _parsed_status_stream(spark, logs_folder, delay, source) \
-        .where(F.col("status_date").isNotNull())
-    counts = parsed.groupBy("status_date", "status_hour").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.size(F.collect_set("station_id")).cast("long").alias("active_stations"),
-        F.sum(F.col("num_bikes_available").cast("long")).alias("total_bikes_available"),
-        F.sum(F.col("num_docks_available").cast("long")).alias("total_docks_available"))
-    run_to_end(counts.writeStream.outputMode("complete").foreachBatch(_batch_writer(table)),
-               checkpoint)
-    return _latest_batch(spark, table)
+    rows = (parse_status(_source(spark, logs_folder, "status_log", source), distinct=False)
+            .where(F.col("status_date").isNotNull()).select(*PARSED_STATUS_COLUMNS))
+    return keep_daily_summary(spark, rows, "status_date", summarise, table, checkpoint)
 
 
 def daily_weather_stream(spark: SparkSession, logs_folder: str, table: str, checkpoint: str,
-                         delay: str | None = DEFAULT_DEDUP_DELAY,
                          source: DataFrame | None = None) -> DataFrame:
     """Daily weather means and largest precipitation, kept up to date from
     the weather stream; late readings count."""
-    log = distinct_stream_messages(_source(spark, logs_folder, "weather_log", source), delay)
-    daily = reports.daily_weather(parse_weather(log, distinct=False))
-    run_to_end(daily.writeStream.outputMode("complete").foreachBatch(_batch_writer(table)),
-               checkpoint)
-    return _latest_batch(spark, table)
+    rows = parse_weather(_source(spark, logs_folder, "weather_log", source), distinct=False)
+    return keep_daily_summary(spark, rows, "weather_date", reports.daily_weather, table, checkpoint)
 
 
 def windowed_utilization(spark: SparkSession, logs_folder: str, table: str, checkpoint: str,
@@ -271,12 +286,14 @@ def windowed_utilization(spark: SparkSession, logs_folder: str, table: str, chec
     later than the watermark are dropped (copies of a message, which share
     its reading time, are dropped within the same watermark).  A reading
     stamped at the epoch itself (``last_reported`` 0) is never later than
-    the initial watermark and is dropped as late."""
+    the initial watermark and is dropped as late.  Readings stamped more than
+    a minute after they arrived come from a clock that runs fast; they are
+    left out, since one of them could move the watermark past all others."""
     log = _source(spark, logs_folder, "status_log", source)
-    parsed = (parse_status(log, distinct=False)
+    parsed = (parse_status(log, keep_arrival=True, distinct=False)
               .where(F.col("station_id").isNotNull())
               .withColumn("reported_at", epoch_to_timestamp("last_reported"))
-              .where(F.col("reported_at").isNotNull())
+              .where(F.col("reported_at") <= F.col("appended_at") + F.expr("INTERVAL 60 SECONDS"))
               .withWatermark("reported_at", watermark)
               .dropDuplicatesWithinWatermark(["msg_offset"]))
     windows = (parsed
@@ -292,16 +309,16 @@ def windowed_utilization(spark: SparkSession, logs_folder: str, table: str, chec
 
 def score_status_stream(spark: SparkSession, logs_folder: str, model: PipelineModel,
                         stations: DataFrame, daily: DataFrame, table: str, checkpoint: str,
-                        delay: str | None = DEFAULT_DEDUP_DELAY,
                         source: DataFrame | None = None) -> DataFrame:
     """Score arriving status messages with a fitted utilization model.
 
     Features are the date's mean weather and the station's capacity from
-    static tables (one row per day and per station, so the stream-static
-    joins broadcast a bounded side) and the reading's UTC hour.
+    static tables (one row per day and per station) and the reading's UTC
+    hour.  Messages land first; each batch, and each run at its end, scores
+    all landed messages that have no score yet and whose date and station are
+    known, so those that came before their weather or station aren't lost.
     """
-    parsed = _parsed_status_stream(spark, logs_folder, delay, source) \
-        .where(F.col("station_id").isNotNull() & F.col("status_date").isNotNull())
+    landed, scores = f"{table}/landed", f"{table}/scores"
     cap = stations.where(F.col("capacity").isNotNull()).select("station_id", "capacity")
     day = daily.where(F.col("weather_date").isNotNull()
                       & F.col("avg_temperature").isNotNull()
@@ -311,10 +328,25 @@ def score_status_stream(spark: SparkSession, logs_folder: str, model: PipelineMo
         F.col("avg_temperature").alias("temperature"),
         F.col("avg_wind_speed").alias("wind_speed"),
         F.col("avg_cloudiness").alias("cloudiness"))
-    rows = (parsed.join(cap, "station_id").join(day, "status_date")
-            .select("msg_offset", "station_id", "temperature", "wind_speed", "cloudiness",
-                    F.col("status_hour").alias("hour_of_day"), "capacity"))
-    scored = model.transform(rows).select("msg_offset", "station_id", "prediction")
-    run_to_end(scored.writeStream.format("parquet").option("path", table), checkpoint)
-    return spark.read.parquet(table)
 
+    def score_open() -> None:
+        rows = read_parquet_or_none(spark, landed, PARSED_STATUS_DDL)
+        if rows is None:
+            return
+        done = read_parquet_or_none(spark, scores, SCORES_DDL)
+        if done is not None:
+            rows = rows.join(done.select("status_date", "msg_offset"), ["status_date", "msg_offset"], "left_anti")
+        known = (rows.join(cap, "station_id").join(day, "status_date")
+                 .withColumn("hour_of_day", F.col("status_hour")))
+        (model.transform(known).select("msg_offset", "station_id", "prediction", "status_date")
+         .hint("rebalance", "status_date").write.mode("append").partitionBy("status_date").parquet(scores))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        append_new_status_rows(batch, landed)
+        score_open()
+
+    rows = (parse_status(_source(spark, logs_folder, "status_log", source), distinct=False)
+            .where(F.col("station_id").isNotNull() & F.col("status_date").isNotNull()))
+    run_to_end(rows.writeStream.foreachBatch(update), checkpoint)
+    score_open()
+    return spark.read.schema(SCORES_DDL).parquet(scores).drop("status_date")

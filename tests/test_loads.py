@@ -82,21 +82,30 @@ def test_station_dimension_merge_in_batches(spark, odd):
     assert_same_rows(final, odd, readings_sql.STATION_DIMENSION_UPSERT_SQL)
 
 
-def test_history_merge_in_time_order_equals_full(spark, odd):
-    info = info_rows(spark, odd)
-    cut = info.select(F.percentile_approx("msg_offset", 0.5)).first()[0]
-    early = info.where(F.col("msg_offset") <= cut)
-    # Batches arrive in log order: split on append time.
-    t_cut = early.agg(F.max("appended_at")).first()[0]
-    first = dimension.merge_history(None, info.where(F.col("appended_at") <= t_cut))
-    merged = dimension.merge_history(first, info.where(F.col("appended_at") > t_cut))
-    rerun = dimension.merge_history(merged, info)
-    full = dimension.info_history(info)
+def test_history_merged_in_any_order_equals_full(spark, odd):
+    info = info_rows(spark, odd).cache()
     cols = ["station_id", "name", "lat", "lon", "capacity", "valid_from", "valid_to", "is_current"]
-    assert sorted(rows_of_spark(merged.select(cols)), key=repr) == \
-        sorted(rows_of_spark(full.select(cols)), key=repr)
-    assert sorted(rows_of_spark(rerun.select(cols)), key=repr) == \
-        sorted(rows_of_spark(full.select(cols)), key=repr)
+    full = sorted(rows_of_spark(dimension.info_history(info).select(cols)), key=repr)
+    late = F.col("msg_offset") % 3 == 0
+    for parts in ([~late, late], [late, ~late]):
+        first = info.where(parts[0])
+        history = dimension.merge_history(None, first, first)
+        merged = dimension.merge_history(history, info.where(parts[1]), info)
+        rerun = dimension.merge_history(merged, info, info)
+        assert sorted(rows_of_spark(merged.select(cols)), key=repr) == full
+        assert sorted(rows_of_spark(rerun.select(cols)), key=repr) == full
+
+
+def test_late_message_between_two_versions(spark):
+    kind = "station_id string, name string, lat float, lon float, capacity int, appended_at timestamp, msg_offset long"
+    at = lambda hour: dt.datetime(2025, 10, 6 + hour // 24, hour % 24)
+    rows = [("s", name, 1.0, 2.0, 5, at(hour), i) for i, (name, hour) in
+            enumerate([("x", 0), ("x", 3), ("y", 30), ("z", 1)])]
+    info = spark.createDataFrame(rows, kind)
+    early = info.where("msg_offset < 3")
+    merged = dimension.merge_history(dimension.merge_history(None, early, early), info.where("msg_offset = 3"), info)
+    assert [(r.name, r.valid_from, r.valid_to) for r in merged.orderBy("valid_from").collect()] == [
+        ("x", at(0), at(1)), ("z", at(1), at(3)), ("x", at(3), at(30)), ("y", at(30), None)]
 
 
 def test_republish_round_trip(spark, odd):

@@ -147,10 +147,12 @@ def test_windowed_utilization_emits_closed_windows_like_batch(spark, odd):
     from dockstat.plans.inputs import status_rows
     got = plans.windowed_utilization_with_watermark(spark, odd)
     # Readings at the epoch itself (last_reported 0) are never later than the
-    # initial watermark, so the stream drops them as late.
-    rows = (status_rows(spark, odd).where(F.col("station_id").isNotNull())
+    # initial watermark, so the stream drops them as late, and readings from
+    # clocks that run fast are left out.
+    rows = (status_rows(spark, odd, keep_arrival=True).where(F.col("station_id").isNotNull())
             .withColumn("reported_at", epoch_to_timestamp("last_reported"))
-            .where(F.col("last_reported") > 0))
+            .where(F.col("last_reported") > 0)
+            .where(F.col("reported_at") <= F.col("appended_at") + F.expr("INTERVAL 60 SECONDS")))
     watermark = rows.agg(F.max("reported_at")).first()[0]
     batch = (rows.groupBy(F.window("reported_at", "1 hour"), "station_id")
              .agg(F.count(F.lit(1)).alias("readings"),
