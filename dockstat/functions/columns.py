@@ -109,6 +109,12 @@ def _only_element(text, kind: str) -> Column:
     return F.transform(F.array(elements), lambda found: F.when(F.size(found) == 1, found[0]))[0]
 
 
+def json_object_as_map(text) -> Column:
+    """A text that is one complete JSON object as a map of its keys to
+    VARIANT values, else NULL."""
+    return _only_element(text, "MAP<STRING, VARIANT>")
+
+
 def is_json_object(text) -> Column:
     """True when ``text`` is one complete JSON object, else false."""
     return _only_element(text, "MAP<STRING, STRING>").isNotNull()

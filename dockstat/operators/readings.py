@@ -7,7 +7,7 @@ station reading, so a reading re-sent by many polls counts once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import epoch_to_timestamp, ratio, utilization_rate, wallclock
@@ -319,3 +319,63 @@ def station_rebalancing_candidates(readings: DataFrame, stations: DataFrame,
         *cols, F.lit("full").alias("kind"), "cell_lat", "cell_lon",
         F.col("dock_donors").cast("long").alias("donors"), F.col("spare_docks").alias("spare"))
     return empty.unionByName(full)
+
+
+def _in_service(readings: DataFrame) -> DataFrame:
+    return readings.where(F.col("num_bikes_available").isNotNull() & F.col("num_docks_available").isNotNull())
+
+
+def lost_rentals_daily(readings: DataFrame) -> DataFrame:
+    """Per station and day, the rentals probably lost while no bike was there.
+
+    A reading lasts until the station's next one, at most a day.  Demand at an
+    hour of day is the bikes taken per hour in which there were some, over all
+    days; empty time at that hour loses as many.  Readings of an offline
+    station (no bikes and no docks) are left out.
+    """
+    rows = _in_service(readings).where("num_bikes_available != 0 or num_docks_available != 0")
+    lasting = (with_next(rows, "station_id", "status_date", "last_reported", ["last_reported", "num_bikes_available"])
+               .withColumn("hours", (F.col("next_last_reported") - F.col("last_reported")) / 3600.0)
+               .where("hours <= 24")
+               .select("station_id", "status_date", "status_hour", "hours",
+                       (F.col("num_bikes_available") == 0).alias("empty"),
+                       F.greatest(F.col("num_bikes_available") - F.col("next_num_bikes_available"), F.lit(0)).alias("taken")))
+    demand = (lasting.where(~F.col("empty")).groupBy("station_id", "status_hour")
+              .agg((F.sum("taken") / F.sum("hours")).alias("demand")))
+    by_hour = (lasting.groupBy("station_id", "status_date", "status_hour")
+               .agg(F.sum("hours").alias("observed"),
+                    F.sum(F.when(F.col("empty"), F.col("hours")).otherwise(0.0)).alias("without")))
+    return (by_hour.join(demand, ["station_id", "status_hour"], "left").groupBy("station_id", "status_date")
+            .agg(F.sum("observed").alias("hours_observed"), F.sum("without").alias("hours_empty"),
+                 F.sum(F.col("without") * F.coalesce("demand", F.lit(0.0))).alias("lost_rentals")))
+
+
+def network_availability_timeline(readings: DataFrame, step: int = 900, lasting: int = 86_400) -> DataFrame:
+    """The whole city's bikes and docks every quarter hour, each station
+    counted with its last reading of the past day.
+
+    A reading adds its counts at the first instant that it covers and takes
+    them back after the last, so the work follows the readings, not readings
+    times instants; only one row per instant meets in one task.
+    """
+    rows = _in_service(readings).where("last_reported > 0")
+    newest = rows.select(F.max("last_reported")).scalar()
+    until = F.least(F.coalesce(F.col("next_last_reported") - 1, F.col("last_reported") + lasting),
+                    F.col("last_reported") + lasting, newest)
+    covered = (with_next(rows, "station_id", "status_date", "last_reported", ["last_reported"])
+               .withColumns({"start": F.ceil(F.col("last_reported") / step) * step,
+                             "stop": F.floor(until / step) * step + step}).where("start < stop"))
+    bikes, docks = F.col("num_bikes_available").cast("long"), F.col("num_docks_available").cast("long")
+    values = {"stations": F.lit(1), "bikes": bikes, "docks": docks,
+              "empty_stations": ((bikes == 0) & (docks != 0)).cast("int"),
+              "full_stations": ((docks == 0) & (bikes != 0)).cast("int"),
+              "offline_stations": ((bikes == 0) & (docks == 0)).cast("int")}
+    changes = (covered.select(F.explode(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("sign")),
+                                                F.struct(F.col("stop").alias("at"), F.lit(-1).alias("sign")))).alias("c"),
+                              *[v.alias(n) for n, v in values.items()])
+               .groupBy("c.at").agg(*[F.sum(F.col(n) * F.col("c.sign")).alias(n) for n in values]))
+    order = Window.orderBy("at")
+    held = changes.select("at", F.lead("at").over(order).alias("next_at"),
+                          *[F.sum(n).over(order).cast("long").alias(n) for n in values]).where("stations > 0")
+    return (held.withColumn("at", F.explode(F.sequence("at", F.col("next_at") - step, F.lit(step).cast("long"))))
+            .select(F.timestamp_seconds("at").alias("instant"), *values))

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import dimension, quality, readings, reports
+from ..sources.feeds import weather_outlook
 from ..sources.logs import INFO_LOG, STATUS_LOG, WEATHER_LOG, read_feed_responses, read_log
+from ..sources.schemas import INFO_COLUMNS, STATUS_COLUMNS, WEATHER_COLUMNS
 from .inputs import CITY_OFFSET_HOURS, info_rows, status_rows, weather_rows
 from .loads import merge_into_history
 
@@ -191,3 +193,26 @@ def station_rebalancing_candidates(spark: SparkSession, tables_dir: str) -> Data
     """Empty or full station-hours whose map cell has spare bikes or docks."""
     return readings.station_rebalancing_candidates(_poll_dedup(spark, tables_dir),
                                                    _dimension(spark, tables_dir))
+
+
+def lost_rentals_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and day, rentals probably lost while no bike was there."""
+    return readings.lost_rentals_daily(_poll_dedup(spark, tables_dir))
+
+
+def network_availability_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole city's bikes and docks at every quarter hour."""
+    return readings.network_availability_timeline(_poll_dedup(spark, tables_dir))
+
+
+def weather_hourly_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hour-by-hour precipitation and cloud cover from the weather polls."""
+    return weather_outlook(read_feed_responses(spark, tables_dir))
+
+
+def message_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and value types that the messages of each log really carry."""
+    logs = {STATUS_LOG: STATUS_COLUMNS, INFO_LOG: INFO_COLUMNS, WEATHER_LOG: WEATHER_COLUMNS}
+    parts = [quality.message_fields(read_log(spark, tables_dir, name), known).select(F.lit(name).alias("source"), "*")
+             for name, known in logs.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import is_json_object
+from ..functions.columns import is_json_object, json_object, local_datetime
 from .schemas import STATION_RESPONSE_DDL, WEATHER_RESPONSE_DDL
 
 STATION_FEEDS = ("station_status", "station_information")
@@ -67,6 +67,34 @@ def normalize_weather(responses: DataFrame, location: str = DEFAULT_LOCATION) ->
                 cw.getField("temperature").cast("float").alias("temperature")))
 
 
+def weather_outlook(responses: DataFrame) -> DataFrame:
+    """Precipitation and cloud cover of every hour in the weather responses,
+    one row per hour: the values of the response fetched last that has the
+    hour, and how many responses have it.  Values that aren't numbers (for
+    cloud cover, whole numbers) are NULL."""
+    hourly = json_object("body", "hourly: STRUCT<time: ARRAY<VARIANT>, precipitation: VARIANT, cloudcover: VARIANT>")["hourly"]
+
+    def number(values: F.Column) -> F.Column:
+        value = F.get(F.try_variant_get(values, "$", "array<variant>"), F.col("place"))
+        kind = F.schema_of_variant(value)
+        return F.when(~kind.rlike("^(STRING|BOOLEAN|VOID|OBJECT|ARRAY)"), F.try_variant_get(value, "$", "double"))
+
+    entries = (usable(responses.where(F.col("feed") == "weather")).withColumn("hourly", hourly)
+               .select("response_id", "fetched_at", "hourly", F.posexplode("hourly.time").alias("place", "time"))
+               .withColumn("weather_timestamp", F.when(F.schema_of_variant("time") == "STRING",
+                                                       F.try_variant_get("time", "$", "string")))
+               .where(local_datetime("weather_timestamp").isNotNull())
+               .withColumns({"p": number(F.col("hourly.precipitation")), "c": number(F.col("hourly.cloudcover"))}))
+    newest = F.max_by(F.struct("p", "c", "fetched_at"), F.struct("fetched_at", "response_id", "place"))
+    clock = local_datetime("weather_timestamp")
+    return (entries.groupBy("weather_timestamp")
+            .agg(newest.alias("e"), F.countDistinct("response_id").alias("responses"))
+            .select("weather_timestamp", F.to_date(clock).alias("weather_date"), F.hour(clock).alias("weather_hour"),
+                    F.col("e.p").cast("float").alias("precipitation"),
+                    F.when(F.col("e.c") == F.floor("e.c"), F.col("e.c")).cast("int").alias("cloudiness"),
+                    F.col("e.fetched_at").alias("fetched_at"), "responses"))
+
+
 def as_messages(records: DataFrame, value_col: str, offset: F.Column) -> DataFrame:
     """Records as topic messages: ``msg_offset`` and UTF-8 ``msg_value``."""
     return records.select(offset.cast("long").alias("msg_offset"),
