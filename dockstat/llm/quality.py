@@ -107,16 +107,18 @@ class ByteNetwork:
         return self
 
 
-def learn_quality(labelled: DataFrame, sample: int = 600, sample_chars: int = 6_000) -> ByteNetwork:
-    """Train on ``labelled`` (doc_id, text, quality): up to ``sample``
-    documents of each label, of up to ``sample_chars`` characters, taken in
-    an order set by a hash.  Rows without text or quality are left out;
-    without any row the network keeps its first, random weights."""
-    rows = []
-    for label in (0, 1):
-        fit = labelled.where((F.col("quality") == label) & F.length("text").between(1, sample_chars))
-        rows += (fit.select("doc_id", "text", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-                 .limit(sample).collect())
+def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = 800, sample_chars: int = 6_000) -> ByteNetwork:
+    """Train on ``docs`` (doc_id, text) with ``labels`` (doc_id, quality):
+    up to ``sample`` documents of each label, taken in an order set by a hash,
+    of which those longer than ``sample_chars`` characters are left out.
+    Rows without text or quality don't count; without any row the network
+    keeps its first, random weights."""
+    order = F.xxhash64("doc_id"), "doc_id"
+    bad, good = (labels.where(F.col("quality") == label).select("doc_id", "quality").distinct().orderBy(*order).limit(sample)
+                 for label in (0, 1))
+    # At most twice ``sample`` small rows.
+    rows = (docs.select("doc_id", "text").join(F.broadcast(bad.unionByName(good)), "doc_id")
+            .where(F.length("text").between(1, sample_chars)).orderBy(*order, "quality", "text").collect())
     network = ByteNetwork.new()
     return network.train([r.text for r in rows], [r.quality for r in rows]) if rows else network
 

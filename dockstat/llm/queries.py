@@ -44,7 +44,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents outside the held-out third."""
     docs = _documents(spark, tables_dir).select("doc_id", "text")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "quality")
-    network = learn_quality(docs.join(labels.where(~_held_out("doc_id", 3, 1)), "doc_id"))
+    network = learn_quality(docs, labels.where(~_held_out("doc_id", 3, 1)))
     return score_quality(docs, network).select(
         "doc_id", _held_out("doc_id", 3, 1).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
