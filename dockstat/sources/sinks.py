@@ -221,10 +221,20 @@ def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | Non
 
 def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` to ``path`` unless an earlier attempt already completed
-    it (a replayed stream batch), so a replay neither repeats nor removes."""
-    if is_complete(df.sparkSession, path):
+    it (a replayed stream batch), so a replay neither repeats nor removes.
+
+    Each attempt writes to a folder of its own, which readers skip, and takes
+    its final name once it is whole; what a broken attempt left is never read.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
         return
-    writer = df.write.mode("append")
+    parent, _, _ = path.rstrip("/").rpartition("/")
+    attempt = f"{parent}/_attempt-{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(attempt)
+    fs, source = _fs(spark, attempt)
+    if not fs.rename(source, _fs(spark, path)[1]):
+        raise OSError(f"could not rename {attempt} to {path}")

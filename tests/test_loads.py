@@ -149,8 +149,9 @@ def test_write_once_skips_a_completed_batch(spark):
     from dockstat.sources import sinks
     path = job_folder(spark, "test-write-once", fresh=True)
     df = spark.range(5)
-    sinks.write_once(df, path)
-    sinks.write_once(df, path)
+    spark.range(3).write.parquet(f"{path}/_attempt-broken")  # what a lost attempt leaves
+    sinks.write_once(df, f"{path}/batch=0")
+    sinks.write_once(df, f"{path}/batch=0")
     assert spark.read.parquet(path).count() == 5
 
 
