@@ -13,7 +13,17 @@ from pyspark.sql import functions as F
 
 from .folders import new_folder, written
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Else every partition reserves megabytes for a few kilobytes of state.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # All partitions of an executor share this memory, and give it back soon
+    # after the stream has ended.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    "spark.sql.streaming.stateStore.maintenanceInterval": "10s",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -42,7 +52,8 @@ def update_digests(spark: SparkSession, table: str, work: str, digest=sha256) ->
     that was broken off goes on where it stood.
     """
     session = spark.newSession()
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    for key, value in STATE_STORE.items():
+        session.conf.set(key, value)
     # As a pattern, the path may name a file as well as a folder of files.
     pattern = f"{table[:-1]}[{table[-1]}]"
     stream = session.readStream.schema(spark.read.parquet(table).schema).parquet(pattern)
