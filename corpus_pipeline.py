@@ -30,8 +30,8 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove runs of lines that stand in an earlier document; documents of
-    which nothing is left go."""
+    """Remove passages that stand in an earlier document; documents of which
+    nothing is left go."""
     cut = remove_repeated_lines(docs, min_words=50)
     return _with_lengths(cut.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S")), docs)
 

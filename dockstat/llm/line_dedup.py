@@ -1,146 +1,178 @@
-"""Runs of lines that repeat earlier ones, found by winnowing.
-
-A window is the shortest run of lines with at least ``min_words`` words from
-a given first line on, or up to a given last line.  The smallest line hash in
-a window is its fingerprint: wherever the same passage stands again, the same
-fingerprint is chosen, so windows whose fingerprint stands at one position
-only need no further look.  The positions of the others are joined by the
-windows' full content.  Windows from each line on and up to each line extend
-a match both ways, to the first and last line of any repeated run of at least
-``min_words`` words.  All but the first of equal windows are deleted.
+"""Passages that repeat earlier ones, found by winnowing.
+
+A window is ``min_words`` words in a row.  Within it, the group of words with
+the smallest hash is its fingerprint: wherever the same window stands again,
+the same fingerprint is chosen, so windows whose fingerprint stands at one
+position only need no further look.  The others are compared by a hash of all
+their words, from each word on, so a repeated passage is found from its first
+to its last word, wherever lines begin.  All but the first of equal windows
+are deleted.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from .folders import written
 
 ODD = 0x9E3779B97F4A7C15
-WINDOWS = "doc_id long, mark long, first int, last int, position int, fingerprint long, content long"
-SCHEMA = pa.schema([("doc_id", pa.int64()), ("mark", pa.int64()), ("first", pa.int32()), ("last", pa.int32()),
-                    ("position", pa.int32()), ("fingerprint", pa.int64()), ("content", pa.int64())])
-
-
-def windows(text: str, min_words: int) -> list[np.ndarray]:
-    """First and last line of each window, the line of its fingerprint, the
-    fingerprint, and a hash of all its lines.  Blank lines don't count, nor
-    does white space around a line."""
-    lines = [(i, line) for i, line in enumerate(map(str.strip, text.split("\n"))) if line]
-    sums = np.cumsum([0] + [len(line.split()) for _, line in lines])
-    if sums[-1] < min_words:
-        return [np.empty(0, np.int64)] * 5
-    numbers = np.array([i for i, _ in lines])
-    hashes = np.fromiter((xxh3_64_intdigest(line.encode("utf-8", "replace")) for _, line in lines), np.uint64, len(lines))
-    # From each line on, as far as needed; up to each line, from as late as possible.
-    start = np.arange(np.searchsorted(sums, sums[-1] - min_words, "right"))
-    stop = np.searchsorted(sums, sums[start] + min_words)
-    end = np.arange(np.searchsorted(sums, min_words), len(lines) + 1)
-    begin = np.searchsorted(sums, sums[end] - min_words, "right") - 1
-    spans = np.unique(np.concatenate([start * len(sums) + stop, begin * len(sums) + end]))
-    start, stop = spans // len(sums), spans % len(sums)
-
-    powers, back = (np.cumprod(np.array([1] + [factor] * len(lines), np.uint64))
-                    for factor in (ODD, pow(ODD, -1, 1 << 64)))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:-1], dtype=np.uint64)])
-    content = (total[stop] - total[start]) * back[start] + (stop - start).astype(np.uint64)
-
-    chosen = _smallest(hashes, start, stop)
-    return [numbers[start], numbers[stop - 1], numbers[chosen], hashes[chosen].view(np.int64), content.view(np.int64)]
-
-
-def _smallest(values: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-    """The position of the smallest value in each range, the last of equals."""
-    # Ranges are covered by two overlapping ones whose length is a power of two.
-    level, tables = np.arange(len(values)), []
+WORD = re.compile(r"\S+")  # the same words as str.split()
+SLICE = 256  # texts read together
+
+
+class Windows:
+    """The windows of some texts, which are laid end to end."""
+
+    def __init__(self, texts: list[str], min_words: int):
+        words = [t.split() for t in texts]
+        counts = np.array([len(w) for w in words], np.int64)
+        ends = np.cumsum(counts)
+        self.begins, self.min_words = ends - counts, min_words
+        self.hashes = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(words)), np.uint64, counts.sum())
+        self.text = np.repeat(np.arange(len(texts)), counts)  # of each word
+        start = np.arange(max(0, len(self.hashes) - min_words + 1))
+        # Windows don't reach into the next text.
+        self.start = start[start + min_words <= ends[self.text[start]]]
+        group = max(1, min_words * 2 // 5)
+        self.groups = self._rolled(group)
+        self.chosen = _smallest(self.groups, min_words - group + 1)[self.start]
+
+    def _rolled(self, width: int) -> np.ndarray:
+        """A hash of the ``width`` words from each word on."""
+        powers, back = (np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(len(self.hashes), factor, np.uint64)]))
+                        for factor in (ODD, pow(ODD, -1, 1 << 64)))
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.hashes * powers[:-1], dtype=np.uint64)])
+        return (total[width:] - total[:-width]) * back[:len(total[width:])]
+
+    def fingerprints(self) -> list[np.ndarray]:
+        """Text, place and hash of each fingerprint."""
+        at = np.unique(self.chosen)
+        text = self.text[at]
+        return [text, at - self.begins[text], self.groups[at].view(np.int64)]
+
+    def contents(self, places: list[list[int]]) -> list[np.ndarray]:
+        """Text, first word and hash of the windows whose fingerprints stand
+        at the given places of each text."""
+        wanted = np.zeros(len(self.hashes) + 1, bool)
+        for begin, own in zip(self.begins, places):
+            wanted[begin + np.array(own, np.int64)] = True
+        start = self.start[wanted[self.chosen]]
+        text = self.text[start]
+        return [text, start - self.begins[text], self._rolled(self.min_words)[start].view(np.int64)]
+
+
+def _smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """The position of the smallest of ``width`` values from each place on,
+    the last of equals."""
+    at, span = np.arange(len(values)), 1
     better = lambda a, b: np.where(values[a] < values[b], a, b)
-    width, longest = 1, int((stop - start).max())
-    while width <= longest:
-        tables.append(level)
-        level = better(level[:-width], level[width:]) if len(level) > width else level[:0]
-        width *= 2
-    power = np.frexp(stop - start)[1] - 1
-    chosen = np.empty(len(start), np.int64)
-    for k, table in enumerate(tables):
-        own = power == k
-        chosen[own] = better(table[start[own]], table[stop[own] - (1 << k)])
-    return chosen
-
-
-def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Windows that repeat an earlier one: doc_id, mark (a hash of the text),
-    first and last line (from 0), and first_doc, where it stands first.
+    while span * 2 <= width:
+        at, span = better(at[:-span], at[span:]), span * 2
+    rest = width - span
+    return better(at[:len(at) - rest], at[rest:]) if len(at) > rest else at[:0]
 
-    Earlier is a smaller doc_id (missing ones first), then a smaller mark,
-    then an earlier line.
-    """
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _each(rows: DataFrame, names: tuple[str, str], found) -> DataFrame:
+    """``found(batch)`` gives a text's number and two values per row of the
+    result, which has the text's doc_id and mark, and the values as ``names``."""
+    schema = pa.schema([("doc_id", pa.int64()), ("mark", pa.int64()), (names[0], pa.int32()), (names[1], pa.int64())])
+
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, len(batch), 512):
-                own = batch.slice(i, 512)
-                each = [windows(t or "", min_words) for t in own.column(2).to_pylist()]
-                row = np.repeat(np.arange(len(own)), [len(w[0]) for w in each])
-                columns = [np.concatenate(c) for c in zip(*each)]
+            for i in range(0, len(batch), SLICE):
+                own = batch.slice(i, SLICE)
+                text, place, value = found(own)
                 yield pa.RecordBatch.from_arrays(
-                    [own.column(0).take(pa.array(row)), own.column(1).take(pa.array(row)),
-                     *(pa.array(c).cast(f.type) for c, f in zip(columns, list(SCHEMA)[2:]))], schema=SCHEMA)
+                    [own.column(0).take(pa.array(text)), own.column(1).take(pa.array(text)),
+                     pa.array(place.astype(np.int32)), pa.array(value)], schema=schema)
+
+    return rows.mapInArrow(results, f"doc_id long, mark long, {names[0]} int, {names[1]} long")
+
+
+def _same_text(doc_id: str, mark: str) -> Column:
+    return F.col("doc_id").cast("long").eqNullSafe(F.col(doc_id)) & (F.xxhash64("text") == F.col(mark))
 
+
+def repeated_windows(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """Windows that repeat an earlier one: doc_id, mark (a hash of the text),
+    start (their first word, from 0), and first_doc, where they stand first.
+
+    Earlier is a smaller doc_id (missing ones first), then a smaller mark,
+    then an earlier word.
+    """
+    texts = lambda batch: [t or "" for t in batch.column(2).to_pylist()]
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("mark"), "text")
-    every = written(rows.mapInArrow(found, WINDOWS), "line-windows")
-    place = F.struct("doc_id", "mark", "position")
-    shared = (every.groupBy("fingerprint").agg(F.min(place).alias("low"), F.max(place).alias("high"))
-              .where("low != high").select("fingerprint"))
-    joined = written(every.join(shared, "fingerprint").select("doc_id", "mark", "first", "last", "content"),
-                     "line-matches")
-    earliest = (joined.groupBy("content").agg(F.min(F.struct("doc_id", "mark", "first")).alias("earliest"),
+    every = written(_each(rows, ("place", "fingerprint"), lambda b: Windows(texts(b), min_words).fingerprints()),
+                    "fingerprints")
+    shared = every.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
+    places = (every.join(shared, "fingerprint").groupBy("doc_id", "mark").agg(F.collect_list("place").alias("places"))
+              .select(F.col("doc_id").alias("_of"), F.col("mark").alias("_mark"), "places"))
+    looked_at = (docs.select("doc_id", "text").join(places, _same_text("_of", "_mark"))
+                 .select(F.col("_of").alias("doc_id"), F.col("_mark").alias("mark"), "text", "places"))
+    joined = written(_each(looked_at, ("start", "content"),
+                           lambda b: Windows(texts(b), min_words).contents(b.column(3).to_pylist())), "windows")
+    earliest = (joined.groupBy("content").agg(F.min(F.struct("doc_id", "mark", "start")).alias("earliest"),
                                               F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    return (joined.join(earliest, "content").where(F.struct("doc_id", "mark", "first") != F.col("earliest"))
-            .select("doc_id", "mark", "first", "last", F.col("earliest.doc_id").alias("first_doc")))
+    return (joined.join(earliest, "content").where(F.struct("doc_id", "mark", "start") != F.col("earliest"))
+            .select("doc_id", "mark", "start", F.col("earliest.doc_id").alias("first_doc")))
+
+
+def without_windows(text: str, starts: np.ndarray, min_words: int) -> tuple[str, int]:
+    """``text`` without the windows that start at the given words, and the
+    number of lines that lost words.  Of the white space around a cut, one
+    side stays, with a line break if there was one."""
+    spans = np.array([m.span() for m in WORD.finditer(text)])
+    change = np.zeros(len(spans) + 1, np.int64)
+    np.add.at(change, starts, 1)
+    np.add.at(change, starts + min_words, -1)
+    gone = np.cumsum(change[:-1]) > 0
+    breaks = np.array([m.start() for m in re.finditer("\n", text)], np.int64)
+    lines = len(np.unique(np.searchsorted(breaks, spans[gone, 0])))
+    kept, at = [], 0
+    for first, end in np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2):
+        left = spans[first - 1, 1] if first else 0
+        right = spans[end, 0] if end < len(spans) else len(text)
+        before, after = text[left:spans[first, 0]], text[spans[end - 1, 1]:right]
+        use_after = end == len(spans) or (first and "\n" in after and "\n" not in before)
+        kept += [text[at:left], after if use_after else before]
+        at = right
+    return "".join(kept) + text[at:], lines
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """``docs`` without the lines of runs of at least ``min_words`` words that
-    stand earlier in the table, and with two more columns: removed_lines, and
-    first_docs, the documents where those runs stand first.
-
-    Texts without such runs stay exactly as they are, null and empty ones
-    too.  Rows that repeat both doc_id and text are treated alike.  Other
-    columns stay, except earlier ones of the two names.
+    """``docs`` without the passages of at least ``min_words`` words that
+    stand earlier in the table, and with two more columns: removed_lines, the
+    number of lines that lost words, and first_docs, the documents where those
+    passages stand first.
+
+    A passage may start and end within a line, and its white space doesn't
+    count.  Texts without such passages stay exactly as they are, null and
+    empty ones too.  Rows that repeat both doc_id and text are treated alike.
+    Other columns stay, except earlier ones of the two names.
     """
     @F.pandas_udf("struct<text:string,removed:int>")
-    def cut(text, first, last):
+    def cut(text, starts):
         import pandas as pd
 
-        kept, removed = [], []
-        for t, starts, ends in zip(text, first, last):
-            if t is None:
-                kept.append(None)
-                removed.append(0)
-                continue
-            lines = t.split("\n")
-            change = np.zeros(len(lines) + 1, np.int64)
-            np.add.at(change, starts, 1)
-            np.add.at(change, ends + 1, -1)
-            gone = np.cumsum(change[:-1]) > 0
-            kept.append("\n".join(line for line, g in zip(lines, gone) if not g))
-            removed.append(int(gone.sum()))
-        return pd.DataFrame({"text": kept, "removed": removed})
-
-    runs = (repeated_runs(docs, min_words).groupBy("doc_id", "mark")
-            .agg(F.collect_list(F.struct("first", "last")).alias("_runs"), F.collect_set("first_doc").alias("_docs"))
-            .select(F.col("doc_id").alias("_of"), F.col("mark").alias("_mark"), "_runs", "_docs"))
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_of")) & (F.xxhash64("text") == F.col("_mark"))
-    joined = docs.drop("removed_lines", "first_docs").join(runs, same, "left").drop("_of", "_mark")
+        return pd.DataFrame([(None, 0) if t is None else without_windows(t, s, min_words)
+                             for t, s in zip(text, starts)], columns=["text", "removed"])
+
+    runs = (repeated_windows(docs, min_words).groupBy("doc_id", "mark")
+            .agg(F.collect_list("start").alias("_starts"), F.collect_set("first_doc").alias("_docs"))
+            .select(F.col("doc_id").alias("_of"), F.col("mark").alias("_mark"), "_starts", "_docs"))
+    joined = docs.drop("removed_lines", "first_docs").join(runs, _same_text("_of", "_mark"), "left").drop("_of", "_mark")
     # Only texts to be cut go through Python.
-    cuts = F.col("_runs").isNotNull()
-    return (joined.withColumn("_cut", cut(F.when(cuts, F.col("text")), "_runs.first", "_runs.last"))
+    cuts = F.col("_starts").isNotNull()
+    return (joined.withColumn("_cut", cut(F.when(cuts, F.col("text")), "_starts"))
             .withColumns({"text": F.when(cuts, F.col("_cut.text")).otherwise(F.col("text")),
                           "removed_lines": F.coalesce("_cut.removed", F.lit(0)),
                           "first_docs": F.coalesce(F.array_sort("_docs"), F.array().cast("array<long>"))})
-            .drop("_runs", "_docs", "_cut"))
+            .drop("_starts", "_docs", "_cut"))

@@ -84,8 +84,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's text without the runs of 50 words or more that stand
-    in earlier lines, and the documents where they stand first."""
+    """Each document's text without the passages of 50 words or more that
+    stand earlier, and the documents where they stand first."""
     return remove_repeated_lines(_documents(spark, tables_dir).select("doc_id", "text"), min_words=50)
 
 

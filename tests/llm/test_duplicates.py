@@ -56,26 +56,39 @@ def test_repeated_lines_equal_a_search_of_all_runs(spark):
             own += source.choice(passages) if source.random() < 0.5 else [source.choice(lines + ["", "  "])]
         docs[i] = "\n".join(own)
     docs |= {100: None, 101: "", 102: "\n\n", 103: docs[5]}
+    # Passages that start and end within lines, too.
+    words = " ".join(lines).split()
+    for i in range(80, 99):
+        at = source.randrange(len(words) - 30)
+        docs[i] = f"own{i} text{i} " + " ".join(words[at:at + source.randint(8, 30)]) + f" end{i}\nlast{i}"
     first, want = {}, {}
-    for i, text in docs.items():
-        own = [(k, line.strip()) for k, line in enumerate((text or "").split("\n")) if line.strip()]
-        gone = set()
-        for a in range(len(own)):
-            for b in range(a + 1, len(own) + 1):
-                run = tuple(line for _, line in own[a:b])
-                if sum(len(line.split()) for line in run) >= 12:
-                    if run in first:
-                        gone |= {k for k, _ in own[a:b]}
-                    first.setdefault(run, i)
-        want[i] = [line for k, line in own if k not in gone]
+    for i, text in sorted(docs.items()):
+        own, gone, from_docs = (text or "").split(), set(), set()
+        for a in range(len(own) - 11):
+            run = tuple(own[a:a + 12])
+            if run in first:
+                gone |= set(range(a, a + 12))
+                from_docs.add(first[run])
+            first.setdefault(run, i)
+        want[i] = [word for k, word in enumerate(own) if k not in gone], sorted(from_docs)
     table = spark.createDataFrame([(i, t, "x") for i, t in docs.items()], "doc_id long, text string, first string")
     for r in remove_repeated_lines(table, min_words=12).collect():
-        assert [x.strip() for x in (r.text or "").split("\n") if x.strip()] == want[r.doc_id], r.doc_id
+        assert ((r.text or "").split(), r.first_docs) == want[r.doc_id], r.doc_id
         if not r.removed_lines:
             assert r.text == docs[r.doc_id]
     assert remove_repeated_lines(table.limit(0)).count() == 0
 
 
+def test_a_passage_is_cut_at_its_true_ends(spark):
+    passage = [f"p{i}" for i in range(50)]
+    one = "a b " + " ".join(passage[:20]) + "\n" + " ".join(passage[20:]) + " c\nd"
+    other = "e\n\nf " + " ".join(passage[:35]) + "\n" + " ".join(passage[35:]) + " g\nh"
+    short = "i " + " ".join(passage[1:]) + " j"
+    rows = remove_repeated_lines(spark.createDataFrame([(1, one), (2, other), (3, short)], "doc_id long, text string"))
+    assert {r.doc_id: (r.text, r.removed_lines, r.first_docs) for r in rows.collect()} == {
+        1: (one, 0, []), 2: ("e\n\nf g\nh", 2, [1]), 3: (short, 0, [])}
+
+
 def _near_copies(source):
     docs, base = {}, source.choices(WORDS, k=150)
     for i in range(60):  # one large group, whose copies resemble the first text more than each other

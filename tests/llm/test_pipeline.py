@@ -20,6 +20,8 @@ def test_stages_keep_clean_documents_and_columns(spark):
     passage, base = prose(60), prose(200)
     rows = {1: prose(80), 2: prose(30) + "\n" + passage, 3: prose(30) + "\n" + passage, 4: base, 5: base + " more", 6: None,
             7: "12 34", 8: "token = abcdefgh12 " + prose(40)}  # the token is made up
+    short = prose(45)
+    rows |= {9: short, 10: short + " more"}
     docs = spark.createDataFrame([(i, t, "en", "s", t and len(t)) for i, t in rows.items()], KIND)
     seen = []
     for name, stage in corpus_pipeline.STAGES:
@@ -28,9 +30,10 @@ def test_stages_keep_clean_documents_and_columns(spark):
         if name != "packing":
             assert docs.columns == [c.split()[0] for c in KIND.split(", ")]
     languages, lines, near, secrets, packed = seen
-    assert set(languages) == {1, 2, 3, 4, 5, 8}
+    assert set(languages) == {1, 2, 3, 4, 5, 8, 9, 10}
     assert lines[2].text == rows[2] and passage not in lines[3].text and lines[3].n_chars == len(lines[3].text)
-    assert set(near) == {1, 2, 3, 4, 8}
+    assert lines[5].text == "more" and lines[10].text == rows[10]  # passages under 50 words stay
+    assert set(near) == {1, 2, 3, 4, 5, 8, 9}
     assert secrets[8].text.startswith("[SECRET] ") and secrets[1].text == rows[1]
     library = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
     ids = library.encode(rows[1], add_special_tokens=False).ids + [0]
