@@ -4,9 +4,10 @@ Known forms are assignments to names such as ``password``, access key ids
 and long hexadecimal runs.  Beyond them, long strings without spaces are
 tested for randomness over the alphabet of their encoding: a chi-squared
 test of uniform characters, a runs test and a test of serial correlation.
-A string that passes all three is reported if it also changes between small
-letters, capitals and digits more often than names and words do; the false
-discoveries of that last test are controlled among strings of similar length,
+A string that passes all three is reported if both its characters and their
+runs of one kind (small letters, capitals, digits, marks) are far likelier in
+a random draw from its encoding than in names, words and numbers; the false
+discoveries of that comparison are controlled among strings of similar length,
 over the whole table.
 
 All work is done by Spark's own functions.
@@ -14,6 +15,8 @@ All work is done by Spark's own functions.
 
 from __future__ import annotations
 
+from math import log10
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +31,17 @@ LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ENCODINGS = ["0123456789", "0123456789abcdef", "0123456789ABCDEF", LETTERS + "234567",
              "0123456789" + LETTERS + LETTERS.lower(), "0123456789" + LETTERS + LETTERS.lower() + "+/-_"]
 PASS = 3.29         # a test fails beyond so many standard deviations (1 in 1000)
-CHANGE_RATE = 0.3   # how often names in mixed case change their kind of character
 FALSE_SHARE = 0.01  # of what is reported as random, the share that may be wording
 
+# Wording: how often a letter is one of these, shared by several languages.
+FREQUENCIES = {"eainrtso": 0.63, "ldumckhp": 0.25, "gbvfywzjxq": 0.12}
+# How often a kind of character (small, capital, digit, mark) follows another,
+# in wording with small letters and capitals, and in wording with one of them.
+MIXED = {"a": {"a": 0.8, "A": 0.1, "0": 0.05, "-": 0.05}, "A": {"a": 0.6, "A": 0.3, "0": 0.05, "-": 0.05},
+         "0": {"a": 0.1, "A": 0.1, "0": 0.7, "-": 0.1}, "-": {"a": 0.6, "A": 0.15, "0": 0.2, "-": 0.05}}
+SINGLE = {"a": {"a": 0.88, "0": 0.06, "-": 0.06}, "0": {"a": 0.15, "0": 0.75, "-": 0.1},
+          "-": {"a": 0.75, "0": 0.2, "-": 0.05}}
+
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -75,10 +86,18 @@ def _with(found: Column, **fields) -> Column:
     return F.transform(found, lambda m: F.struct(m["m"].alias("m"), *[f(m).alias(name) for name, f in fields.items()]))
 
 
+def _runs(kinds: Column, follows: dict[str, dict[str, float]]) -> Column:
+    """The power of ten of the likelihood of a string's kinds of characters;
+    the first one counts as following one of its own kind."""
+    parts = [_times(kinds, a) * log10(after[a]) for a, after in follows.items()]
+    parts += [_times(kinds, a + b) * log10(p / after[a]) for a, after in follows.items() for b, p in after.items() if a != b]
+    return sum(parts, F.lit(0.0))
+
+
 def random_looking(text: Column) -> Column:
     """Long strings without spaces, with the results of their tests: band
-    (of lengths), passed, and strength (tenths of a power of ten by which
-    wording would be unlikely to change kinds that often)."""
+    (of lengths), passed, and strength (tenths of a power of ten; wording is
+    at least that unlikely to look as random)."""
     def alphabet(value: Column) -> Column:
         own = F.lit(ENCODINGS[-1])
         for letters in reversed(ENCODINGS[:-1]):
@@ -102,32 +121,37 @@ def random_looking(text: Column) -> Column:
     found = _with(
         found, n=lambda m: m["n"], k=lambda m: m["k"], codes=codes,
         squares=lambda m: total(F.transform(characters(m["alphabet"]), lambda c: F.pow(_times(m["value"], c), F.lit(2.0)))),
-        kinds=lambda m: F.translate(m["value"], LETTERS + LETTERS.lower() + "0123456789", "A" * 26 + "a" * 26 + "0" * 10))
+        mixed=lambda m: (F.lower(m["value"]) != m["value"]) & (F.upper(m["value"]) != m["value"]),
+        kinds=lambda m: F.translate(m["value"], LETTERS + LETTERS.lower() + "0123456789+/-_", "A" * 26 + "a" * 26 + "0" * 10 + "-" * 4),
+        ranks=lambda m: F.translate(F.lower(m["value"]), "".join(FREQUENCIES),
+                                    "".join(rank * len(x) for rank, x in zip(LETTERS, FREQUENCIES))))
     found = _with(
         found, n=lambda m: m["n"], k=lambda m: m["k"], squares=lambda m: m["squares"],
         # Characters of the alphabet's lower and upper half, as - and +.
         halves=lambda m: F.array_join(F.transform(m["codes"], lambda x: F.when(x < 0, "-").otherwise("+")), ""),
         products=lambda m: total(F.zip_with(m["codes"], F.slice(m["codes"], F.lit(2), F.size(m["codes"])),
                                             lambda a, b: F.coalesce(a * b, F.lit(0.0)))),
-        changes=lambda m: sum((_times(m["kinds"], a + b) for a in "aA0" for b in "aA0" if a != b), F.lit(0.0)))
+        # The power of ten of the likelihood as wording: runs of a kind, then the characters of each kind.
+        wording=lambda m: F.when(m["mixed"], _runs(m["kinds"], MIXED)).otherwise(_runs(F.lower(m["kinds"]), SINGLE))
+        + sum((_times(m["ranks"], rank) * log10(share / len(x)) for rank, (x, share) in zip(LETTERS, FREQUENCIES.items())), F.lit(0.0))
+        - _times(m["kinds"], "0") - _times(m["kinds"], "-") * log10(4))
     found = _with(
         found, n=lambda m: m["n"], low=lambda m: _times(m["halves"], "-"),
         runs=lambda m: 1 + _times(m["halves"], "-+") + _times(m["halves"], "+-"),
         # The chi-squared value's cube root is close to normal.
         uniform=lambda m: (F.cbrt((m["k"] / m["n"] * m["squares"] - m["n"]) / (m["k"] - 1)) - 1) * F.sqrt(4.5 * (m["k"] - 1)),
         serial=lambda m: m["products"] / (F.sqrt(m["n"] - 1) * (m["k"] * m["k"] - 1) / 12),
-        z=lambda m: (m["changes"] - CHANGE_RATE * (m["n"] - 1)) / F.sqrt(CHANGE_RATE * (1 - CHANGE_RATE) * (m["n"] - 1)))
+        # Wording is at most 1 in t times t times likelier as a random draw from one of the encodings.
+        strength=lambda m: -m["n"] * F.log10(m["k"]) - log10(len(ENCODINGS)) - m["wording"])
     found = _with(
-        found, n=lambda m: m["n"], uniform=lambda m: m["uniform"], serial=lambda m: m["serial"], z=lambda m: m["z"],
+        found, n=lambda m: m["n"], uniform=lambda m: m["uniform"], serial=lambda m: m["serial"], strength=lambda m: m["strength"],
         runs=lambda m: m["runs"], expected=lambda m: 2 * m["low"] * (m["n"] - m["low"]) / m["n"] + 1)
 
     def result(m: Column) -> Column:
         spread = F.sqrt(F.greatest((m["expected"] - 1) * (m["expected"] - 2) / (m["n"] - 1), F.lit(1e-9)))
         passed = ((m["uniform"] < PASS) & (F.abs(m["runs"] - m["expected"]) < PASS * spread) & (F.abs(m["serial"]) < PASS))
-        # Tail of the normal distribution.
-        tail = F.log10(1 + F.exp(F.least(1.5976 * m["z"] + 0.070566 * F.pow(m["z"], F.lit(3.0)), F.lit(600.0))))
         return F.struct(m["m"]["start"].alias("start"), m["m"]["end"].alias("end"), F.floor(F.log2(m["n"])).cast("int").alias("band"),
-                        passed.alias("passed"), F.floor(tail * 10).cast("int").alias("strength"))
+                        passed.alias("passed"), F.floor(F.greatest(m["strength"], F.lit(0.0)) * 10).cast("int").alias("strength"))
 
     return F.transform(found, result)
 
