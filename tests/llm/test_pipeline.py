@@ -40,6 +40,13 @@ def test_stages_keep_clean_documents_and_columns(spark):
     assert set(packed) == set(near) and np.frombuffer(packed[1].ids, "<u4").tolist() == ids
 
 
+def test_near_copies_of_four_fifths_go(spark):
+    words = [f"w{i}" for i in range(200)]
+    changed = ["new" if i in (30, 75, 120, 165) else w for i, w in enumerate(words)]  # 176 of 216 sequences in common
+    rows = [(i, " ".join(w), "en", "s", 1) for i, w in enumerate([words, changed])]
+    assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, KIND), "").collect()] == [0]
+
+
 def test_no_documents(spark):
     path = new_folder(spark, "test-pipeline")
     spark.createDataFrame([], KIND).write.parquet(f"{path}/documents.parquet")
