@@ -23,8 +23,12 @@ SEQUENCE = 2048  # ids in a training sequence
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set each document's language; documents without any letter go."""
-    found = docs.withColumn("_found", language_of(F.col("text"), learn_languages(docs)))
+    """Set each document's language; documents without any letter go.  If no
+    document has a language to learn from, ``lang`` stays as it is."""
+    model = learn_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("_found", language_of(F.col("text"), model))
     return (found.where(F.col("_found.lang_pred") != UNDETERMINED)
             .withColumn("lang", F.col("_found.lang_pred")).select(docs.columns))
 

@@ -40,6 +40,13 @@ def test_stages_keep_clean_documents_and_columns(spark):
     assert set(packed) == set(near) and np.frombuffer(packed[1].ids, "<u4").tolist() == ids
 
 
+def test_documents_stay_where_no_language_is_known(spark):
+    rows = [(1, "some text"), (2, "текст"), (3, None), (4, "12 + 3!"), (5, "")]
+    docs = spark.createDataFrame([(i, t, None, "s", 1) for i, t in rows], KIND)
+    assert [(r.doc_id, r.text, r.lang) for r in corpus_pipeline.keep_languages(spark, docs, "").orderBy("doc_id").collect()] == [
+        (1, "some text", None), (2, "текст", None)]
+
+
 def test_near_copies_of_four_fifths_go(spark):
     words = [f"w{i}" for i in range(200)]
     changed = ["new" if i in (30, 75, 120, 165) else w for i, w in enumerate(words)]  # 176 of 216 sequences in common
