@@ -23,22 +23,27 @@ ID_TYPE = np.dtype("<u4")
 class WordEncoder:
     """``encode(texts)`` gives each text's ids as little-endian unsigned
     32-bit integers, the same ids as ``Tokenizer.encode(text,
-    add_special_tokens=False)``.  The strings of special tokens count as
-    ordinary text."""
+    add_special_tokens=False)``.  Texts that hold the string of a special
+    token are encoded whole."""
 
     def __init__(self, path: str, max_words: int = 1_200_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.max_words = max_words
         self.words: dict[str, bytes | bool] = {}  # False: must be encoded in its text
         self.marks: dict[str, bytes] = {}
-        self.spaces = _role_of_spaces(json.loads(self.tokenizer.to_str()))
+        config = json.loads(self.tokenizer.to_str())
+        self.spaces, self.special = _role_of_spaces(config), [token["content"] for token in config["added_tokens"]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if self.spaces is None:
             return [self._whole(t) for t in texts]
+        out = [self._whole(t) if any(token in t for token in self.special) else None for t in texts]
+        others = iter(self._by_words([t for t, ids in zip(texts, out) if ids is None]))
+        return [next(others) if ids is None else ids for ids in out]
+
+    def _by_words(self, texts: list[str]) -> list[bytes]:
         if len(self.words) > self.max_words:
             self.words.clear()
         words = self.words
@@ -95,7 +100,7 @@ def _role_of_spaces(config: dict) -> str | None:
     """"lead": a space belongs to the word after it; "dropped": spaces have
     no ids; None: unknown, so texts must be encoded whole."""
     before, normalizer = config.get("pre_tokenizer") or {}, config.get("normalizer")
-    if any(not token["special"] for token in config["added_tokens"]):
+    if any(not token["special"] or token["normalized"] for token in config["added_tokens"]):
         return None
     if before.get("type") == "ByteLevel":
         plain = before["use_regex"] and not before["add_prefix_space"] and normalizer is None

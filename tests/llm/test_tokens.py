@@ -18,7 +18,7 @@ from dockstat.llm.word_encoder import WordEncoder
 from .conftest import tokenizer
 
 TEXTS = ["", " ", "   ", "one", "one  two", "one \n two", "\n\n x", "x\n", "x \n", "it's, we'll don't!!  ", "\tq w\t e",
-         "é ﬁ é ñ", "日本語 テキスト 😀👍🏽 x", "a b   c", "<|endoftext|> x", "a\x1c b\x00c", "▁x ▁ y▁▁", "ΟΔΟΣ. ΣΑΣ",
+         "é ﬁ é ñ", "日本語 テキスト 😀👍🏽 x", "a b   c", "<|endoftext|> x <|endoftext|>b  <|startoftext|>", "a\x1c b\x00c", "▁x ▁ y▁▁", "ΟΔΟΣ. ΣΑΣ",
          "1234 56 7,8", "<s> </s> <unk> <0x0A>", "word### word!! word.", "long " * 3000]
 DOCS = "doc_id long, text string, ids string, start string"
 
@@ -31,7 +31,6 @@ def _docs(spark):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_words_encode_like_whole_texts(name):
     library = Tokenizer.from_file(tokenizer(name))
-    library.encode_special_tokens = True
     encoder = WordEncoder(tokenizer(name), max_words=20)
     assert encoder.spaces
     for _ in range(2):  # the second time from memory
@@ -57,7 +56,6 @@ def test_token_shards_round_trip(spark):
     write_token_shards(_docs(spark), path, tokenizer("byte_bpe_50k.json"), shard_tokens=50)
     rows = read_token_shards(spark, path).orderBy("start").collect()
     library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
-    library.encode_special_tokens = True
     want = sorted(((i is not None, i or 0), library.encode(t or "", add_special_tokens=False).ids + [0])
                   for i, t, *_ in _docs(spark).collect())
     assert [r.doc_id for r in rows] == [i if known else None for (known, i), _ in want]
@@ -90,7 +88,6 @@ def test_fullest_bin_is_the_best_combination():
 def test_packed_documents_are_whole(spark, buffered):
     rows = pack_documents(_docs(spark), tokenizer("word_bpe_49k.json"), capacity=32, buffered=buffered).collect()
     library = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
-    library.encode_special_tokens = True
     sequences, documents = {}, {}
     for r in rows:
         assert r.length == len(r.ids) // 4 and r.start == 32 * r.piece
