@@ -137,15 +137,19 @@ class LanguageModel:
 def learn_languages(labelled: DataFrame, sample_chars: int = 24_000, sample_docs: int = 60) -> LanguageModel:
     """Learn from ``labelled`` (doc_id, text, lang): per language, up to
     ``sample_docs`` documents in an order set by a hash, together up to
-    ``sample_chars`` characters.  Longer documents aren't sampled.  Rows
-    without text or lang are left out; with no others, the model knows no
-    language and every text is "und"."""
-    fit = labelled.where(F.col("lang").isNotNull() & F.length("text").between(1, sample_chars))
+    ``sample_chars`` characters.  Of a document longer than that, an excerpt
+    of an eighth of it counts, from a place set by the hash.  Rows without
+    text or lang are left out; with no others, the model is None and every
+    text is "und"."""
+    fit = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (fit.select("lang", "doc_id").withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= sample_docs))
     # At most sample_docs rows a language.
-    rows = fit.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"])
+    size, part = F.length("text"), sample_chars // 8
+    start = F.pmod(F.xxhash64("doc_id"), size - part + 1).cast("int") + 1
+    excerpt = F.when(size > sample_chars, F.substring("text", start, F.lit(part))).otherwise(F.col("text"))
+    rows = fit.select("doc_id", "lang", excerpt.alias("text")).join(F.broadcast(chosen), ["doc_id", "lang"])
     samples: dict[str, str] = {}
     for row in rows.select("lang", "place", "text").sort("lang", "place", "text").collect():
         have = samples.setdefault(row.lang, "")
