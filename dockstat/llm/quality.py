@@ -110,15 +110,18 @@ class ByteNetwork:
 def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = 800, sample_chars: int = 6_000) -> ByteNetwork:
     """Train on ``docs`` (doc_id, text) with ``labels`` (doc_id, quality):
     up to ``sample`` documents of each label, taken in an order set by a hash,
-    of which those longer than ``sample_chars`` characters are left out.
+    of which longer ones count with an excerpt of ``sample_chars`` characters,
+    from a place set by the hash.
     Rows without text or quality don't count; without any row the network
     keeps its first, random weights."""
     order = F.xxhash64("doc_id"), "doc_id"
     bad, good = (labels.where(F.col("quality") == label).select("doc_id", "quality").distinct().orderBy(*order).limit(sample)
                  for label in (0, 1))
+    size = F.length("text")
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(size - sample_chars, F.lit(0)) + 1).cast("int") + 1
     # At most twice ``sample`` small rows.
-    rows = (docs.select("doc_id", "text").join(F.broadcast(bad.unionByName(good)), "doc_id")
-            .where(F.length("text").between(1, sample_chars)).orderBy(*order, "quality", "text").collect())
+    rows = (docs.where(size > 0).select("doc_id", F.substring("text", start, F.lit(sample_chars)).alias("text"))
+            .join(F.broadcast(bad.unionByName(good)), "doc_id").orderBy(*order, "quality", "text").collect())
     network = ByteNetwork.new()
     return network.train([r.text for r in rows], [r.quality for r in rows]) if rows else network
 
