@@ -20,8 +20,10 @@ from .line_dedup import remove_repeated_lines
 from .near_dedup import near_duplicates
 from .neighbours import nearest_neighbours
 from .packing import pack_documents
+from .phrases import find_phrases, first_phrases
 from .pieces import encode_pieces
 from .quality import learn_quality, score_quality
+from .resharding import reshard
 from .secrets import KINDS, spans_as_text, with_secret_spans
 from .token_index import read_token_shards, write_token_shards
 
@@ -118,3 +120,19 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     packed = pack_documents(_documents(spark, tables_dir), _tokenizer("word_bpe_49k.json"), 2048)
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "sequence_id", "offset")
+
+
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's first 2000 phrases of two or three words."""
+    found = find_phrases(_documents(spark, tables_dir), min_count=10, max_words=3, min_share=50)
+    return first_phrases(found, 2000).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's place after the table's files became 16 shards with
+    equal numbers of documents, with the size and a checksum of its text."""
+    placed = reshard(spark, f"{tables_dir}/documents.parquet", new_folder(spark, "shards"), 16)
+    text = F.coalesce("text", F.lit(""))
+    return placed.select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
