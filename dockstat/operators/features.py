@@ -20,11 +20,14 @@ TRAINING_COLUMNS = [*FEATURES, LABEL, "station_id", "name"]
 NEXT_VALUES = ["utilization_rate", "temperature", "wind_speed", "cloudiness"]
 
 
-def label_with_next(snapshot: DataFrame, order: list, hour_index: str | None = None) -> DataFrame:
+def label_with_next(snapshot: DataFrame, order: list, hour_index: str | None = None,
+                    keep_times: bool = False) -> DataFrame:
     """Pair each snapshot row with its station's next row under ``order``.
 
     Keeps rows whose next row exists and has a utilization; with
-    ``hour_index`` the next row must also lie exactly one hour later.  The
+    ``hour_index`` the next row must also lie exactly one hour later.
+    ``keep_times`` adds ``label_date``, the next row's date, and ``now``, the
+    row's own utilization.  The
     window is per station over snapshot rows (one per day or hour), so a
     station's message volume does not enlarge it.
     """
@@ -36,6 +39,9 @@ def label_with_next(snapshot: DataFrame, order: list, hour_index: str | None = N
             F.lead(F.lit(1)).over(w).isNotNull().alias("_has_next")]
     if hour_index:
         cols.append((F.lead(hour_index).over(w) == F.col(hour_index) + 1).alias("_next_hour"))
+    times = ["label_date", "now"] if keep_times else []
+    if keep_times:
+        cols += [F.lead("status_date").over(w).alias("label_date"), F.col("utilization_rate").alias("now")]
     paired = snapshot.select(*cols)
     keep = F.col("_has_next") & F.col("next_utilization_rate").isNotNull()
     if hour_index:
@@ -46,7 +52,7 @@ def label_with_next(snapshot: DataFrame, order: list, hour_index: str | None = N
         F.col("next_cloudiness").alias("cloudiness"),
         "hour_of_day", "capacity",
         F.col("next_utilization_rate").alias("utilization_rate"),
-        "station_id", "name")
+        "station_id", "name", *times)
 
 
 def training_set(status: DataFrame, info: DataFrame, weather: DataFrame) -> DataFrame:
@@ -83,10 +89,11 @@ def training_set_dedup_info(status: DataFrame, info: DataFrame, weather: DataFra
     return label_with_next(snap, ["last_updated", "info_offset"])
 
 
-def training_set_hourly_grain(status: DataFrame, info: DataFrame,
-                              weather: DataFrame) -> DataFrame:
+def training_set_hourly_grain(status: DataFrame, info: DataFrame, weather: DataFrame,
+                              keep_times: bool = False) -> DataFrame:
     """Labelled rows at hourly grain: the last reading of each station-hour,
-    labelled with the station's reading of the following hour."""
+    labelled with the station's reading of the following hour.
+    ``keep_times`` is that of :func:`label_with_next`."""
     hourly = reports.latest_per_group(
         status, ["station_id", "status_date", "status_hour"],
         [F.col("last_reported").desc_nulls_last(), F.col("msg_offset").desc()])
@@ -95,7 +102,7 @@ def training_set_hourly_grain(status: DataFrame, info: DataFrame,
                                           carry=("last_reported",))
     # Rows with a date have a valid epoch, whose whole hours number the hours.
     snap = snap.withColumn("_hour_index", F.floor(F.col("last_reported") / 3600))
-    return label_with_next(snap, ["last_updated", "info_offset"], hour_index="_hour_index")
+    return label_with_next(snap, ["last_updated", "info_offset"], "_hour_index", keep_times)
 
 
 def complete_rows_flag():

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import features, forecast
+from ..operators import evaluation, features, forecast, reports
+from ..operators.dimension import merge_dimension
 from ..session import keyed_folder, run_folder
 from ..sources import sinks
 from .inputs import info_rows, status_rows, weather_rows
@@ -56,10 +57,10 @@ def split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 MODEL_ROOT = "forecast/model"
 
 
-def save_model(spark: SparkSession, model, tables_dir: str) -> str:
+def save_model(spark: SparkSession, model, tables_dir: str, root: str = MODEL_ROOT) -> str:
     """Save a fitted pipeline in a new folder for its input folder and mark
     the save complete; returns the folder."""
-    path = run_folder(spark, MODEL_ROOT, tables_dir)
+    path = run_folder(spark, root, tables_dir)
     forecast.save(model, f"{path}/pipeline")
     spark.createDataFrame([("saved",)], "state string").coalesce(1) \
         .write.mode("errorifexists").text(f"{path}/saved")
@@ -158,3 +159,46 @@ def prediction_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = run_folder(spark, "forecast/predictions", tables_dir)
     export_predictions(ForestRun(spark, tables_dir).predictions(), path)
     return sinks.read_csv(spark, path, PREDICTION_SCHEMA)
+
+
+def _hourly_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = features.training_set_hourly_grain(*_inputs(spark, tables_dir), keep_times=True)
+    return sinks.cut_lineage(features.complete_rows(rows))
+
+
+def forecast_backtest_job(spark: SparkSession, tables_dir: str, min_dates: int = 7) -> DataFrame:
+    """Test the forecast on each day by a model trained on earlier days only."""
+    return evaluation.backtest(_hourly_rows(spark, tables_dir).where("now is not null"), min_dates)
+
+
+def day_ahead_forecast_job(spark: SparkSession, tables_dir: str, base_date=None) -> DataFrame:
+    """Forecast every station's hours of the day after ``base_date`` (default:
+    the last day with status and full weather), save the model and write the
+    forecast to a table."""
+    status, info, weather = _inputs(spark, tables_dir)
+    daily = (reports.daily_weather(weather)
+             .where("avg_temperature is not null and avg_wind_speed is not null and avg_cloudiness is not null")
+             .join(status.select(F.col("status_date").alias("weather_date")).distinct(), "weather_date", "left_semi"))
+    if base_date is not None:
+        daily = daily.where(F.col("weather_date") == F.lit(base_date).cast("date"))
+    last = daily.orderBy(F.desc("weather_date")).first()
+    rows = _hourly_rows(spark, tables_dir)
+    if last is None or rows.isEmpty():
+        return spark.createDataFrame([], evaluation.DAY_AHEAD_DDL)
+    model = forecast.train(rows)
+    save_model(spark, model, tables_dir, "forecast/day_ahead_model")
+    table = evaluation.day_ahead(model, merge_dimension(None, info), last)
+    path = run_folder(spark, "forecast/day_ahead", tables_dir)
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
+def forecast_tuning_job(spark: SparkSession, tables_dir: str, trees: tuple[int, ...] = (20, 60),
+                        depths: tuple[int, ...] = (3, 5, 8)) -> DataFrame:
+    """Choose the forest's settings by cross-validation over stations and save
+    the best model."""
+    rows = sinks.cut_lineage(hash_train_test_split(spark, tables_dir))
+    scores, best = evaluation.tune(rows, trees, depths)
+    if best is not None:
+        save_model(spark, best, tables_dir, "forecast/tuned_model")
+    return scores

@@ -4,10 +4,10 @@ a station's whole history where the Spark plans split the work by day)."""
 
 from ..sources.parse_sql import with_parsed
 
-_U = ("CAST(num_bikes_available AS DOUBLE) / "
+UTILIZATION = ("CAST(num_bikes_available AS DOUBLE) / "
       "NULLIF(CAST(num_bikes_available AS BIGINT) + num_docks_available, 0)")
 
-_R = """
+READINGS_CTE = """
 , R AS (
   SELECT station_id, last_reported, status_date, status_hour, num_bikes_available,
          num_docks_available, num_ebikes_available, num_bikes_disabled, num_docks_disabled,
@@ -19,7 +19,7 @@ _R = """
         FROM S WHERE station_id IS NOT NULL AND status_date IS NOT NULL)
   WHERE rn = 1)"""
 
-_DIM = """
+DIMENSION_CTE = """
 , DIM AS (
   SELECT station_id, name, lat, lon, capacity, appended_at AS updated_at, msg_offset
   FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY station_id
@@ -30,7 +30,7 @@ _DAILY = """
 , D AS (SELECT weather_date, AVG(temperature) AS avg_temperature,
                MAX(precipitation) AS max_precipitation FROM W GROUP BY weather_date)"""
 
-STATUS_POLL_DEDUP_SQL = with_parsed(_R + "\nSELECT * FROM R")
+STATUS_POLL_DEDUP_SQL = with_parsed(READINGS_CTE + "\nSELECT * FROM R")
 
 WEATHER_READINGS_DEDUP_SQL = with_parsed("""
 SELECT timestamp, weather_date, weather_hour, temperature, wind_speed, precipitation,
@@ -42,14 +42,14 @@ FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY timestamp
 
 STATION_DAILY_PROFILE_SQL = with_parsed(f"""
 SELECT station_id, status_date, COUNT(*) AS messages,
-       COUNT(DISTINCT last_reported) AS readings, AVG({_U}) AS avg_utilization,
+       COUNT(DISTINCT last_reported) AS readings, AVG({UTILIZATION}) AS avg_utilization,
        MIN(num_bikes_available) AS min_bikes, MAX(num_bikes_available) AS max_bikes,
        MIN(last_updated) AS first_update, MAX(last_updated) AS last_update
 FROM S WHERE station_id IS NOT NULL AND status_date IS NOT NULL
 GROUP BY station_id, status_date""")
 
-STATION_HOURLY_UTILIZATION_PROFILE_SQL = with_parsed(_R + f"""
-SELECT station_id, status_hour, COUNT(*) AS readings, AVG({_U}) AS avg_utilization
+STATION_HOURLY_UTILIZATION_PROFILE_SQL = with_parsed(READINGS_CTE + f"""
+SELECT station_id, status_hour, COUNT(*) AS readings, AVG({UTILIZATION}) AS avg_utilization
 FROM R GROUP BY station_id, status_hour""")
 
 SYSTEM_DAILY_LATEST_TOTALS_SQL = with_parsed("""
@@ -63,7 +63,7 @@ SELECT status_date, COUNT(*) AS stations,
          / NULLIF(SUM(num_bikes_available) + SUM(num_docks_available), 0) AS system_utilization
 FROM L WHERE station_id IS NOT NULL AND status_date IS NOT NULL GROUP BY status_date""")
 
-STATION_NET_FLOW_HOURLY_SQL = with_parsed(_R + """
+STATION_NET_FLOW_HOURLY_SQL = with_parsed(READINGS_CTE + """
 SELECT station_id, status_date, status_hour, COUNT(*) AS changes,
        CAST(SUM(CASE WHEN change > 0 THEN change ELSE 0 END) AS BIGINT) AS bikes_returned,
        CAST(SUM(CASE WHEN change < 0 THEN -change ELSE 0 END) AS BIGINT) AS bikes_taken
@@ -73,7 +73,7 @@ FROM (SELECT *, num_bikes_available - LAG(num_bikes_available) OVER (
 WHERE change IS NOT NULL
 GROUP BY station_id, status_date, status_hour""")
 
-EMPTY_STATION_EPISODES_SQL = with_parsed(_R + """
+EMPTY_STATION_EPISODES_SQL = with_parsed(READINGS_CTE + """
 , Q AS (SELECT station_id, last_reported, num_bikes_available = 0 AS is_empty,
                ROW_NUMBER() OVER (PARTITION BY station_id ORDER BY last_reported) AS pos
         FROM R WHERE num_bikes_available IS NOT NULL),
@@ -85,21 +85,21 @@ SELECT E.station_id, to_timestamp(E.s) AS started, to_timestamp(Q.last_reported)
        E.readings
 FROM E LEFT JOIN Q ON Q.station_id = E.station_id AND Q.pos = E.last_pos + 1""")
 
-EMPTY_FULL_STATION_SHARE_SQL = with_parsed(_R + """
+EMPTY_FULL_STATION_SHARE_SQL = with_parsed(READINGS_CTE + """
 SELECT station_id, status_date, COUNT(*) AS readings,
        AVG(CASE WHEN num_bikes_available = 0 THEN 1.0 ELSE 0.0 END) AS empty_share,
        AVG(CASE WHEN num_docks_available = 0 THEN 1.0 ELSE 0.0 END) AS full_share
 FROM R WHERE num_bikes_available IS NOT NULL AND num_docks_available IS NOT NULL
 GROUP BY station_id, status_date""")
 
-DISABLED_EQUIPMENT_DAILY_SQL = with_parsed(_R + """
+DISABLED_EQUIPMENT_DAILY_SQL = with_parsed(READINGS_CTE + """
 SELECT station_id, status_date, COUNT(*) AS readings,
        COUNT(*) FILTER (WHERE num_bikes_disabled > 0 OR num_docks_disabled > 0)
          AS readings_with_disabled,
        MAX(num_bikes_disabled) AS max_bikes_disabled, MAX(num_docks_disabled) AS max_docks_disabled
 FROM R GROUP BY station_id, status_date""")
 
-EBIKE_SHARE_BY_HOUR_SQL = with_parsed(_R + """
+EBIKE_SHARE_BY_HOUR_SQL = with_parsed(READINGS_CTE + """
 SELECT status_date, status_hour, COUNT(*) AS readings,
        CAST(SUM(num_bikes_available) AS BIGINT) AS bikes,
        CAST(SUM(num_ebikes_available) AS BIGINT) AS ebikes,
@@ -108,22 +108,22 @@ SELECT status_date, status_hour, COUNT(*) AS readings,
 FROM R WHERE num_bikes_available IS NOT NULL AND num_ebikes_available IS NOT NULL
 GROUP BY status_date, status_hour""")
 
-UTILIZATION_BY_AREA_SQL = with_parsed(_R + _DIM + f"""
+UTILIZATION_BY_AREA_SQL = with_parsed(READINGS_CTE + DIMENSION_CTE + f"""
 SELECT CAST(floor(CAST(DIM.lat AS DOUBLE) * 100) AS INTEGER) AS cell_lat,
        CAST(floor(CAST(DIM.lon AS DOUBLE) * 100) AS INTEGER) AS cell_lon,
        R.status_date, COUNT(DISTINCT R.station_id) AS stations, COUNT(*) AS readings,
-       AVG({_U}) AS avg_utilization
+       AVG({UTILIZATION}) AS avg_utilization
 FROM R JOIN DIM ON R.station_id = DIM.station_id
-WHERE DIM.lat IS NOT NULL AND DIM.lon IS NOT NULL AND {_U} IS NOT NULL
+WHERE DIM.lat IS NOT NULL AND DIM.lon IS NOT NULL AND {UTILIZATION} IS NOT NULL
 GROUP BY 1, 2, 3""")
 
-UTILIZATION_BY_WEATHER_BAND_SQL = with_parsed(_R + _DAILY + f"""
+UTILIZATION_BY_WEATHER_BAND_SQL = with_parsed(READINGS_CTE + _DAILY + f"""
 SELECT CAST(floor(D.avg_temperature / 5) * 5 AS INTEGER) AS band,
        COALESCE(D.max_precipitation > 0, false) AS is_wet,
-       COUNT(*) AS readings, AVG({_U}) AS avg_utilization,
+       COUNT(*) AS readings, AVG({UTILIZATION}) AS avg_utilization,
        COUNT(DISTINCT station_id) AS stations
 FROM R JOIN D ON R.status_date = D.weather_date
-WHERE {_U} IS NOT NULL AND D.avg_temperature IS NOT NULL
+WHERE {UTILIZATION} IS NOT NULL AND D.avg_temperature IS NOT NULL
 GROUP BY 1, 2""")
 
 DUPLICATE_MESSAGE_REPORT_SQL = """
@@ -161,7 +161,7 @@ FROM S WHERE station_id IS NOT NULL
   AND station_id NOT IN (SELECT station_id FROM I WHERE station_id IS NOT NULL)
 GROUP BY station_id""")
 
-STATIONS_WITHOUT_STATUS_SQL = with_parsed(_DIM + """
+STATIONS_WITHOUT_STATUS_SQL = with_parsed(DIMENSION_CTE + """
 SELECT c.station_id, DIM.name, DIM.capacity, c.info_messages
 FROM (SELECT station_id, COUNT(*) AS info_messages FROM I
       WHERE station_id IS NOT NULL
@@ -177,7 +177,7 @@ SELECT station_id, to_timestamp(m) AS last_seen,
 FROM M, T
 WHERE m IS NULL OR (epoch_us(t) - m * 1000000) / 3.6e9 > 24""")
 
-CAPACITY_MISMATCH_REPORT_SQL = with_parsed(_DIM + """
+CAPACITY_MISMATCH_REPORT_SQL = with_parsed(DIMENSION_CTE + """
 SELECT S.station_id, status_date, COUNT(*) AS compared,
        COUNT(*) FILTER (WHERE d <> 0) AS mismatched,
        CAST(MAX(abs(d)) AS INTEGER) AS max_abs_difference
@@ -215,13 +215,13 @@ APPROX_ACTIVE_STATIONS_EXACT_SQL = with_parsed("""
 SELECT status_date, status_hour, COUNT(DISTINCT station_id) AS approx_active_stations
 FROM S WHERE station_id IS NOT NULL GROUP BY status_date, status_hour""")
 
-STATION_DIMENSION_UPSERT_SQL = with_parsed(_DIM + """
+STATION_DIMENSION_UPSERT_SQL = with_parsed(DIMENSION_CTE + """
 SELECT station_id, name, lat, lon, capacity, updated_at, msg_offset FROM DIM""")
 
-WEEKDAY_HOUR_UTILIZATION_SQL = with_parsed(_R + f"""
+WEEKDAY_HOUR_UTILIZATION_SQL = with_parsed(READINGS_CTE + f"""
 SELECT CAST(dayofweek(t) + 1 AS INTEGER) AS day_of_week, CAST(hour(t) AS INTEGER) AS hour_of_day,
        COUNT(*) AS readings, COUNT(DISTINCT station_id) AS stations, AVG(u) AS avg_utilization
-FROM (SELECT station_id, {_U} AS u,
+FROM (SELECT station_id, {UTILIZATION} AS u,
              TIMESTAMP '1970-01-01' + (last_reported - 14400) * INTERVAL 1 SECOND AS t FROM R)
 WHERE u IS NOT NULL GROUP BY 1, 2""")
 
@@ -236,7 +236,7 @@ SELECT station_id, status_date, COUNT(*) AS messages, COUNT(is_renting) AS renti
 FROM S WHERE station_id IS NOT NULL AND status_date IS NOT NULL
 GROUP BY station_id, status_date""")
 
-EMPTY_FULL_MINUTES_DAILY_SQL = with_parsed(_R + """
+EMPTY_FULL_MINUTES_DAILY_SQL = with_parsed(READINGS_CTE + """
 SELECT station_id, status_date, COUNT(*) AS readings, SUM(m) AS observed_minutes,
        SUM(CASE WHEN num_bikes_available = 0 THEN m ELSE 0.0 END) AS empty_minutes,
        SUM(CASE WHEN num_docks_available = 0 THEN m ELSE 0.0 END) AS full_minutes
@@ -281,7 +281,7 @@ SELECT msg_offset,
          is_returning := is_returning)) AS VARCHAR)) AS msg_value
 FROM S WHERE station_id IS NOT NULL AND status_date IS NOT NULL""")
 
-STATION_REBALANCING_CANDIDATES_SQL = with_parsed(_R + _DIM + """
+STATION_REBALANCING_CANDIDATES_SQL = with_parsed(READINGS_CTE + DIMENSION_CTE + """
 , H AS (
   SELECT R.station_id, R.status_date, R.status_hour, R.num_bikes_available AS bikes,
          R.num_docks_available AS docks,

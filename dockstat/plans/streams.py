@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import dimension, forecast, reports
 from ..session import keyed_folder
-from ..streaming import streams
+from ..streaming import boards, streams
 from .forecast import ForestRun, latest_model_folder, save_model
 from .inputs import info_rows, weather_rows
 
@@ -88,3 +88,14 @@ def stream_scoring_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _folders(spark, "status_scoring", tables_dir)
     return streams.score_status_stream(spark, tables_dir, model, stations, daily, out, ckpt) \
         .select("msg_offset", "station_id", F.col("prediction").cast("double"))
+
+
+def live_station_board_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every station's newest counts, name and capacity, kept up to date from
+    the landing feed responses."""
+    return boards.station_board(spark, tables_dir, *_folders(spark, "station_board", tables_dir))
+
+
+def station_outages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations' outages, kept up to date while status messages arrive."""
+    return boards.station_outages(spark, tables_dir, *_folders(spark, "station_outages", tables_dir))

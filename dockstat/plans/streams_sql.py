@@ -47,3 +47,14 @@ SELECT response_id, 'Port Aldwin' AS location_name,
        {_number('$.current_weather.windspeed', 'FLOAT')} AS wind_speed,
        {_number('$.current_weather.temperature', 'FLOAT')} AS temperature
 FROM V"""
+
+STATION_OUTAGES_SQL = with_parsed("""
+, O AS (SELECT DISTINCT station_id, last_reported FROM S
+        WHERE station_id IS NOT NULL AND status_date IS NOT NULL
+          AND (is_installed = 0 OR is_renting = 0 OR is_returning = 0)),
+G AS (SELECT *, CASE WHEN last_reported - LAG(last_reported) OVER w <= 3600 THEN 0 ELSE 1 END AS begins
+      FROM O WINDOW w AS (PARTITION BY station_id ORDER BY last_reported)),
+N AS (SELECT *, SUM(begins) OVER (PARTITION BY station_id ORDER BY last_reported) AS outage FROM G)
+SELECT station_id, to_timestamp(MIN(last_reported)) AS started, to_timestamp(MAX(last_reported)) AS last_seen,
+       COUNT(*) AS readings
+FROM N GROUP BY station_id, outage""")

@@ -26,15 +26,16 @@ def usable(responses: DataFrame) -> DataFrame:
     return responses.where((F.col("http_status") == 200) & is_json_object(F.col("body")))
 
 
-def flatten_station_feed(responses: DataFrame) -> DataFrame:
+def flatten_station_feed(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per ``data.stations`` element of usable station responses:
     ``response_id``, ``feed``, ``element_index`` (0-based) and
-    ``station_record``, the element's JSON text with all keys kept."""
+    ``station_record``, the element's JSON text with all keys kept, after the
+    response's columns ``keep``."""
     stations = F.from_json("body", STATION_RESPONSE_DDL).getField("data").getField("stations")
     return (usable(responses.where(F.col("feed").isin(*STATION_FEEDS)))
-            .select("response_id", "feed", F.posexplode(stations).alias("element_index",
-                                                                        "station_record"))
-            .select("response_id", "feed", F.col("element_index").cast("int"),
+            .select(*keep, "response_id", "feed", F.posexplode(stations).alias("element_index",
+                                                                               "station_record"))
+            .select(*keep, "response_id", "feed", F.col("element_index").cast("int"),
                     F.to_json("station_record").alias("station_record")))
 
 
