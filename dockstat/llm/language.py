@@ -12,7 +12,6 @@ and whether a new phrase starts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 BLOCK = 256          # symbols parsed in one piece
 STEP_CHARS = 1 << 21  # of texts parsed together
 PHRASE = np.uint32(1 << 31)
@@ -129,7 +127,7 @@ class LanguageModel:
         costs = self.costs(texts)
         best = costs.argmin(axis=1)
         share = 1 / np.exp2(np.maximum(costs.min(axis=1, keepdims=True) - costs, -1000)).sum(axis=1)
-        clear = [bool(LETTER.search(t)) for t in texts]
+        clear = [any(map(str.isalpha, t)) for t in texts]
         return ([self.languages[b] if c else UNDETERMINED for b, c in zip(best, clear)],
                 [float(s) if c else 0.0 for s, c in zip(share, clear)])
 

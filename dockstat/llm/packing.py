@@ -1,8 +1,9 @@
 """Packing documents into training sequences of a fixed length, by minimum
 bin slack: for each sequence, the fullest combination of the lengths at hand.
 
-Each task packs the documents of its own input split while it encodes them,
-so nothing is shuffled; a split leaves at most a few sequences unfilled.
+Each task packs the documents of its own input split while it encodes them.
+Only the few pieces that leave a sequence unfilled are shuffled, to be packed
+with those of other tasks.
 """
 
 from __future__ import annotations
@@ -16,14 +17,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .word_encoder import ID_TYPE, word_encoder
+from .folders import written
+from .word_encoder import ID_TYPE, slices, word_encoder
 
 PIECES = ("doc_id long, piece int, start long, length long, ids binary, "
           "sequence_id long, offset long")
 SCHEMA = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
                     ("length", pa.int64()), ("ids", pa.binary()), ("sequence_id", pa.int64()),
                     ("offset", pa.int64())])
-SLICE = 256  # texts encoded at a time
+SECOND_PASS = 1 << 62  # first number of the sequences that several tasks share
 
 
 def fullest(counts: dict[int, int], capacity: int) -> list[int]:
@@ -74,54 +76,71 @@ def pack(lengths: list[int], capacity: int) -> list[list[int]]:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0,
-                   buffered: int = 1 << 23) -> DataFrame:
+                   buffered: int = 1 << 21) -> DataFrame:
     """One row per piece of ``docs`` (doc_id, text): its place in its
     document, its ids (little-endian unsigned 32-bit), and its sequence and
     offset there.
 
     Every document's ids are followed by ``end_id``; only documents longer
     than ``capacity`` are cut.  A task packs whenever it holds ``buffered``
-    ids, and keeps what lies in unfilled sequences (up to half as many ids) for
-    the next time.  A null text is empty, repeated and missing doc_ids are packed like others, and
-    an empty table gives no rows.  Other columns are ignored.
+    ids.  What it can't fill a sequence with is packed once more together with
+    that of all other tasks, so splits don't matter.  A null text is empty,
+    repeated and missing doc_ids are packed like others, and an empty table
+    gives no rows.  Other columns are ignored.
     """
     width = capacity * ID_TYPE.itemsize
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         encoder, end = word_encoder(tokenizer), np.array([end_id], ID_TYPE).tobytes()
-        sequence, held, size = TaskContext.get().partitionId() << 32, [], 0
-
-        def packed(last: bool):
-            nonlocal sequence, held, size
-            done, kept, spare = [], [], buffered // 2 * ID_TYPE.itemsize
-            for own in pack([len(x[3]) // 4 for x in held], capacity):
-                rows = [held[i] for i in own]
-                filled = sum(len(x[3]) for x in rows)
-                if not last and filled < width and filled <= spare:
-                    kept += rows
-                    spare -= filled
-                    continue
-                offset = 0
-                for doc, piece, start, ids in rows:
-                    done.append((doc, piece, start, len(ids) // 4, ids, sequence, offset))
-                    offset += len(ids) // 4
-                sequence += 1
-            held, size = kept, sum(len(x[3]) for x in kept) // 4
-            for i in range(0, len(done), 4096):
-                columns = zip(*done[i:i + 4096])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, f.type) for c, f in zip(columns, SCHEMA)], schema=SCHEMA)
-
         for batch in batches:
-            for i in range(0, len(batch), SLICE):
-                own = batch.slice(i, SLICE).to_pydict()
+            for part in slices(batch):
+                own = part.to_pydict()
                 for doc, ids in zip(own["doc_id"], encoder.encode([t or "" for t in own["text"]])):
                     ids += end
-                    held += [(doc, k, k * capacity, ids[at:at + width])
-                             for k, at in enumerate(range(0, len(ids), width))]
-                    size += len(ids) // 4
-                if size >= buffered:
-                    yield from packed(last=False)
-        yield from packed(last=True)
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, PIECES)
+                    for k, at in enumerate(range(0, len(ids), width)):
+                        yield doc, k, k * capacity, ids[at:at + width]
+
+    def left_over(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            yield from zip(*[batch[c].to_pylist() for c in ("doc_id", "piece", "start", "ids")])
+
+    first = written(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        lambda batches: _sequences(encoded(batches), capacity, buffered, 0, False), PIECES), "packed")
+    open_pieces = first.where("sequence_id is null")
+    tasks = 1 + (open_pieces.agg(F.sum("length")).first()[0] or 0) // buffered
+    again = open_pieces.repartition(tasks).mapInArrow(
+        lambda batches: _sequences(left_over(batches), capacity, buffered, SECOND_PASS, True), PIECES)
+    return first.where("sequence_id is not null").unionByName(again)
+
+
+def _sequences(pieces: Iterator[tuple], capacity: int, buffered: int, number: int, close: bool) -> Iterator[pa.RecordBatch]:
+    """Pack pieces (doc_id, piece, start, ids) into sequences.  Those that stay
+    unfilled are given out without a sequence, or, with ``close``, as they are."""
+    sequence, held, size = number + (TaskContext.get().partitionId() << 32), [], 0
+
+    def packed(last: bool) -> Iterator[pa.RecordBatch]:
+        nonlocal sequence, held, size
+        done, kept, spare = [], [], 0 if last else buffered // 2
+        for own in pack([len(x[3]) // 4 for x in held], capacity):
+            rows = [held[i] for i in own]
+            filled = sum(len(x[3]) for x in rows) // 4
+            if filled < capacity and filled <= spare:
+                kept += rows
+                spare -= filled
+                continue
+            whole, offset = close or filled == capacity, 0
+            for doc, piece, start, ids in rows:
+                done.append((doc, piece, start, len(ids) // 4, ids, *((sequence, offset) if whole else (None, None))))
+                offset += len(ids) // 4
+            sequence += whole
+        held, size = kept, sum(len(x[3]) for x in kept) // 4
+        for i in range(0, len(done), 4096):
+            columns = zip(*done[i:i + 4096])
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, SCHEMA)], schema=SCHEMA)
+
+    for piece in pieces:
+        held.append(piece)
+        size += len(piece[3]) // 4
+        if size >= buffered:
+            yield from packed(last=False)
+    yield from packed(last=True)

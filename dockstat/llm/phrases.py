@@ -79,7 +79,8 @@ def first_phrases(found: DataFrame, top: int) -> DataFrame:
     """Each language's ``top`` phrases, with their ``rank`` from 1: by score,
     then occurrences, then the phrase's bytes."""
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return found.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+            .withColumn("rank", F.col("rank").cast("long")))
 
 
 def _frequent(places: DataFrame, phrase: list[str], min_count: int) -> DataFrame:

@@ -10,20 +10,22 @@ sentencepiece library.
 
 from __future__ import annotations
 
-import heapq
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from heapq import heapify, heappop, heappush
+from operator import add
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .word_encoder import ID_TYPE, Memory, joined, slices
+
 SPACE = "▁"
 WORDS = re.compile(f"{SPACE}+[^{SPACE}]*")
-SLICE = 256  # texts encoded at a time
 SCHEMA = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
 
 
@@ -31,12 +33,11 @@ class PieceEncoder:
     """``encode(texts)`` gives each text's ids, ``decode`` the library's text
     for them."""
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 200_000):
         from sentencepiece import SentencePieceProcessor
 
         self.library = lib = SentencePieceProcessor(model_file=path)
-        self.max_words = max_words
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words = Memory(self._checked, max_words)
         every = range(lib.get_piece_size())
         # Control, unknown and byte pieces never come from merging.
         self.pieces = {lib.id_to_piece(i): (-lib.get_score(i), i) for i in every
@@ -51,46 +52,50 @@ class PieceEncoder:
         if lib.decode(lib.encode(" a  b ")) != " a  b ":
             raise ValueError("models that change texts before encoding are not supported")
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        if len(self.words) > self.max_words:
-            self.words.clear()
-        split = [WORDS.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        fresh = list({w for s in split for w in s if w not in self.words})
-        if fresh:
-            own = [self.merge(w) for w in fresh]
-            # The library puts a space mark before each text by itself.
-            for word, ids, theirs in zip(fresh, own, self.library.encode([w[1:] for w in fresh], num_threads=1)):
-                if theirs != ids and word != SPACE:
-                    raise ValueError(f"{word!r}: {ids} differs from the library's {theirs}")
-            self.words.update(zip(fresh, map(tuple, own)))
-        return [list(chain.from_iterable(map(self.words.__getitem__, s))) for s in split]
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's end."""
+        # A word takes the spaces before it along.
+        plain = [not t.startswith(" ") and "  " not in t and SPACE not in t for t in texts]
+        split = pc.split_pattern(pa.array([t if p else "" for t, p in zip(texts, plain)], pa.large_string()), " ")
+        found = split.flatten().dictionary_encode()
+        words = [SPACE + w for w in found.dictionary.to_numpy(zero_copy_only=False)]
+        number, parts = {w: i for i, w in enumerate(words)}, []
+        at, bounds = found.indices.to_numpy().astype(np.int64), split.offsets.to_numpy()
+        for text, simple, start, end in zip(texts, plain, bounds.tolist(), bounds[1:].tolist()):
+            own = at[start:end] if simple and text else np.array(
+                [number.setdefault(w, len(number)) for w in WORDS.findall(SPACE + text.replace(" ", SPACE))] if text else [], np.int64)
+            parts.append(own)
+        ids, ends = joined(np.concatenate(parts), self.words.of(list(number)))
+        return ids, np.r_[0, ends][np.cumsum([0, *map(len, parts)])]
+
+    def _checked(self, words: list[str]) -> list[bytes]:
+        own = [self.merge(w) for w in words]
+        # The library puts a space mark before each text by itself.
+        for word, ids, theirs in zip(words, own, self.library.encode([w[1:] for w in words], num_threads=1)):
+            if theirs != ids and word != SPACE:
+                raise ValueError(f"{word!r}: {ids} differs from the library's {theirs}")
+        return [np.array(ids, ID_TYPE).tobytes() for ids in own]
 
     def merge(self, word: str) -> list[int]:
         """The ids of one word."""
-        symbols, pieces = list(word), self.pieces
-        after = list(range(1, len(symbols) + 1))
-        before = list(range(-1, len(symbols) - 1))
-        agenda = []
-
-        def offer(left: int, right: int) -> None:
-            joined = symbols[left] + symbols[right]
-            if found := pieces.get(joined):
-                heapq.heappush(agenda, (found[0], left, right, joined))
-
-        for i in range(len(symbols) - 1):
-            offer(i, i + 1)
+        symbols, pieces, piece = list(word), self.pieces, self.pieces.get
+        size = len(symbols)
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        agenda = [(found[0], i, i + 1, joint) for i, joint in enumerate(map(add, symbols, symbols[1:])) if (found := piece(joint))]
+        heapify(agenda)
         while agenda:
-            _, left, right, joined = heapq.heappop(agenda)
+            _, left, right, joint = heappop(agenda)
             # A symbol of the pair may have merged with another meanwhile.
-            if not symbols[left] or not symbols[right] or symbols[left] + symbols[right] != joined:
+            if not symbols[left] or not symbols[right] or symbols[left] + symbols[right] != joint:
                 continue
-            symbols[left], symbols[right] = joined, ""
-            after[left] = after[right]
-            if after[left] < len(symbols):
-                before[after[left]] = left
-                offer(left, after[left])
-            if before[left] >= 0:
-                offer(before[left], left)
+            symbols[left], symbols[right] = joint, ""
+            after[left] = end = after[right]
+            if end < size:
+                before[end] = left
+                if found := piece(wider := joint + symbols[end]):
+                    heappush(agenda, (found[0], left, end, wider))
+            if (start := before[left]) >= 0 and (found := piece(wider := symbols[start] + joint)):
+                heappush(agenda, (found[0], start, left, wider))
         ids = []
         for symbol in filter(None, symbols):
             if symbol in pieces:
@@ -119,14 +124,13 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model)
         for batch in batches:
-            for i in range(0, len(batch), SLICE):
-                own = batch.slice(i, SLICE)
-                ids = encoder.encode([t or "" for t in own.column(1).to_pylist()])
-                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                flat = pa.array(np.fromiter(chain.from_iterable(ids), np.int32, int(ends[-1])))
+            for own in slices(batch):
+                ids, ends = encoder.encode([t or "" for t in own["text"].to_pylist()])
+                listed = ids.tolist()
+                texts = encoder.library.decode([listed[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())])
                 yield pa.RecordBatch.from_arrays(
-                    [own.column(0), pa.ListArray.from_arrays(pa.array(ends), flat),
-                     pa.array(encoder.library.decode(ids), pa.string())], schema=SCHEMA)
+                    [own["doc_id"], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32))),
+                     pa.array(texts, pa.string())], schema=SCHEMA)
 
     return (docs.select(F.col("doc_id").cast("long"), "text")
             .mapInArrow(encoded, "doc_id long, ids array<int>, decoded string"))

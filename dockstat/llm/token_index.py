@@ -18,11 +18,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .wavelet import WaveletMatrix, build
-from .word_encoder import ID_TYPE, word_encoder
+from .word_encoder import ID_TYPE, slices, word_encoder
 
 SHARDS = ("part int, shard int, before long, n_tokens long, doc_ids array<long>, "
           "lengths array<long>, tokens binary")
-SLICE = 256  # texts encoded at a time
 
 
 def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0,
@@ -45,8 +44,8 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
         encoder = word_encoder(tokenizer)
         for batch in batches:
-            for i in range(0, len(batch), SLICE):
-                own = batch.slice(i, SLICE).to_pydict()
+            for part_of_batch in slices(batch):
+                own = part_of_batch.to_pydict()
                 for doc, found in zip(own["doc_id"], encoder.encode([t or "" for t in own["text"]])):
                     ids.append(doc)
                     held.append(found + end)

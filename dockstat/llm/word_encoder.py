@@ -2,7 +2,9 @@
 
 The library spends most of its time on words it has already seen.  Where a
 tokenizer never merges across a space, a text's ids are its words' ids in a
-row, so each distinct word is encoded once per Python worker.
+row.  Arrow splits the texts and numbers their words, so that Python sees each
+different word of a megabyte once; the library, only those that a worker
+has not seen lately.
 """
 
 from __future__ import annotations
@@ -10,9 +12,13 @@ from __future__ import annotations
 import json
 import os
 import string
+import unicodedata
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Rust threads would compete with Spark's own tasks for the same cores.
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -20,80 +26,141 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 ID_TYPE = np.dtype("<u4")
 
 
+class Memory:
+    """What ``learn`` found for the words asked for most recently: at most
+    twice ``size`` of them, so that a worker stays small however long it runs."""
+
+    def __init__(self, learn: Callable[[list[str]], list[bytes]], size: int):
+        self.learn, self.size = learn, size
+        self.recent: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
+
+    def of(self, words: list[str]) -> list[bytes]:
+        """The results for ``words``, which are all different."""
+        found = list(map(self.recent.get, words))
+        if None in found:
+            lost = [i for i, known in enumerate(found) if known is None]
+            known = [self.earlier.get(words[i]) for i in lost]
+            fresh = iter(self.learn([words[i] for i, k in zip(lost, known) if k is None]))
+            for i, k in zip(lost, known):
+                found[i] = self.recent[words[i]] = next(fresh) if k is None else k
+            if len(self.recent) > self.size:
+                self.earlier, self.recent = self.recent, {}
+        return found
+
+
+def joined(parts: np.ndarray, table: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of ``parts``, positions in ``table``, in a row, and where each part's end."""
+    ids = np.frombuffer(b"".join(table), ID_TYPE)
+    size = np.fromiter(map(len, table), np.int64, len(table)) // ID_TYPE.itemsize
+    own = size[parts]
+    ends = np.cumsum(own)
+    first = (np.cumsum(size) - size)[parts]
+    return ids[np.arange(own.sum()) + np.repeat(first - ends + own, own)], ends
+
+
+def slices(batch: pa.RecordBatch, column: str = "text", size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``size`` bytes of text each, or one row."""
+    total = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy().astype(np.int64))
+    start = 0
+    while start < len(batch):
+        end = int(np.searchsorted(total, (total[start - 1] if start else 0) + size)) + 1
+        yield batch.slice(start, end - start)
+        start = end
+
+
 class WordEncoder:
     """``encode(texts)`` gives each text's ids as little-endian unsigned
     32-bit integers, the same ids as ``Tokenizer.encode(text,
     add_special_tokens=False)``.  Texts that hold the string of a special
     token are encoded whole."""
 
-    def __init__(self, path: str, max_words: int = 1_200_000):
+    def __init__(self, path: str, max_words: int = 200_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.max_words = max_words
-        self.words: dict[str, bytes | bool] = {}  # False: must be encoded in its text
-        self.marks: dict[str, bytes] = {}
+        self.words = Memory(self._encode_words, max_words)
+        self.marks = Memory(lambda marks: list(map(self._whole, marks)), max_words)
         config = json.loads(self.tokenizer.to_str())
         self.spaces, self.special = _role_of_spaces(config), [token["content"] for token in config["added_tokens"]]
+        normalizer = config.get("normalizer") or {}
+        self.lowers = {"type": "Lowercase"} in [normalizer, *normalizer.get("normalizers", [])]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if self.spaces is None:
             return [self._whole(t) for t in texts]
         out = [self._whole(t) if any(token in t for token in self.special) else None for t in texts]
-        others = iter(self._by_words([t for t, ids in zip(texts, out) if ids is None]))
+        plain = [t for t, ids in zip(texts, out) if ids is None]
+        others = iter(self._by_words(plain) if plain else [])
         return [next(others) if ids is None else ids for ids in out]
 
     def _by_words(self, texts: list[str]) -> list[bytes]:
-        if len(self.words) > self.max_words:
-            self.words.clear()
-        words = self.words
-        split = [t.split(" ") for t in texts]
+        """Encode what lies between spaces.  Only the different words of all
+        texts are looked at one by one."""
+        given = pa.array(texts, pa.large_string())
+        if self.lowers:
+            given = pc.ascii_lower(given)
+        if self.spaces == "dropped":
+            given = pc.replace_substring(given, "\n", " ")
+        split = pc.split_pattern(given, " ")
+        bounds, found = split.offsets.to_numpy(), split.flatten().dictionary_encode()
+        places, words = found.indices.to_numpy().astype(np.int64), found.dictionary
+        # Marks after a letter or digit are always encoded on their own.
+        stems = pc.utf8_rtrim(words, string.punctuation)
+        marked = pc.and_(pc.not_equal(stems, words), _ends_plainly(stems))
+        own = pc.if_else(marked, stems, words).dictionary_encode()
+        at = np.flatnonzero(marked.to_numpy(zero_copy_only=False))
+        marks = [w[len(s):] for w, s in zip(_strings(words.take(at)), _strings(stems.take(at)))]
+        kinds = {mark: i for i, mark in enumerate(dict.fromkeys(marks), 1)}
+        after = np.zeros(len(words), np.int64)
+        after[at] = [kinds[mark] for mark in marks]
+        ids = self.words.of(_strings(own.dictionary))
+        table = [*ids, b"", *self.marks.of(list(kinds))]
+        parts = np.stack([own.indices.to_numpy()[places], after[places] + len(ids)], axis=1)
+
+        if self.spaces == "lead":
+            # The first word has no space before it.
+            firsts = words.take(places[bounds[:-1]]).dictionary_encode()
+            parts[bounds[:-1]] = np.stack([firsts.indices.to_numpy() + len(table), np.full(len(texts), len(ids))], axis=1)
+            table += map(self._whole, _strings(firsts.dictionary))
+        flat, ends = joined(parts.ravel(), table)
+        ends = np.r_[0, ends[2 * bounds[1:] - 1]] * ID_TYPE.itemsize
+        flat = flat.tobytes()
+        out = [flat[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())]
         if self.spaces == "lead":
-            # The first word has no space before it: keep it apart.
-            heads = [self._whole(s.pop(0)) for s in split]
-        else:
-            heads = [b""] * len(split)
-        found = [list(map(words.get, s)) for s in split]
-        self._learn({w for s, f in zip(split, found) if None in f for w, ids in zip(s, f) if ids is None})
-        out = []
-        for text, head, own, ids in zip(texts, heads, split, found):
-            if None in ids:
-                ids = [words[w] if i is None else i for w, i in zip(own, ids)]
             # A run of white space may merge with what follows it.
-            out.append(self._whole(text) if False in ids else head + b"".join(ids))
+            odd = np.array([not w or w[-1].isspace() for w in _strings(words)])[places]
+            odd[bounds[:-1]] = False
+            for i in np.unique(np.searchsorted(bounds, np.flatnonzero(odd), "right")) - 1:
+                out[i] = self._whole(texts[i])
         return out
 
     def _whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids if text else []
         return np.array(ids, ID_TYPE).tobytes()
 
-    def _learn(self, fresh: set[str]) -> None:
-        if self.spaces == "lead":
-            self.words.update((w, False) for w in fresh if not w or w[-1].isspace())
-        # Marks after a letter or digit are always encoded on their own.
-        plain, marked = set(), []
-        for word in fresh - self.words.keys():
-            stem = word.rstrip(string.punctuation)
-            if stem and stem != word and stem[-1].isalnum():
-                marked.append((word, stem, word[len(stem):]))
-                word = stem
-            if word not in self.words:
-                plain.add(word)
-        self._encode_words(list(plain))
-        for word, stem, marks in marked:
-            if marks not in self.marks:
-                self.marks[marks] = self._whole(marks)
-            self.words[word] = self.words[stem] + self.marks[marks]
-
-    def _encode_words(self, words: list[str]) -> None:
+    def _encode_words(self, words: list[str]) -> list[bytes]:
         if not words:
-            return
+            return []
         given = [" " + w for w in words] if self.spaces == "lead" else words
         found = self.tokenizer.encode(given, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(found.ids, ID_TYPE).tobytes()
-        at = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1)) * 4
-        at = at.tolist()
-        self.words.update((w, ids[a:b]) for w, a, b in zip(words, at, at[1:]))
+        at = (np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1)) * ID_TYPE.itemsize).tolist()
+        return [ids[a:b] for a, b in zip(at, at[1:])]
+
+
+def _strings(words: pa.Array) -> list[str]:
+    # Much faster than to_pylist.
+    return words.to_numpy(zero_copy_only=False).tolist()
+
+
+def _ends_plainly(words: pa.Array) -> pa.Array:
+    """Whether words end in a letter or digit that stays one when it is
+    lower-cased and normalized.  Some letters split off a mark then, which
+    would join the punctuation after it."""
+    last = pc.utf8_slice_codeunits(words, -1).dictionary_encode()
+    plain = [unicodedata.normalize("NFC", c.lower())[-1:].isalnum() for c in last.dictionary.to_pylist()]
+    return pa.array(plain, pa.bool_()).take(last.indices)
 
 
 def _role_of_spaces(config: dict) -> str | None:

@@ -1,6 +1,7 @@
 """Token shards, the wavelet matrix, packing and SentencePiece encoding."""
 
 import random
+import unicodedata
 from itertools import combinations
 
 import numpy as np
@@ -38,6 +39,19 @@ def test_words_encode_like_whole_texts(name):
         assert got == [x.ids for x in library.encode_batch(TEXTS, add_special_tokens=False)]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_marks_after_any_letter(name):
+    """Some letters fall apart when they are lower-cased or normalized."""
+    letters = [chr(c) for c in range(0x80, 0x3000) if chr(c).isalnum()]
+    letters = [c for c in letters if len(unicodedata.normalize("NFC", c.lower())) > 1] + ["a", "é", "한", "²", "½", "①"]
+    pick = random.Random(1)
+    texts = [f"x{c}, y{c}{c}! {c}. {c}" for c in letters]
+    texts += ["".join(pick.choices([*letters, *" ,.!?-'\n\t\u0301  aB12_()", "\x85", "\xa0"], k=pick.randrange(1, 30))) for _ in range(3000)]
+    library = Tokenizer.from_file(tokenizer(name))
+    got = [np.frombuffer(x, "<u4").tolist() for x in WordEncoder(tokenizer(name), max_words=500).encode(texts)]
+    assert len(letters) > 30 and got == [x.ids for x in library.encode_batch(texts, add_special_tokens=False)]
+
+
 @pytest.mark.parametrize("values", [[], [0], [5, 5, 5], [70_000, 0, 1, 70_000], None])
 def test_wavelet_matrix_answers_like_the_list(values):
     values = np.random.default_rng(1).integers(0, 300, 5000).tolist() if values is None else values
@@ -107,6 +121,19 @@ def test_packed_documents_are_whole(spark, buffered):
     assert pack_documents(_docs(spark).limit(0), tokenizer("word_bpe_49k.json")).count() == 0
 
 
+def test_splits_hardly_matter_to_packing(spark):
+    """Documents made up for the test; 40 splits would leave 40 gaps by themselves."""
+    pick = random.Random(4)
+    docs = spark.createDataFrame([(i, " ".join(["word"] * pick.randrange(1, 60))) for i in range(2000)], "doc_id long, text string")
+    counts = []
+    for splits in (1, 40):
+        rows = pack_documents(docs.repartition(splits), tokenizer("word_bpe_49k.json"), capacity=64).collect()
+        counts.append(len({r.sequence_id for r in rows}))
+        assert sorted(r.doc_id for r in rows) == list(range(2000))
+    least = -(-sum(r.length for r in rows) // 64)
+    assert counts[0] <= 1.01 * least and counts[1] <= counts[0] + 6
+
+
 def test_pieces_equal_the_library(spark):
     library = SentencePieceProcessor(model_file=tokenizer("piece_bpe_32k.model"))
     rows = encode_pieces(_docs(spark), tokenizer("piece_bpe_32k.model")).collect()
