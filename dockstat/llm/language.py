@@ -6,8 +6,9 @@ sample contains; the language that needs the fewest phrases, each weighted by
 the cost of pointing into its sample, wins.
 
 All languages and many blocks of text advance together, one symbol a step, in
-numpy arrays: the automata are tables, and a table entry says both where to go
-and whether a new phrase starts.
+numpy arrays.  Hardly any state has many steps, so the steps of all states share
+one array: each state's row is shifted to where its steps fall on free places,
+and a place says whose it is.  A language takes less than a megabyte.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 BLOCK = 256          # symbols parsed in one piece
 STEP_CHARS = 1 << 21  # of texts parsed together
-PHRASE = np.uint32(1 << 31)
 
 # Letters keep their byte; all other ASCII characters become a space.
 FOLD = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
@@ -61,16 +61,42 @@ def suffix_automaton(symbols: bytes) -> list[dict[int, int]]:
     return step
 
 
+def share_rows(rows: list[dict[int, int]]) -> tuple[list[int], dict[int, tuple[int, int]]]:
+    """Shift rows (symbol -> value) over one another without a clash: each
+    row's shift, and the row and value of each taken place."""
+    size, shifts, places = 1 << 16, [0] * len(rows), {}
+    free = (1 << size) - 1
+    for number in sorted(range(len(rows)), key=lambda i: -len(rows[i])):
+        if not (row := rows[number]):
+            continue
+        while True:
+            # Bit s: shifted by s, all places of the row are free.
+            fits = -1
+            for symbol in row:
+                fits &= free >> symbol
+            if fits:
+                break
+            free |= ((1 << size) - 1) << size
+            size *= 2
+        shifts[number] = shift = (fits & -fits).bit_length() - 1
+        for symbol, value in row.items():
+            free ^= 1 << shift + symbol
+            places[shift + symbol] = number, value
+    return shifts, places
+
+
 @dataclass
 class LanguageModel:
     """The automata of all languages in one table of steps."""
 
     languages: list[str]
-    table: np.ndarray   # next row's start, with PHRASE set where a phrase starts
-    starts: np.ndarray  # each language's row between phrases
+    shifts: np.ndarray  # state -> where its steps begin
+    owner: np.ndarray   # place -> the state whose step it is
+    to: np.ndarray      # place -> where that step leads
+    first: np.ndarray   # language and symbol -> state after it as the start of a phrase
+    starts: np.ndarray  # each language's state between phrases
     cost: np.ndarray    # bits that a phrase costs
-    code: np.ndarray    # byte -> column; column 0 is padding, 1 any unknown byte
-    width: int
+    code: np.ndarray    # byte -> symbol; 0 is padding, 1 any unknown byte
 
     @classmethod
     def learn(cls, samples: dict[str, str]) -> LanguageModel:
@@ -79,26 +105,25 @@ class LanguageModel:
         used = sorted(set(b"".join(texts)))
         code = np.ones(256, np.uint8)
         code[used] = np.arange(2, len(used) + 2)
-        width, parts, starts, row = len(used) + 2, [], [], 0
+        width, shifts, owner, to, first, starts, state, place = len(used) + 2, [], [], [], [], [], 0, 0
         for text in texts:
             automaton = suffix_automaton(code[np.frombuffer(text, np.uint8)].tobytes())
-            # One more row, between phrases: a symbol that the sample lacks is a
-            # phrase of its own and leads back there.
-            between = (row + len(automaton)) * width
-            first = np.full(width, between, np.uint32)
-            for c, to in automaton[0].items():
-                first[c] = (row + to) * width
-            part = np.tile(first | PHRASE, (len(automaton) + 1, 1))
-            part[:, 0] = (row + np.arange(len(part))) * width
-            for state, steps in enumerate(automaton):
-                part[state, list(steps)] = [(row + to) * width for to in steps.values()]
+            # One more state, between phrases, has no steps: a symbol that the
+            # sample lacks is a phrase of its own and leads back there.
+            between = state + len(automaton)
+            first.append(np.full(width, between, np.int32))
+            first[-1][list(automaton[0])] = [state + x for x in automaton[0].values()]
+            own, places = share_rows([*automaton, {}])
+            size = max(places, default=0) + width + 1
+            shifts.append(np.array(own, np.int32) + place)
+            owner.append(np.full(size, -1, np.int32))
+            to.append(np.zeros(size, np.int32))
+            at, steps = np.array(list(places), np.int64), np.array(list(places.values()), np.int32).reshape(-1, 2)
+            owner[-1][at], to[-1][at] = (steps + state).T
             starts.append(between)
-            parts.append(part.ravel())
-            row += len(part)
-        if row * width >= PHRASE:
-            raise ValueError("the samples are too large for one table")
-        return cls(languages, np.concatenate(parts), np.array(starts, np.uint32),
-                   np.log2([len(t) + 1 for t in texts]), code, width)
+            state, place = between + 1, place + size
+        return cls(languages, *map(np.concatenate, (shifts, owner, to)), np.stack(first), np.array(starts, np.int32),
+                   np.log2([len(t) + 1 for t in texts]), code)
 
     def costs(self, texts: list[str]) -> np.ndarray:
         """Bits per text and language to write it as phrases."""
@@ -115,9 +140,10 @@ class LanguageModel:
         at = np.repeat(self.starts[:, None], columns.shape[1], axis=1)
         phrases = np.zeros(at.shape, np.uint32)
         for column in columns:
-            at = self.table[at + column]
-            phrases += at >> np.uint32(31)
-            at &= ~PHRASE
+            place = self.shifts[at] + column
+            known = self.owner[place] == at
+            at = np.where(known, self.to[place], self.first[:, column])
+            phrases += ~known & (column > 0)
         total = np.concatenate([np.zeros((len(at), 1)), np.cumsum(phrases, axis=1)], axis=1)
         return ((total[:, ends] - total[:, ends - blocks]) * self.cost[:, None]).T
 

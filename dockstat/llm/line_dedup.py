@@ -60,13 +60,22 @@ class Windows:
 
     def contents(self, places: list[list[int]]) -> list[np.ndarray]:
         """Text, first word and hash of the windows whose fingerprints stand
-        at the given places of each text."""
+        at the given places of each text, and whether a window is the text's
+        first with these words or tied to it by others that overlap."""
         wanted = np.zeros(len(self.hashes) + 1, bool)
         for begin, own in zip(self.begins, places):
             wanted[begin + np.array(own, np.int64)] = True
         start = self.start[wanted[self.chosen]]
         text = self.text[start]
-        return [text, start - self.begins[text], self._rolled(self.min_words)[start].view(np.int64)]
+        content = self._rolled(self.min_words)[start].view(np.int64)
+        order = np.lexsort((start, content, text))
+        same = np.zeros(len(order), bool)
+        same[1:] = (np.diff(content[order]) == 0) & (np.diff(text[order]) == 0)
+        apart = np.cumsum(same & (np.diff(start[order], prepend=0) >= self.min_words))
+        group = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
+        tied = np.empty(len(order), bool)
+        tied[order] = apart == apart[group]
+        return [text, start - self.begins[text], content, tied]
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -80,21 +89,23 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return better(at[:len(at) - rest], at[rest:]) if len(at) > rest else at[:0]
 
 
-def _each(rows: DataFrame, names: tuple[str, str], found) -> DataFrame:
-    """``found(batch)`` gives a text's number and two values per row of the
-    result, which has the text's doc_id and mark, and the values as ``names``."""
-    schema = pa.schema([("doc_id", pa.int64()), ("mark", pa.int64()), (names[0], pa.int32()), (names[1], pa.int64())])
+def _each(rows: DataFrame, values: dict[str, str], found) -> DataFrame:
+    """``found(batch)`` gives a text's number and further values per row of the
+    result, which has the text's doc_id and mark, and these ``values`` (name and type)."""
+    columns = {"doc_id": "long", "mark": "long"} | values
+    kinds = {"int": pa.int32(), "long": pa.int64(), "boolean": pa.bool_()}
+    schema = pa.schema([(name, kinds[kind]) for name, kind in columns.items()])
 
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, len(batch), SLICE):
                 own = batch.slice(i, SLICE)
-                text, place, value = found(own)
+                text, *parts = found(own)
                 yield pa.RecordBatch.from_arrays(
                     [own.column(0).take(pa.array(text)), own.column(1).take(pa.array(text)),
-                     pa.array(place.astype(np.int32)), pa.array(value)], schema=schema)
+                     *[pa.array(x, schema.field(i).type) for i, x in enumerate(parts, 2)]], schema=schema)
 
-    return rows.mapInArrow(results, f"doc_id long, mark long, {names[0]} int, {names[1]} long")
+    return rows.mapInArrow(results, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
 
 
 def _same_text(doc_id: str, mark: str) -> Column:
@@ -106,22 +117,24 @@ def repeated_windows(docs: DataFrame, min_words: int = 50) -> DataFrame:
     start (their first word, from 0), and first_doc, where they stand first.
 
     Earlier is a smaller doc_id (missing ones first), then a smaller mark,
-    then an earlier word.
+    then an earlier word.  Windows tied to the first one by others that overlap
+    belong to it.
     """
     texts = lambda batch: [t or "" for t in batch.column(2).to_pylist()]
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("mark"), "text")
-    every = written(_each(rows, ("place", "fingerprint"), lambda b: Windows(texts(b), min_words).fingerprints()),
+    every = written(_each(rows, {"place": "int", "fingerprint": "long"}, lambda b: Windows(texts(b), min_words).fingerprints()),
                     "fingerprints")
     shared = every.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     places = (every.join(shared, "fingerprint").groupBy("doc_id", "mark").agg(F.collect_list("place").alias("places"))
               .select(F.col("doc_id").alias("_of"), F.col("mark").alias("_mark"), "places"))
     looked_at = (docs.select("doc_id", "text").join(places, _same_text("_of", "_mark"))
                  .select(F.col("_of").alias("doc_id"), F.col("_mark").alias("mark"), "text", "places"))
-    joined = written(_each(looked_at, ("start", "content"),
+    joined = written(_each(looked_at, {"start": "int", "content": "long", "tied": "boolean"},
                            lambda b: Windows(texts(b), min_words).contents(b.column(3).to_pylist())), "windows")
     earliest = (joined.groupBy("content").agg(F.min(F.struct("doc_id", "mark", "start")).alias("earliest"),
                                               F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    return (joined.join(earliest, "content").where(F.struct("doc_id", "mark", "start") != F.col("earliest"))
+    in_place = F.struct("doc_id", "mark").eqNullSafe(F.struct("earliest.doc_id", "earliest.mark")) & F.col("tied")
+    return (joined.join(earliest, "content").where(~in_place)
             .select("doc_id", "mark", "start", F.col("earliest.doc_id").alias("first_doc")))
 
 

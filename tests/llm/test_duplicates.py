@@ -56,6 +56,7 @@ def test_repeated_lines_equal_a_search_of_all_runs(spark):
             own += source.choice(passages) if source.random() < 0.5 else [source.choice(lines + ["", "  "])]
         docs[i] = "\n".join(own)
     docs |= {100: None, 101: "", 102: "\n\n", 103: docs[5]}
+    docs |= {104: "head " + "0 " * 40 + "tail", 105: "a b c " * 9 + "then " + "a b c " * 9, 106: "0 " * 30 + "again"}
     # Passages that start and end within lines, too.
     words = " ".join(lines).split()
     for i in range(80, 99):
@@ -63,12 +64,15 @@ def test_repeated_lines_equal_a_search_of_all_runs(spark):
         docs[i] = f"own{i} text{i} " + " ".join(words[at:at + source.randint(8, 30)]) + f" end{i}\nlast{i}"
     first, want = {}, {}
     for i, text in sorted(docs.items()):
-        own, gone, from_docs = (text or "").split(), set(), set()
+        own, gone, from_docs, last = (text or "").split(), set(), set(), {}
         for a in range(len(own) - 11):
             run = tuple(own[a:a + 12])
-            if run in first:
+            # What overlaps its own first occurrence, step by step, belongs to it.
+            if run in first and not (first[run] == i and a - last.get(run, a) < 12):
                 gone |= set(range(a, a + 12))
                 from_docs.add(first[run])
+            elif run in first or run not in last:
+                last[run] = a
             first.setdefault(run, i)
         want[i] = [word for k, word in enumerate(own) if k not in gone], sorted(from_docs)
     table = spark.createDataFrame([(i, t, "x") for i, t in docs.items()], "doc_id long, text string, first string")
