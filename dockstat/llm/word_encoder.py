@@ -3,7 +3,7 @@
 The library spends most of its time on words it has already seen.  Where a
 tokenizer never merges across a space, a text's ids are its words' ids in a
 row.  Arrow splits the texts and numbers their words, so that Python sees each
-different word of a megabyte once; the library, only those that a worker
+different word of two megabytes once; the library, only those that a worker
 has not seen lately.
 """
 
@@ -59,7 +59,7 @@ def joined(parts: np.ndarray, table: list[bytes]) -> tuple[np.ndarray, np.ndarra
     return ids[np.arange(own.sum()) + np.repeat(first - ends + own, own)], ends
 
 
-def slices(batch: pa.RecordBatch, column: str = "text", size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str = "text", size: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """Parts of a batch with about ``size`` bytes of text each, or one row."""
     total = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy().astype(np.int64))
     start = 0
@@ -75,7 +75,7 @@ class WordEncoder:
     add_special_tokens=False)``.  Texts that hold the string of a special
     token are encoded whole."""
 
-    def __init__(self, path: str, max_words: int = 200_000):
+    def __init__(self, path: str, max_words: int = 400_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
