@@ -35,3 +35,9 @@ def test_managed_table_is_never_dropped(spark):
     with pytest.raises(ValueError):
         sinks.write_table(spark.range(2), name, path=f"{base}/x")
     assert spark.table(name).count() == 1
+
+
+def test_preview_shows_schema_and_whole_values(spark, capsys):
+    sinks.preview(spark.createDataFrame([(1, "x" * 50), (2, None), (3, "unseen")], "id int, text string").coalesce(1), 2)
+    shown = capsys.readouterr().out
+    assert "text: string" in shown and "x" * 50 in shown and "unseen" not in shown
