@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import work_root
 
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the cluster's shared folder (spark.checkpoint.dir)."""
@@ -18,8 +20,13 @@ def written(df: DataFrame, name: str, codec: str = "zstd") -> DataFrame:
     """Write ``df`` to a new shared folder and return it as read from there.
 
     Later steps then neither repeat its work nor depend on the executors
-    that did it.
+    that did it, so what it shuffled is removed from their disks.
     """
-    path = new_folder(df.sparkSession, name)
-    df.write.option("compression", codec).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = new_folder(spark, name), spark.conf.get(CLEAN_UP, "false")
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.option("compression", codec).parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)

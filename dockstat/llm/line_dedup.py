@@ -2,11 +2,14 @@
 
 A window is ``min_words`` words in a row.  Within it, the group of words with
 the smallest hash is its fingerprint: wherever the same window stands again,
-the same fingerprint is chosen, so windows whose fingerprint stands at one
-position only need no further look.  The others are compared by a hash of all
-their words, from each word on, so a repeated passage is found from its first
-to its last word, wherever lines begin.  All but the first of equal windows
-are deleted.
+the same fingerprint is chosen.  So fingerprints that stand at one position
+only need no further look, and those at several positions are joined.
+
+From a shared fingerprint, a match is extended to both sides over its stretch,
+which is all the windows that chose it.  Mostly whole stretches are equal, and
+one row speaks for all of their windows.  Only where stretches differ, at the
+ends of passages, are they compared from each word on, and each different
+stretch once.  All but the first of equal windows are deleted.
 """
 
 from __future__ import annotations
@@ -28,54 +31,71 @@ WORD = re.compile(r"\S+")  # the same words as str.split()
 SLICE = 256  # texts read together
 
 
-class Windows:
-    """The windows of some texts, which are laid end to end."""
+class Words:
+    """The words of some texts, which are laid end to end."""
 
     def __init__(self, texts: list[str], min_words: int):
         words = [t.split() for t in texts]
         counts = np.array([len(w) for w in words], np.int64)
-        ends = np.cumsum(counts)
-        self.begins, self.min_words = ends - counts, min_words
-        self.hashes = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(words)), np.uint64, counts.sum())
+        self.ends = np.cumsum(counts)
+        self.begins, self.min_words = self.ends - counts, min_words
         self.text = np.repeat(np.arange(len(texts)), counts)  # of each word
-        start = np.arange(max(0, len(self.hashes) - min_words + 1))
+        hashes = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(words)), np.uint64, counts.sum())
+        powers, self.back = (np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(len(hashes), factor, np.uint64)]))
+                             for factor in (ODD, pow(ODD, -1, 1 << 64)))
+        self.total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:-1], dtype=np.uint64)])
+
+    def hashed(self, start: np.ndarray, width: np.ndarray | int) -> np.ndarray:
+        """A hash of the ``width`` words from each start on."""
+        return ((self.total[start + width] - self.total[start]) * self.back[start]).view(np.int64)
+
+    def stretches(self) -> list[np.ndarray]:
+        """Text, first word, number of windows, fingerprint and hash of each
+        stretch, and as bits its windows that stand apart (see _apart)."""
+        group = max(1, self.min_words * 2 // 5, self.min_words - 61)  # at most 62 windows choose one fingerprint
+        groups = self.hashed(np.arange(max(0, len(self.text) - group + 1)), group)
+        start = np.arange(max(0, len(self.text) - self.min_words + 1))
         # Windows don't reach into the next text.
-        self.start = start[start + min_words <= ends[self.text[start]]]
-        group = max(1, min_words * 2 // 5)
-        self.groups = self._rolled(group)
-        self.chosen = _smallest(self.groups, min_words - group + 1)[self.start]
-
-    def _rolled(self, width: int) -> np.ndarray:
-        """A hash of the ``width`` words from each word on."""
-        powers, back = (np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(len(self.hashes), factor, np.uint64)]))
-                        for factor in (ODD, pow(ODD, -1, 1 << 64)))
-        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.hashes * powers[:-1], dtype=np.uint64)])
-        return (total[width:] - total[:-width]) * back[:len(total[width:])]
-
-    def fingerprints(self) -> list[np.ndarray]:
-        """Text, place and hash of each fingerprint."""
-        at = np.unique(self.chosen)
-        text = self.text[at]
-        return [text, at - self.begins[text], self.groups[at].view(np.int64)]
-
-    def contents(self, places: list[list[int]]) -> list[np.ndarray]:
-        """Text, first word and hash of the windows whose fingerprints stand
-        at the given places of each text, and whether a window is the text's
-        first with these words or tied to it by others that overlap."""
-        wanted = np.zeros(len(self.hashes) + 1, bool)
-        for begin, own in zip(self.begins, places):
-            wanted[begin + np.array(own, np.int64)] = True
-        start = self.start[wanted[self.chosen]]
-        text = self.text[start]
-        content = self._rolled(self.min_words)[start].view(np.int64)
+        start = start[start + self.min_words <= self.ends[self.text[start]]]
+        at, first, n = np.unique(_smallest(groups, self.min_words - group + 1)[start], return_index=True, return_counts=True)
+        text, own = self.text[at], start[first]
+        bits = np.zeros(len(at), np.int64)
+        # Equal windows have equal fingerprints, so most texts need no look.
+        again = np.repeat(_repeated(text, groups[at]), n)
+        stretch = np.repeat(np.arange(len(at)), n)[again]
+        apart = self._apart(start[again])
+        np.add.at(bits, stretch[apart], 1 << (start[again] - own[stretch])[apart])
+        return [text, own - self.begins[text], n, groups[at], self.hashed(own, n + self.min_words - 1), bits]
+
+    def _apart(self, start: np.ndarray) -> np.ndarray:
+        """Whether a window repeats an earlier one of its text without being
+        tied to the first of them by others that overlap."""
+        text, content = self.text[start], self.hashed(start, self.min_words)
         order = np.lexsort((start, content, text))
         same = np.zeros(len(order), bool)
         same[1:] = (np.diff(content[order]) == 0) & (np.diff(text[order]) == 0)
-        apart = np.cumsum(same & (np.diff(start[order], prepend=0) >= self.min_words))
-        group = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
-        tied = np.empty(len(order), bool)
-        tied[order] = apart == apart[group]
-        return [text, start - self.begins[text], content, tied]
+        gaps = np.cumsum(same & (np.diff(start[order], prepend=0) >= self.min_words))
+        apart = np.empty(len(order), bool)
+        apart[order] = gaps != gaps[np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))]
+        return apart
+
+    def windows(self, stretches: pa.Array) -> list[np.ndarray]:
+        """Text, stretch, place in it and hash of each window of the given
+        stretches (a list of start, windows and stretch for each text)."""
+        text = np.repeat(np.arange(len(stretches)), stretches.value_lengths().to_numpy())
+        start, n, stretch = (part.to_numpy() for part in stretches.flatten().flatten())
+        place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        return [np.repeat(text, n), np.repeat(stretch, n), place,
+                self.hashed(np.repeat(self.begins[text] + start, n) + place, self.min_words)]
+
+
+def _repeated(text: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """Whether a value stands several times in its text."""
+    order = np.lexsort((value, text))
+    same = (np.diff(text[order]) == 0) & (np.diff(value[order]) == 0)
+    repeated = np.zeros(len(order), bool)
+    repeated[order[1:][same]] = repeated[order[:-1][same]] = True
+    return repeated
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -93,7 +113,7 @@ def _each(rows: DataFrame, values: dict[str, str], found) -> DataFrame:
     """``found(batch)`` gives a text's number and further values per row of the
     result, which has the text's doc_id and mark, and these ``values`` (name and type)."""
     columns = {"doc_id": "long", "mark": "long"} | values
-    kinds = {"int": pa.int32(), "long": pa.int64(), "boolean": pa.bool_()}
+    kinds = {"int": pa.int32(), "long": pa.int64()}
     schema = pa.schema([(name, kinds[kind]) for name, kind in columns.items()])
 
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,28 +134,40 @@ def _same_text(doc_id: str, mark: str) -> Column:
 
 def repeated_windows(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Windows that repeat an earlier one: doc_id, mark (a hash of the text),
-    start (their first word, from 0), and first_doc, where they stand first.
+    start (a word, from 0), gone (bit k is set if the window that begins k
+    words later repeats one), and first_doc, where those windows stand first.
 
     Earlier is a smaller doc_id (missing ones first), then a smaller mark,
     then an earlier word.  Windows tied to the first one by others that overlap
     belong to it.
     """
-    texts = lambda batch: [t or "" for t in batch.column(2).to_pylist()]
+    words = lambda batch: Words([t or "" for t in batch.column(2).to_pylist()], min_words)
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("mark"), "text")
-    every = written(_each(rows, {"place": "int", "fingerprint": "long"}, lambda b: Windows(texts(b), min_words).fingerprints()),
-                    "fingerprints")
-    shared = every.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    places = (every.join(shared, "fingerprint").groupBy("doc_id", "mark").agg(F.collect_list("place").alias("places"))
+    every = written(_each(rows, {"start": "int", "windows": "int", "fingerprint": "long", "stretch": "long", "apart": "long"},
+                          lambda b: words(b).stretches()), "stretches")
+    shared = (every.groupBy("fingerprint")
+              .agg(F.count(F.lit(1)).alias("n"), (F.min("stretch") != F.max("stretch")).alias("differ")).where("n > 1").drop("n"))
+    joined = written(every.join(shared, "fingerprint").drop("fingerprint"), "shared-stretches")
+    earliest = (joined.groupBy("stretch", "windows", "differ").agg(F.min(F.struct("doc_id", "mark", "start")).alias("first"))
+                .select("stretch", "windows", "differ", "first.*"))
+    alike = earliest.where("not differ").select("stretch", F.struct("doc_id", "mark").alias("first"),
+                                                F.expr("shiftleft(1L, windows) - 1").alias("bits"))
+
+    places = (earliest.where("differ").groupBy("doc_id", "mark")
+              .agg(F.collect_list(F.struct("start", "windows", "stretch")).alias("places"))
               .select(F.col("doc_id").alias("_of"), F.col("mark").alias("_mark"), "places"))
     looked_at = (docs.select("doc_id", "text").join(places, _same_text("_of", "_mark"))
                  .select(F.col("_of").alias("doc_id"), F.col("_mark").alias("mark"), "text", "places"))
-    joined = written(_each(looked_at, {"start": "int", "content": "long", "tied": "boolean"},
-                           lambda b: Windows(texts(b), min_words).contents(b.column(3).to_pylist())), "windows")
-    earliest = (joined.groupBy("content").agg(F.min(F.struct("doc_id", "mark", "start")).alias("earliest"),
-                                              F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    in_place = F.struct("doc_id", "mark").eqNullSafe(F.struct("earliest.doc_id", "earliest.mark")) & F.col("tied")
-    return (joined.join(earliest, "content").where(~in_place)
-            .select("doc_id", "mark", "start", F.col("earliest.doc_id").alias("first_doc")))
+    windows = written(_each(looked_at, {"stretch": "long", "place": "int", "content": "long"},
+                            lambda b: words(b).windows(b.column(3))), "windows")
+    firsts = windows.groupBy("content").agg(F.min(F.struct("doc_id", "mark")).alias("first"))
+    by_word = (windows.join(firsts, "content").groupBy("stretch", "first")
+               .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("bits")))
+
+    own = F.struct("doc_id", "mark").eqNullSafe(F.col("first"))
+    return (joined.join(alike.unionByName(by_word), "stretch")
+            .select("doc_id", "mark", "start", F.when(own, F.col("bits").bitwiseAND(F.col("apart"))).otherwise(F.col("bits")).alias("gone"),
+                    F.col("first.doc_id").alias("first_doc")).where("gone != 0"))
 
 
 def without_windows(text: str, starts: np.ndarray, min_words: int) -> tuple[str, int]:
@@ -172,20 +204,25 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     Other columns stay, except earlier ones of the two names.
     """
     @F.pandas_udf("struct<text:string,removed:int>")
-    def cut(text, starts):
+    def cut(text, starts, gone):
         import pandas as pd
 
-        return pd.DataFrame([(None, 0) if t is None else without_windows(t, s, min_words)
-                             for t, s in zip(text, starts)], columns=["text", "removed"])
+        def windows(start, bits):
+            stretch, place = np.nonzero(bits[:, None] >> np.arange(63) & 1)
+            return start[stretch] + place
+
+        return pd.DataFrame([(None, 0) if t is None else without_windows(t, windows(s, g), min_words)
+                             for t, s, g in zip(text, starts, gone)], columns=["text", "removed"])
 
-    runs = (repeated_windows(docs, min_words).groupBy("doc_id", "mark")
-            .agg(F.collect_list("start").alias("_starts"), F.collect_set("first_doc").alias("_docs"))
-            .select(F.col("doc_id").alias("_of"), F.col("mark").alias("_mark"), "_starts", "_docs"))
+    runs = written(repeated_windows(docs, min_words).groupBy("doc_id", "mark")
+                   .agg(F.collect_list(F.struct("start", "gone")).alias("_gone"), F.collect_set("first_doc").alias("_docs"))
+                   .select(F.col("doc_id").alias("_of"), F.col("mark").alias("_mark"), F.col("_gone.start").alias("_starts"),
+                           F.col("_gone.gone").alias("_gone"), "_docs"), "repeated-windows")
     joined = docs.drop("removed_lines", "first_docs").join(runs, _same_text("_of", "_mark"), "left").drop("_of", "_mark")
     # Only texts to be cut go through Python.
     cuts = F.col("_starts").isNotNull()
-    return (joined.withColumn("_cut", cut(F.when(cuts, F.col("text")), "_starts"))
+    return (joined.withColumn("_cut", cut(F.when(cuts, F.col("text")), "_starts", "_gone"))
             .withColumns({"text": F.when(cuts, F.col("_cut.text")).otherwise(F.col("text")),
                           "removed_lines": F.coalesce("_cut.removed", F.lit(0)),
                           "first_docs": F.coalesce(F.array_sort("_docs"), F.array().cast("array<long>"))})
-            .drop("_starts", "_docs", "_cut"))
+            .drop("_starts", "_gone", "_docs", "_cut"))
