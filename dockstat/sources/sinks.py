@@ -88,11 +88,13 @@ def write_table(df: DataFrame, name: str, path: str | None = None, jdbc_url: str
     spark.catalog.createTable(name, path=path, source="parquet")
 
 
-def encode_records(df: DataFrame, columns: list[str], key_col: str = "msg_offset") -> DataFrame:
+def encode_records(df: DataFrame, columns: list[str], key_col: str = "msg_offset",
+                   keep: list[str] | None = None) -> DataFrame:
     """Rows as keyless topic records: ``msg_offset`` and ``msg_value``, the
-    UTF-8 JSON object of ``columns`` with NULL fields written as null."""
+    UTF-8 JSON object of ``columns`` with NULL fields written as null, then
+    the columns to ``keep``."""
     body = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
-    return df.select(F.col(key_col).alias("msg_offset"), F.encode(body, "UTF-8").alias("msg_value"))
+    return df.select(F.col(key_col).alias("msg_offset"), F.encode(body, "UTF-8").alias("msg_value"), *(keep or []))
 
 
 def append_to_log(spark: SparkSession, records: DataFrame, path: str) -> DataFrame:
@@ -177,6 +179,15 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def batch_numbers(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of the batches in a folder of ``batch=<number>`` folders."""
+    if not path_exists(spark, path):
+        return []
+    fs, hpath = _fs(spark, path)
+    names = [st.getPath().getName() for st in fs.listStatus(hpath)]
+    return [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
+
+
 def new_version_path(root: str) -> str:
     """A new, sortable version folder under a table root."""
     return f"{root.rstrip('/')}/version-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"

@@ -25,7 +25,7 @@ from ..functions.columns import epoch_to_timestamp, utilization_rate
 from ..operators import reports
 from ..sources.feeds import DEFAULT_LOCATION, as_messages, flatten_station_feed, normalize_weather
 from ..sources.parse import parse_status, parse_weather
-from ..sources.sinks import read_parquet_or_none, write_once
+from ..sources.sinks import batch_numbers, read_parquet_or_none, write_once
 from ..sources.schemas import (FEED_RESPONSE_SCHEMA, LOG_SCHEMA, PARSED_STATUS_COLUMNS,
                                PARSED_STATUS_DDL)
 
@@ -117,15 +117,30 @@ def _numbered(records: DataFrame, log: str, batch_id: int) -> DataFrame:
     A batch that is written again after a failure gets the same numbers.
     Only one row per response of the batch meets in one task.
     """
-    earlier = read_parquet_or_none(records.sparkSession, log)
-    last = None if earlier is None else (earlier.where(F.col("batch") < batch_id)
-                                         .agg(F.max("msg_offset")).first()[0])
+    last = last_number(records.sparkSession, log, batch_id)
     sizes = records.groupBy("response_id").agg((F.max("element_index") + 1).alias("size"))
     start = F.sum("size").over(Window.orderBy("response_id")) - F.col("size")
     starts = sizes.select("response_id", (start + F.lit(0 if last is None else last + 1)).alias("start"))
     return records.join(starts, "response_id").withColumn("number", F.col("start") + F.col("element_index"))
 
 
+def last_number(spark: SparkSession, log: str, batch_id: int) -> int | None:
+    """The greatest ``msg_offset`` in the log's batches before ``batch_id``.
+
+    Numbers grow from batch to batch, so the newest batch with messages has
+    it; where that one lies behind empty ones, twice as many are read each time.
+    """
+    earlier = sorted((b for b in batch_numbers(spark, log) if b < batch_id), reverse=True)
+    size = 1
+    while earlier:
+        newest = spark.read.schema("msg_offset LONG").parquet(*[f"{log}/batch={b}" for b in earlier[:size]])
+        last = newest.agg(F.max("msg_offset")).first()[0]
+        if last is not None:
+            return last
+        earlier, size = earlier[size:], size * 2
+    return None
+
+
 def weather_feed_ingest(spark: SparkSession, responses_folder: str, output: str,
                         checkpoint: str, location: str = DEFAULT_LOCATION,
                         processing_time: str | None = None):
@@ -186,9 +201,9 @@ def _on_days(day: str, days: list) -> Column:
     return known | F.col(day).isNull() if None in days else known
 
 
-def append_new_status_rows(batch: DataFrame, table: str) -> None:
+def append_new_status_rows(batch: DataFrame, table: str) -> list:
     """:func:`append_new_rows` for parsed status rows."""
-    append_new_rows(batch.select(*PARSED_STATUS_COLUMNS), table, "status_date")
+    return append_new_rows(batch.select(*PARSED_STATUS_COLUMNS), table, "status_date")
 
 
 def keep_daily_summary(spark: SparkSession, rows: DataFrame, day: str, summarise, table: str,
@@ -314,9 +329,11 @@ def score_status_stream(spark: SparkSession, logs_folder: str, model: PipelineMo
 
     Features are the date's mean weather and the station's capacity from
     static tables (one row per day and per station) and the reading's UTC
-    hour.  Messages land first; each batch, and each run at its end, scores
-    all landed messages that have no score yet and whose date and station are
-    known, so those that came before their weather or station aren't lost.
+    hour.  Messages land first; each batch scores the landed messages of its
+    dates that have no score yet and whose date and station are known.  A run
+    does so for all dates once, at its end, so messages that came before their
+    weather or station aren't lost.  A score stays as it was first given, also
+    if later readings change the date's mean weather.
     """
     landed, scores = f"{table}/landed", f"{table}/scores"
     cap = stations.where(F.col("capacity").isNotNull()).select("station_id", "capacity")
@@ -329,11 +346,14 @@ def score_status_stream(spark: SparkSession, logs_folder: str, model: PipelineMo
         F.col("avg_wind_speed").alias("wind_speed"),
         F.col("avg_cloudiness").alias("cloudiness"))
 
-    def score_open() -> None:
-        rows = read_parquet_or_none(spark, landed, PARSED_STATUS_DDL)
+    def score_open(days: list | None = None) -> None:
+        def wanted(path: str, schema: str) -> DataFrame | None:
+            rows = read_parquet_or_none(spark, path, schema)
+            return rows if rows is None or days is None else rows.where(_on_days("status_date", days))
+
+        rows, done = wanted(landed, PARSED_STATUS_DDL), wanted(scores, SCORES_DDL)
         if rows is None:
             return
-        done = read_parquet_or_none(spark, scores, SCORES_DDL)
         if done is not None:
             rows = rows.join(done.select("status_date", "msg_offset"), ["status_date", "msg_offset"], "left_anti")
         known = (rows.join(cap, "station_id").join(day, "status_date")
@@ -342,8 +362,7 @@ def score_status_stream(spark: SparkSession, logs_folder: str, model: PipelineMo
          .hint("rebalance", "status_date").write.mode("append").partitionBy("status_date").parquet(scores))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        append_new_status_rows(batch, landed)
-        score_open()
+        score_open(append_new_status_rows(batch, landed))
 
     rows = (parse_status(_source(spark, logs_folder, "status_log", source), distinct=False)
             .where(F.col("station_id").isNotNull() & F.col("status_date").isNotNull()))

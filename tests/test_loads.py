@@ -13,6 +13,7 @@ from dockstat.operators import dimension
 from dockstat.plans import analytics_sql, loads, readings_sql
 from dockstat.plans.inputs import info_rows, status_rows
 from dockstat.session import job_folder
+from dockstat.sources.logs import INFO_LOG
 
 from .compare import assert_same_rows, rows_of_spark
 
@@ -108,6 +109,19 @@ def test_late_message_between_two_versions(spark):
         ("x", at(0), at(1)), ("z", at(1), at(3)), ("x", at(3), at(30)), ("y", at(30), None)]
 
 
+def test_history_follows_a_growing_log(spark, odd):
+    folder = job_folder(spark, "test-history", fresh=True)
+    log = spark.read.parquet(f"{odd}/{INFO_LOG}.parquet")
+    late = F.col("msg_offset") % 4 == 1
+    log.where(~late).write.parquet(f"{folder}/{INFO_LOG}.parquet")
+    first = loads.merge_into_history(spark, folder)
+    assert loads.merge_into_history(spark, folder).inputFiles() == first.inputFiles()  # nothing new, nothing written
+    log.where(late).write.mode("append").parquet(f"{folder}/{INFO_LOG}.parquet")
+    merged = loads.merge_into_history(spark, folder)
+    full = dimension.info_history(info_rows(spark, folder)).select(merged.columns)
+    assert sorted(rows_of_spark(merged), key=repr) == sorted(rows_of_spark(full), key=repr)
+
+
 def test_republish_round_trip(spark, odd):
     published = loads.republish_clean_status(spark, odd)
     again = loads.republish_clean_status(spark, odd)

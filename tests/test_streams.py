@@ -79,6 +79,14 @@ def test_station_feed_ingest_equals_plain_python(spark, sf0001):
     assert got == want
 
 
+def test_numbers_go_on_from_the_newest_batch_with_messages(spark):
+    log = job_folder(spark, "test-numbers", fresh=True) + "/log"
+    assert streams.last_number(spark, log, 0) is None
+    for batch, numbers in enumerate([range(3), range(3, 9), (), (), (), range(9, 12)]):
+        spark.createDataFrame([(n,) for n in numbers], "msg_offset long").write.parquet(f"{log}/batch={batch}")
+    assert [streams.last_number(spark, log, batch) for batch in range(7)] == [None, 2, 8, 8, 8, 8, 11]
+
+
 def test_weather_feed_ingest_equals_plain_python(spark, sf0001):
     want = set()
     for r in _feed_rows(sf0001):
