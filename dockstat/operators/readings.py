@@ -379,3 +379,24 @@ def network_availability_timeline(readings: DataFrame, step: int = 900, lasting:
                           *[F.sum(n).over(order).cast("long").alias(n) for n in values]).where("stations > 0")
     return (held.withColumn("at", F.explode(F.sequence("at", F.col("next_at") - step, F.lit(step).cast("long"))))
             .select(F.timestamp_seconds("at").alias("instant"), *values))
+
+
+def weather_effect_on_rentals(flow: DataFrame, weather: DataFrame, offset_hours: int) -> DataFrame:
+    """Bikes taken by temperature band (5 degrees) and wet or dry, against what
+    the same stations see at the same hour of day in any weather.
+
+    ``flow`` has hourly net flows and ``weather`` one row per reading in local
+    time, ``offset_hours`` from UTC.  Hours without a temperature are left out.
+    """
+    hours = (weather.groupBy("weather_date", "weather_hour")
+             .agg(F.avg("temperature").alias("degrees"), F.max("precipitation").alias("rain")).where("degrees IS NOT NULL")
+             .select("weather_date", "weather_hour", (F.floor(F.col("degrees") / 5) * 5).cast("int").alias("band"),
+                     F.coalesce(F.col("rain") > 0, F.lit(False)).alias("is_wet")))
+    local = F.col("status_date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("status_hour") + offset_hours)
+    usual = F.avg("bikes_taken").over(Window.partitionBy("station_id", "status_hour"))
+    return (flow.withColumn("weather_date", F.to_date(local)).withColumn("weather_hour", F.hour(local))
+            .join(hours, ["weather_date", "weather_hour"]).withColumn("expected", usual)
+            .groupBy("band", "is_wet")
+            .agg(F.count(F.lit(1)).alias("station_hours"), F.sum("bikes_taken").alias("bikes_taken"),
+                 F.sum("expected").alias("expected_bikes"))
+            .withColumn("demand_index", ratio("bikes_taken", "expected_bikes")))

@@ -216,3 +216,10 @@ def message_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = [quality.message_fields(read_log(spark, tables_dir, name), known).select(F.lit(name).alias("source"), "*")
              for name, known in logs.items()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def weather_effect_on_rentals(spark: SparkSession, tables_dir: str,
+                              offset_hours: int = CITY_OFFSET_HOURS) -> DataFrame:
+    """How rain and temperature change the number of bikes taken."""
+    return readings.weather_effect_on_rentals(station_net_flow_hourly(spark, tables_dir),
+                                              weather_readings_dedup(spark, tables_dir), offset_hours)

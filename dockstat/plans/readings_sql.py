@@ -305,3 +305,24 @@ FROM H f JOIN H d ON d.cell_lat = f.cell_lat AND d.cell_lon = f.cell_lon
      AND d.status_date = f.status_date AND d.status_hour = f.status_hour AND d.docks >= 3
 WHERE f.docks = 0
 GROUP BY ALL""")
+
+WEATHER_EFFECT_ON_RENTALS_SQL = f"""
+WITH H AS (SELECT weather_date, weather_hour, AVG(CAST(temperature AS DOUBLE)) AS degrees, MAX(precipitation) AS rain
+           FROM ({WEATHER_READINGS_DEDUP_SQL}) GROUP BY weather_date, weather_hour),
+F AS (SELECT *, CAST(status_date AS TIMESTAMP) + (status_hour - 4) * INTERVAL 1 HOUR AS clock
+      FROM ({STATION_NET_FLOW_HOURLY_SQL})),
+J AS (SELECT * FROM F JOIN H ON weather_date = CAST(clock AS DATE) AND weather_hour = hour(clock)
+      WHERE degrees IS NOT NULL),
+E AS (SELECT station_id, status_hour, AVG(bikes_taken) AS usual FROM J GROUP BY station_id, status_hour)
+SELECT CAST(floor(degrees / 5) * 5 AS INTEGER) AS band, COALESCE(rain > 0, false) AS is_wet, COUNT(*) AS station_hours,
+       CAST(SUM(bikes_taken) AS BIGINT) AS bikes_taken, SUM(usual) AS expected_bikes,
+       SUM(bikes_taken) / NULLIF(SUM(usual), 0) AS demand_index
+FROM J JOIN E USING (station_id, status_hour) GROUP BY 1, 2"""
+
+NIGHTLY_REPORT_REVISIONS_SQL = with_parsed(READINGS_CTE + f"""
+, A AS (SELECT R.*, CAST(S.appended_at AS DATE) AS run_date FROM R JOIN S ON S.msg_offset = R.first_offset),
+N AS (SELECT status_date, run_date, COUNT(*) AS new_readings FROM A GROUP BY status_date, run_date)
+SELECT N.status_date, N.run_date, N.new_readings, COUNT(*) AS readings, COUNT(DISTINCT station_id) AS active_stations,
+       AVG({UTILIZATION}) AS avg_utilization
+FROM N JOIN A ON A.status_date = N.status_date AND A.run_date <= N.run_date
+GROUP BY N.status_date, N.run_date, N.new_readings""")

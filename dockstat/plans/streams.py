@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from ..operators import dimension, forecast, reports
 from ..session import keyed_folder
-from ..streaming import boards, streams
+from ..streaming import boards, current_weather, streams
 from .forecast import ForestRun, latest_model_folder, save_model
-from .inputs import info_rows, weather_rows
+from .inputs import CITY_OFFSET_HOURS, info_rows, weather_rows
 
 STATION_RECORD_COLUMNS = ["response_id", "feed", "element_index", "station_record"]
 WEATHER_RECORD_COLUMNS = ["response_id", "location_name", "timestamp", "longitude", "latitude",
@@ -99,3 +99,11 @@ def live_station_board_stream(spark: SparkSession, tables_dir: str) -> DataFrame
 def station_outages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations' outages, kept up to date while status messages arrive."""
     return boards.station_outages(spark, tables_dir, *_folders(spark, "station_outages", tables_dir))
+
+
+def status_with_weather_stream(spark: SparkSession, tables_dir: str,
+                               offset_hours: int = CITY_OFFSET_HOURS) -> DataFrame:
+    """Every status message with the weather of the hour before it, joined
+    while both logs arrive."""
+    return current_weather.status_with_weather(
+        spark, tables_dir, *_folders(spark, "status_with_weather", tables_dir), offset_hours)

@@ -58,3 +58,13 @@ N AS (SELECT *, SUM(begins) OVER (PARTITION BY station_id ORDER BY last_reported
 SELECT station_id, to_timestamp(MIN(last_reported)) AS started, to_timestamp(MAX(last_reported)) AS last_seen,
        COUNT(*) AS readings
 FROM N GROUP BY station_id, outage""")
+
+STATUS_WITH_WEATHER_SQL = with_parsed("""
+, Q AS (SELECT *, TIMESTAMP '1970-01-01' + last_reported * INTERVAL 1 SECOND AS t FROM S
+        WHERE station_id IS NOT NULL AND status_date IS NOT NULL),
+V AS (SELECT *, TRY_CAST(timestamp AS TIMESTAMP) + INTERVAL 4 HOUR AS t FROM W WHERE weather_date IS NOT NULL)
+SELECT Q.msg_offset, Q.station_id, Q.last_reported, V.temperature, V.wind_speed, V.precipitation
+FROM Q LEFT JOIN V ON V.t <= Q.t AND V.t >= Q.t - INTERVAL 1 HOUR
+  AND epoch_us(V.appended_at) - epoch_us(V.t) BETWEEN -3600000000 AND 345600000000
+  AND epoch_us(Q.appended_at) - epoch_us(Q.t) BETWEEN -3600000000 AND 345600000000
+QUALIFY ROW_NUMBER() OVER (PARTITION BY Q.msg_offset ORDER BY V.t DESC, V.appended_at DESC, V.msg_offset DESC) = 1""")

@@ -16,7 +16,7 @@ CASES = [
     "stale_stations", "capacity_mismatch_report", "top_stations_by_reports",
     "station_info_history", "weekday_hour_utilization", "station_service_daily",
     "feed_response_health", "station_rebalancing_candidates",
-    "empty_full_minutes_daily",
+    "empty_full_minutes_daily", "weather_effect_on_rentals",
 ]
 
 
