@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from dockstat.llm.folders import new_folder
 from dockstat.llm.packing import fullest, pack, pack_documents
-from dockstat.llm.pieces import encode_pieces
+from dockstat.llm.pieces import SPACE, PieceEncoder, encode_pieces
 from dockstat.llm.token_index import count_token, read_token_shards, write_token_shards
 from dockstat.llm.wavelet import WaveletMatrix, build
 from dockstat.llm.word_encoder import WordEncoder
@@ -140,3 +140,14 @@ def test_pieces_equal_the_library(spark):
     texts = [t or "" for _, t, *_ in _docs(spark).collect()]
     assert sorted((r.ids, r.decoded) for r in rows) == sorted((ids, library.decode(ids)) for ids in library.encode(texts))
     assert encode_pieces(_docs(spark).limit(0), tokenizer("piece_bpe_32k.model")).count() == 0
+
+
+def test_words_merge_side_by_side_as_alone():
+    """Repeated letters, unknown characters and words around the length from
+    which each is merged by itself."""
+    encoder = PieceEncoder(tokenizer("piece_bpe_32k.model"))
+    pick = random.Random(5)
+    words = {SPACE + "".join(pick.choices("aaaeinrstlo.,0é漢\U0001F600", k=pick.randrange(1, 60))) for _ in range(3000)}
+    words = [SPACE, SPACE * 3, *sorted(words)]
+    assert [list(np.frombuffer(ids, "<u4")) for ids in encoder.merge_all(words)] == [encoder.merge(w) for w in words]
+    assert encoder.merge_all([]) == []
