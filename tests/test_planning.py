@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from dockstat.operators.quality import message_fields
 from dockstat.plans import loads, readings
 from dockstat.sources.schemas import INFO_COLUMNS, STATUS_COLUMNS, WEATHER_COLUMNS
 
@@ -82,6 +83,12 @@ def test_field_inventory(spark, odd):
     assert {tuple(r) for r in rows} == {(s, f, t, len(x), min(x), max(x), f in KEYS[s]) for (s, f, t), x in want.items()}
 
 
+def test_field_inventory_parses_each_message_once(spark, odd):
+    log = spark.read.parquet(f"{odd}/status_log.parquet")
+    plan = message_fields(log, [])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
 def test_weather_outlook(spark, odd):
     want = defaultdict(list)
     for r in spark.read.parquet(f"{odd}/feed_responses.parquet").where("feed = 'weather' and http_status = 200").collect():
