@@ -182,10 +182,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, factor
                     [pa.array(numbers, pa.int64()), pa.array(found, pa.int64()), pa.array(scores, pa.float64())],
                     ["number", "vec_id", "score"])
 
-    # Each block of queries meets each shard of its width, shard by shard.
-    every = F.explode(F.sequence(F.lit(0), F.lit(max(shards - 1, 0))))
-    found = (asked.mapInArrow(blocks, "width int, asked binary").withColumn("shard", every)
-             .join(index, ["width", "shard"]).select("tree", "asked")
+    # Each block of queries meets each tree of its width.  Tasks read both from
+    # their files: a broadcast or shuffle would hold every block once per tree.
+    asked_blocks = written(asked.mapInArrow(blocks, "width int, asked binary"), "query-blocks")
+    found = (asked_blocks.join(index.hint("shuffle_replicate_nl"), "width").select("tree", "asked")
              .mapInArrow(search, "number long, vec_id long, score double"))
     first = Window.partitionBy("number").orderBy(F.desc("score"), "vec_id")
     best = (found.withColumn("place", F.row_number().over(first)).where(F.col("place") <= k + 1).groupBy("number")
