@@ -3,8 +3,10 @@
 import random
 import unicodedata
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -14,7 +16,7 @@ from dockstat.llm.packing import fullest, pack, pack_documents
 from dockstat.llm.pieces import SPACE, PieceEncoder, encode_pieces
 from dockstat.llm.token_index import count_token, read_token_shards, write_token_shards
 from dockstat.llm.wavelet import WaveletMatrix, build
-from dockstat.llm.word_encoder import WordEncoder
+from dockstat.llm.word_encoder import WordEncoder, slices
 
 from .conftest import tokenizer
 
@@ -151,3 +153,10 @@ def test_words_merge_side_by_side_as_alone():
     words = [SPACE, SPACE * 3, *sorted(words)]
     assert [list(np.frombuffer(ids, "<u4")) for ids in encoder.merge_all(words)] == [encoder.merge(w) for w in words]
     assert encoder.merge_all([]) == []
+
+
+def test_slices_give_unused_memory_back(monkeypatch):
+    batch, released = pa.RecordBatch.from_pydict({"text": ["one", None, "three"]}), []
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: SimpleNamespace(release_unused=lambda: released.append(True)))
+    assert [len(part) for part in slices(batch, size=3)] == [1, 2]
+    assert released == [True]
