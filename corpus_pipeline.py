@@ -55,7 +55,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the documents and pack them into training sequences."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(docs, tokenizer, SEQUENCE)
+    return pack_documents(docs, tokenizer, SEQUENCE, keep_words=False)
 
 
 def _with_lengths(changed: DataFrame, docs: DataFrame) -> DataFrame:

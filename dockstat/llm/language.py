@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .memory import releasing
+
 UNDETERMINED = "und"
 BLOCK = 256          # symbols parsed in one piece
 STEP_CHARS = 1 << 21  # of texts parsed together
@@ -187,8 +189,7 @@ def language_of(text: Column, model: LanguageModel | None) -> Column:
     are "und" with score 0."""
     shared = SparkSession.getActiveSession().sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def predictions(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts, names, scores = [t or "" for t in batch], [], []
             start, size = 0, 0
@@ -203,6 +204,10 @@ def language_of(text: Column, model: LanguageModel | None) -> Column:
                 start, size = end, 0
             yield pd.DataFrame({"lang_pred": names, "score": scores})
 
+    @F.pandas_udf("lang_pred string, score double")
+    def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        yield from releasing(predictions)(batches)
+
     # So that a filter on the result doesn't compute it again.
     return predicted.asNondeterministic()(text)
 

@@ -19,12 +19,14 @@ from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from .folders import written
+from .memory import releasing
 
 ODD = 0x9E3779B97F4A7C15
 WORD = re.compile(r"\S+")  # the same words as str.split()
@@ -125,7 +127,7 @@ def _each(rows: DataFrame, values: dict[str, str], found) -> DataFrame:
                     [own.column(0).take(pa.array(text)), own.column(1).take(pa.array(text)),
                      *[pa.array(x, schema.field(i).type) for i, x in enumerate(parts, 2)]], schema=schema)
 
-    return rows.mapInArrow(results, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
+    return rows.mapInArrow(releasing(results), ", ".join(f"{name} {kind}" for name, kind in columns.items()))
 
 
 def _same_text(doc_id: str, mark: str) -> Column:
@@ -203,16 +205,18 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     empty ones too.  Rows that repeat both doc_id and text are treated alike.
     Other columns stay, except earlier ones of the two names.
     """
-    @F.pandas_udf("struct<text:string,removed:int>")
-    def cut(text, starts, gone):
-        import pandas as pd
+    def windows(start: np.ndarray, bits: np.ndarray) -> np.ndarray:
+        stretch, place = np.nonzero(bits[:, None] >> np.arange(63) & 1)
+        return start[stretch] + place
 
-        def windows(start, bits):
-            stretch, place = np.nonzero(bits[:, None] >> np.arange(63) & 1)
-            return start[stretch] + place
+    def cut_batches(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        for text, starts, gone in batches:
+            yield pd.DataFrame([(None, 0) if t is None else without_windows(t, windows(s, g), min_words)
+                                for t, s, g in zip(text, starts, gone)], columns=["text", "removed"])
 
-        return pd.DataFrame([(None, 0) if t is None else without_windows(t, windows(s, g), min_words)
-                             for t, s, g in zip(text, starts, gone)], columns=["text", "removed"])
+    @F.pandas_udf("struct<text:string,removed:int>")
+    def cut(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        yield from releasing(cut_batches)(batches)
 
     runs = written(repeated_windows(docs, min_words).groupBy("doc_id", "mark")
                    .agg(F.collect_list(F.struct("start", "gone")).alias("_gone"), F.collect_set("first_doc").alias("_docs"))

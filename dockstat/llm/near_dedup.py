@@ -31,6 +31,7 @@ from xxhash import xxh3_64_intdigest
 
 from .components import connected_components
 from .folders import written
+from .memory import releasing
 
 WIDTH = 5          # words in a sequence
 ROWS = 6           # samples in a band
@@ -126,7 +127,7 @@ def _describe(docs: DataFrame, sampler: Sampler) -> DataFrame:
                     [own.column(0), *(pa.array(c, f.type) for c, f in zip(zip(*rows), list(DESCRIBED)[1:]))],
                     schema=DESCRIBED)
 
-    return docs.mapInArrow(described, "doc_id long, n long, class binary, bands array<long>, sketch binary")
+    return docs.mapInArrow(releasing(described), "doc_id long, n long, class binary, bands array<long>, sketch binary")
 
 
 def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -144,7 +145,7 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     of = wanted.select(F.col("doc_id").alias("of"), "class")
     return (docs.join(of, F.col("doc_id").eqNullSafe(F.col("of"))).select("class", "text")
-            .mapInArrow(sets, "class binary, hashes binary").dropDuplicates(["class"]))
+            .mapInArrow(releasing(sets), "class binary, hashes binary").dropDuplicates(["class"]))
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -161,7 +162,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     one = sets.select(F.col("class").alias("a"), F.col("hashes").alias("one"))
     other = sets.select(F.col("class").alias("b"), F.col("hashes").alias("other"))
-    return pairs.join(one, "a").join(other, "b").mapInArrow(confirmed, "a binary, b binary")
+    return pairs.join(one, "a").join(other, "b").mapInArrow(releasing(confirmed), "a binary, b binary")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -223,7 +224,7 @@ def _close_pairs(pairs: DataFrame, sketches: DataFrame, sampler: Sampler) -> Dat
 
     one = sketches.select(F.col("class").alias("a"), F.col("sketch").alias("one"))
     other = sketches.select(F.col("class").alias("b"), F.col("sketch").alias("other"))
-    return pairs.join(one, "a").join(other, "b").mapInArrow(close, "a binary, b binary")
+    return pairs.join(one, "a").join(other, "b").mapInArrow(releasing(close), "a binary, b binary")
 
 
 def _words(sketches: list[bytes]) -> np.ndarray:
@@ -257,4 +258,4 @@ def _across_components(members: DataFrame, roots: DataFrame, sketches: DataFrame
                 yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.binary()) for k in (0, 1)],
                                                  schema=PAIR)
 
-    return every.join(apart, "band").mapInArrow(close, "a binary, b binary").distinct()
+    return every.join(apart, "band").mapInArrow(releasing(close), "a binary, b binary").distinct()

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .folders import written
+from .memory import releasing
 from .word_encoder import ID_TYPE, slices, word_encoder
 
 PIECES = ("doc_id long, piece int, start long, length long, ids binary, "
@@ -76,7 +77,7 @@ def pack(lengths: list[int], capacity: int) -> list[list[int]]:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0,
-                   buffered: int = 1 << 21) -> DataFrame:
+                   buffered: int = 1 << 21, keep_words: bool = True) -> DataFrame:
     """One row per piece of ``docs`` (doc_id, text): its place in its
     document, its ids (little-endian unsigned 32-bit), and its sequence and
     offset there.
@@ -87,6 +88,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     that of all other tasks, so splits don't matter.  A null text is empty,
     repeated and missing doc_ids are packed like others, and an empty table
     gives no rows.  Other columns are ignored.
+
+    With ``keep_words``, Python workers remember the ids of words for their
+    next tasks.  Without, they start anew each time and hold less memory while
+    other work goes on.
     """
     width = capacity * ID_TYPE.itemsize
 
@@ -99,17 +104,19 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
                     ids += end
                     for k, at in enumerate(range(0, len(ids), width)):
                         yield doc, k, k * capacity, ids[at:at + width]
+        if not keep_words:
+            encoder.forget()
 
     def left_over(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             yield from zip(*[batch[c].to_pylist() for c in ("doc_id", "piece", "start", "ids")])
 
     first = written(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        lambda batches: _sequences(encoded(batches), capacity, buffered, 0, False), PIECES), "packed")
+        releasing(lambda batches: _sequences(encoded(batches), capacity, buffered, 0, False)), PIECES), "packed")
     open_pieces = first.where("sequence_id is null")
     tasks = 1 + (open_pieces.agg(F.sum("length")).first()[0] or 0) // buffered
     again = open_pieces.repartition(tasks).mapInArrow(
-        lambda batches: _sequences(left_over(batches), capacity, buffered, SECOND_PASS, True), PIECES)
+        releasing(lambda batches: _sequences(left_over(batches), capacity, buffered, SECOND_PASS, True)), PIECES)
     return first.where("sequence_id is not null").unionByName(again)
 
 

@@ -16,7 +16,7 @@ from dockstat.llm.packing import fullest, pack, pack_documents
 from dockstat.llm.pieces import SPACE, PieceEncoder, encode_pieces
 from dockstat.llm.token_index import count_token, read_token_shards, write_token_shards
 from dockstat.llm.wavelet import WaveletMatrix, build
-from dockstat.llm.word_encoder import WordEncoder, slices
+from dockstat.llm.word_encoder import WordEncoder, slices, word_encoder
 
 from .conftest import tokenizer
 
@@ -160,3 +160,19 @@ def test_slices_give_unused_memory_back(monkeypatch):
     monkeypatch.setattr(pa, "default_memory_pool", lambda: SimpleNamespace(release_unused=lambda: released.append(True)))
     assert [len(part) for part in slices(batch, size=3)] == [1, 2]
     assert released == [True]
+
+
+def test_workers_forget_words_when_asked(spark):
+    path = tokenizer("word_bpe_49k.json")
+
+    def remembered(batches):
+        for _ in batches:
+            pass
+        words = word_encoder(path).words
+        yield pa.RecordBatch.from_pydict({"word": pa.array([*words.recent, *words.earlier], pa.string())})
+
+    for keep, stem in ((True, "keptword"), (False, "droppedword")):
+        docs = spark.createDataFrame([(i, f"{stem}x one") for i in range(40)], "doc_id long, text string")
+        assert pack_documents(docs, path, keep_words=keep).count() == 40
+        found = spark.range(0, 8, 1, 8).mapInArrow(remembered, "word string").where(f"word = '{stem}x'")
+        assert found.isEmpty() != keep
