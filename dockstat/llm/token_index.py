@@ -44,7 +44,8 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
         encoder = word_encoder(tokenizer)
         for batch in batches:
-            for part_of_batch in slices(batch):
+            # The larger a slice, the fewer words recur in the next one.
+            for part_of_batch in slices(batch, size=1 << 23):
                 own = part_of_batch.to_pydict()
                 for doc, found in zip(own["doc_id"], encoder.encode([t or "" for t in own["text"]])):
                     ids.append(doc)

@@ -24,7 +24,8 @@ def build(ids: np.ndarray) -> bytes:
     for level in reversed(range(levels)):
         ones = (now & now.dtype.type(1 << level)) != 0
         parts.append(np.packbits(ones, bitorder="little").tobytes())
-        now = np.concatenate([now.compress(~ones), now.compress(ones)])
+        # "clip" spares numpy a check of places that are always within bounds.
+        now = np.concatenate([now.take(np.flatnonzero(kind), mode="clip") for kind in (~ones, ones)])
     return b"".join(parts)
 
 

@@ -54,6 +54,22 @@ def test_marks_after_any_letter(name):
     assert len(letters) > 30 and got == [x.ids for x in library.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_white_space_keeps_words_apart(monkeypatch):
+    """Only runs of three and more have to be encoded with their texts."""
+    library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    encoder, whole = WordEncoder(tokenizer("byte_bpe_50k.json")), []
+    encode = encoder._whole
+    monkeypatch.setattr(encoder, "_whole", lambda text: whole.append(text) or encode(text))
+    texts = ["one two.\nThree  four, été\n\nfive \nsix\r\nseven\t eight\n", "nine ten "]
+    got = [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)]
+    assert got == [x.ids for x in library.encode_batch(texts, add_special_tokens=False)]
+    assert not set(whole) & set(texts)
+    pick = random.Random(6)
+    texts = ["".join(pick.choices("  \n\n\t\r\x1c\x85\xa0\u2003\u2028aaBé漢ſŉ.'s1", k=pick.randrange(1, 14))) for _ in range(5000)]
+    got = [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)]
+    assert got == [x.ids for x in library.encode_batch(texts, add_special_tokens=False)]
+
+
 @pytest.mark.parametrize("values", [[], [0], [5, 5, 5], [70_000, 0, 1, 70_000], None])
 def test_wavelet_matrix_answers_like_the_list(values):
     values = np.random.default_rng(1).integers(0, 300, 5000).tolist() if values is None else values
